@@ -47,5 +47,5 @@ def clock_text(ts: Column | str) -> Column:
 
 
 def month_of(ts: Column) -> Column:
-    """``YYYY-MM`` of a timestamp or date column."""
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    """``YYYY-MM`` of a timestamp or date column; null stays null."""
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from punctus.config import RunConfig
 from punctus.functions.dates import clock_text, planned_day
-from punctus.functions.delays import arrival_delay, is_cancelled, is_problem
+from punctus.functions.delays import arrival_delay, departure_delay, is_cancelled, is_problem
 
 
 
@@ -50,11 +50,12 @@ def hub_departures(hub_stops: DataFrame) -> DataFrame:
                       F.col("station_name").alias("origin"), "day")
              .agg(F.min_by(F.struct(F.col("train_line_station_num").alias("origin_num"),
                                     F.col("departure_planned_time").alias("dpt"),
+                                    departure_delay().alias("origin_delay"),
                                     F.col("source_order")), _input_order()).alias("r")))
     return first.select(
         "ride_id", "origin", F.col("r.origin_num").alias("origin_num"), "day",
         F.hour("r.dpt").alias("hour"), clock_text("r.dpt").alias("departure_time"),
-        F.col("r.source_order").alias("source_order"))
+        F.col("r.source_order").alias("source_order"), F.col("r.origin_delay").alias("origin_delay"))
 
 
 def hub_arrivals(hub_stops: DataFrame) -> DataFrame:
@@ -93,5 +94,5 @@ def pair_legs(departures: DataFrame, arrivals: DataFrame, config: RunConfig = Ru
     return (d.join(a, cond, "inner")
              .select(F.col("d.ride_id").alias("ride_id"), F.col("d.day").alias("day"),
                      "d.origin", "d.origin_num", "a.destination", "a.dest_num",
-                     "d.hour", "d.departure_time", "a.delay", "a.cancelled",
+                     "d.hour", "d.departure_time", "a.delay", "a.cancelled", "d.origin_delay",
                      is_problem(F.col("a.cancelled"), F.col("a.delay"), config.late_minutes).alias("problem")))

@@ -59,10 +59,11 @@ hub AS (
   SELECT * FROM ld WHERE station_name IN (SELECT hub_name FROM hub_stations)
 ),
 dep AS (
-  SELECT ride_id, origin, origin_num, day, hour, departure_time, source_order FROM (
+  SELECT ride_id, origin, origin_num, day, hour, departure_time, source_order, origin_delay FROM (
     SELECT train_line_ride_id AS ride_id, station_name AS origin, train_line_station_num AS origin_num,
       CAST(departure_planned_time AS DATE) AS day, CAST(hour(departure_planned_time) AS INTEGER) AS hour,
       strftime(departure_planned_time, '%H:%M') AS departure_time, source_order,
+      departure_delay_min AS origin_delay,
       row_number() OVER (PARTITION BY train_line_ride_id, station_name, CAST(departure_planned_time AS DATE)
                          ORDER BY request_pos, source_order) AS rn
     FROM hub WHERE departure_planned_time IS NOT NULL) WHERE rn = 1
@@ -79,7 +80,7 @@ arr AS (
 ),
 legs AS (
   SELECT d.ride_id, d.day, d.origin, d.origin_num, a.destination, a.dest_num, d.hour, d.departure_time,
-         a.delay, a.cancelled, (a.cancelled OR a.delay >= 20) AS problem
+         a.delay, a.cancelled, (a.cancelled OR a.delay >= 20) AS problem, d.origin_delay
   FROM dep d JOIN arr a
     ON d.ride_id IS NOT DISTINCT FROM a.ride_id AND d.day = a.day AND a.dest_num > d.origin_num
 )"""
