@@ -1,7 +1,9 @@
 """Column expressions for delays, cancellations and rounding.
 
-All of them are built-in Spark expressions, so they stay inside
-whole-stage code generation.
+All of them are built-in Spark SQL expressions, so they stay inside
+whole-stage code generation.  They are written as SQL expression text:
+one expression is handed to Spark in a single call, which keeps building
+large plans cheap.
 """
 
 from __future__ import annotations
@@ -9,22 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_MINUTE = 60_000_000.0
 
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def delay_minutes(planned: Column | str, changed: Column | str) -> Column:
-    """Signed delay in whole minutes from ``planned`` to ``changed``.
+def delay_minutes_sql(planned: str, changed: str) -> str:
+    """SQL text of the signed delay in whole minutes from ``planned`` to ``changed``.
 
     The exact difference is rounded half to even (19.5 -> 20, 2.5 -> 2,
     -1.5 -> -2).  A missing time on either side counts as no delay (0), so
     such stops still take part in every mean.
     """
-    micros = F.timestamp_diff("MICROSECOND", _col(planned), _col(changed))
-    return F.coalesce(F.bround(micros / F.lit(_MICROS_PER_MINUTE), 0).cast("long"), F.lit(0).cast("long"))
+    return (f"coalesce(cast(bround(timestampdiff(MICROSECOND, {planned}, {changed}) / 60000000.0, 0)"
+            f" as bigint), 0L)")
+
+
+def delay_minutes(planned: str, changed: str) -> Column:
+    return F.expr(delay_minutes_sql(planned, changed))
 
 
 def arrival_delay(prefix: str = "") -> Column:
@@ -35,19 +35,21 @@ def departure_delay(prefix: str = "") -> Column:
     return delay_minutes(f"{prefix}departure_planned_time", f"{prefix}departure_change_time")
 
 
-def is_cancelled(arrival_flag: Column | str = "arrival_is_canceled",
-                 departure_flag: Column | str = "departure_is_canceled") -> Column:
+CANCELLED_SQL = "(coalesce(arrival_is_canceled, false) OR coalesce(departure_is_canceled, false))"
+
+
+def is_cancelled() -> Column:
     """A stop is cancelled when either of its flags is set; a null flag is false."""
-    return F.coalesce(_col(arrival_flag), F.lit(False)) | F.coalesce(_col(departure_flag), F.lit(False))
+    return F.expr(CANCELLED_SQL)
 
 
-def is_problem(cancelled: Column | str, delay: Column | str, late_minutes: int) -> Column:
+def is_problem(cancelled: str, delay: str, late_minutes: int) -> Column:
     """Cancelled, or a rounded arrival delay of at least ``late_minutes``."""
-    return _col(cancelled) | (_col(delay) >= F.lit(late_minutes))
+    return F.expr(f"({cancelled} OR {delay} >= {int(late_minutes)})")
 
 
-def round1(x: Column | str) -> Column:
-    """Round a double to one decimal the way Python's ``round(x, 1)`` does.
+def round1_sql(x: str) -> str:
+    """SQL text rounding a double to one decimal the way Python's ``round(x, 1)`` does.
 
     The decimal nearest to the double's exact binary value wins and exact
     ties go to even: 0.45 -> 0.5 (0.45 is stored slightly above), 9.95 ->
@@ -56,10 +58,13 @@ def round1(x: Column | str) -> Column:
     values.  Java's pattern formatter rounds the exact binary value, so the
     text it prints is parsed back.  Adding 0.0 turns -0.0 into 0.0.
     """
-    text = F.call_function("format_number", _col(x), F.lit("0.0"))
-    return text.cast("double") + F.lit(0.0)
+    return f"(cast(format_number({x}, '0.0') as double) + 0.0D)"
+
+
+def round1(x: str) -> Column:
+    return F.expr(round1_sql(x))
 
 
-def pct_of(flag_mean: Column | str) -> Column:
-    """Mean of a 0/1 flag, as a percentage rounded to one decimal."""
-    return round1(_col(flag_mean) * F.lit(100.0))
+def share_pct_sql(part: str, whole: str) -> str:
+    """``part / whole * 100`` as a double, the order in which means are taken."""
+    return f"({part} / {whole} * 100.0D)"

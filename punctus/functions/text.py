@@ -22,3 +22,16 @@ def has_marker(text: Column, markers: tuple[str, ...]) -> Column:
     """True when the lower-case text contains any of ``markers``."""
     low = F.lower(text)
     return reduce(lambda a, b: a | b, [F.contains(low, F.lit(m.lower())) for m in markers])
+
+
+def sql_literal(value: str) -> str:
+    """A string as a Spark SQL literal (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def in_list(column: str, values) -> Column:
+    """``column IN (values...)`` as one expression; Parquet receives it as an IN filter."""
+    values = list(values)
+    if not values:
+        return F.lit(False)
+    return F.expr(f"`{column}` IN ({', '.join(sql_literal(v) for v in values)})")

@@ -95,4 +95,4 @@ def pair_legs(departures: DataFrame, arrivals: DataFrame, config: RunConfig = Ru
              .select(F.col("d.ride_id").alias("ride_id"), F.col("d.day").alias("day"),
                      "d.origin", "d.origin_num", "a.destination", "a.dest_num",
                      "d.hour", "d.departure_time", "a.delay", "a.cancelled", "d.origin_delay",
-                     is_problem(F.col("a.cancelled"), F.col("a.delay"), config.late_minutes).alias("problem")))
+                     is_problem("a.cancelled", "a.delay", config.late_minutes).alias("problem")))

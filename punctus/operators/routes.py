@@ -66,8 +66,8 @@ def group_counts(partials: DataFrame, min_samples: int) -> DataFrame:
 
 
 def _figures(samples: str = "samples", problems: str = "problems_all", delay: str = "delay_all"):
-    return [round1(F.col(problems) / F.col(samples) * F.lit(100.0)).alias("pct"),
-            round1(F.col(delay) / F.col(samples)).alias("avg_delay")]
+    return [round1(f"{problems} / {samples} * 100.0D").alias("pct"),
+            round1(f"{delay} / {samples}").alias("avg_delay")]
 
 
 def stats_from_groups(groups: DataFrame, min_samples: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctus.config import RunConfig
+from punctus.functions.text import in_list
 from punctus.functions.delays import arrival_delay, departure_delay, is_cancelled, is_problem
 
 
@@ -15,16 +16,14 @@ def keep_categories(stops: DataFrame, config: RunConfig = RunConfig()) -> DataFr
     'ice' and 'IC ' (trailing blank) are other categories; null types drop.
     The literal IN list is pushed to the Parquet reader.
     """
-    return stops.where(F.col("train_type").isin(list(config.categories)))
+    return stops.where(in_list("train_type", config.categories))
 
 
 def with_delays(stops: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
     """Add arrival/departure delay minutes, ``is_canceled`` and ``is_problem``."""
-    return (stops
-            .withColumn("arrival_delay_min", arrival_delay())
-            .withColumn("departure_delay_min", departure_delay())
-            .withColumn("is_canceled", is_cancelled())
-            .withColumn("is_problem", is_problem("is_canceled", "arrival_delay_min", config.late_minutes)))
+    enriched = stops.select("*", arrival_delay().alias("arrival_delay_min"),
+                            departure_delay().alias("departure_delay_min"), is_cancelled().alias("is_canceled"))
+    return enriched.withColumn("is_problem", is_problem("is_canceled", "arrival_delay_min", config.late_minutes))
 
 
 def long_distance_stops(stops: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:

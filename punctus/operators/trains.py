@@ -28,8 +28,8 @@ def train_stats(stops: DataFrame, min_samples: int, keys: tuple[str, ...] = TRAI
                      F.sum("arrival_delay_min").alias("_delay_sum")))
     return (agg.where(F.col("samples") >= F.lit(min_samples))
                .select(*keys, "samples",
-                       round1(F.col("_problems") / F.col("samples") * F.lit(100.0)).alias("pct"),
-                       round1(F.col("_delay_sum") / F.col("samples")).alias("avg_delay")))
+                       round1("_problems / samples * 100.0D").alias("pct"),
+                       round1("_delay_sum / samples").alias("avg_delay")))
 
 
 def train_key() -> F.Column:

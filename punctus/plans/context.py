@@ -21,7 +21,8 @@ from punctus.operators import legs as leg_ops
 from punctus.operators import routes as route_ops
 from punctus.operators.stops import keep_categories, with_delays
 from punctus.sources.months import scan_months
-from punctus.sources.tables import alias_map, apply_aliases, hub_names, raw_names_for, read_table, resolve_as_of
+from punctus.functions.text import in_list
+from punctus.sources.tables import canonical_name, alias_map, apply_aliases, hub_names, raw_names_for, read_table, resolve_as_of
 
 
 class PunctualityRun:
@@ -49,6 +50,8 @@ class PunctualityRun:
         return alias_map(self.spark, self.tables_dir)
 
     def canonical(self, df: DataFrame, column: str = "station_name") -> DataFrame:
+        if self.aliases is not None:
+            return df.withColumn(column, canonical_name(column, self.aliases))
         return apply_aliases(df, self.spark, self.tables_dir, column)
 
     # -- stops -----------------------------------------------------------
@@ -74,8 +77,8 @@ class PunctualityRun:
         rows = keep_categories(self.requested_stops(), self.config)
         raw = raw_names_for(self.hubs, self.aliases)
         if raw is not None:
-            rows = rows.where(F.col("station_name").isin(raw))
-        return self.canonical(rows).where(F.col("station_name").isin(self.hubs))
+            rows = rows.where(in_list("station_name", raw))
+        return self.canonical(rows).where(in_list("station_name", self.hubs))
 
     # -- legs ------------------------------------------------------------
     def departures(self) -> DataFrame:

@@ -33,11 +33,10 @@ def _leg_figures(*keys, rounded: bool = True, min_samples: int = 0, count_name:
             F.count_if("problem").alias("problems"), F.sum("delay").alias("_d"))
         if min_samples:
             agg = agg.where(F.col(count_name) >= min_samples)
-        pct = F.col("problems") / F.col(count_name) * F.lit(100.0)
-        avg = F.col("_d") / F.col(count_name)
+        pct, avg = f"problems / {count_name} * 100.0D", f"_d / {count_name}"
         if rounded:
-            pct, avg = round1(pct), round1(avg)
-        return agg.withColumn("pct", pct).withColumn("avg_delay", avg)
+            return agg.select("*", round1(pct).alias("pct"), round1(avg).alias("avg_delay"))
+        return agg.select("*", F.expr(pct).alias("pct"), F.expr(avg).alias("avg_delay"))
     return build
 
 

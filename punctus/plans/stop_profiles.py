@@ -30,8 +30,8 @@ def _ld(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFrame:
 
 
 def _rounded_figures(stops: str = "stops"):
-    return [round1(F.col("_problems") / F.col(stops) * F.lit(100.0)).alias("pct"),
-            round1(F.col("_delay_sum") / F.col(stops)).alias("avg_delay")]
+    return [round1(f"_problems / {stops} * 100.0D").alias("pct"),
+            round1(f"_delay_sum / {stops}").alias("avg_delay")]
 
 
 def category_stats(spark: SparkSession, tables_dir: str, config: RunConfig = RunConfig()) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from punctus.config import NEEDED_COLUMNS, RunConfig
 from punctus.functions.dates import requested_months
+from punctus.functions.text import in_list, sql_literal
 from punctus.sources.tables import read_table
 
 # Types each needed column must have to be usable; a whole number for the
@@ -53,10 +54,8 @@ def requested_months_df(spark: SparkSession, tables_dir: str, as_of: dt.date,
 
 def request_position(months: list[str]):
     """Column giving each month's 1-based position in the request list."""
-    expr = F.lit(None).cast("int")
-    for i, m in reversed(list(enumerate(months))):
-        expr = F.when(F.col("month") == F.lit(m), F.lit(i + 1)).otherwise(expr)
-    return expr
+    cases = " ".join(f"WHEN {sql_literal(m)} THEN {i + 1}" for i, m in enumerate(months))
+    return F.expr(f"CAST(CASE month {cases} END AS INT)")
 
 
 def scan_months(spark: SparkSession, tables_dir: str, months: list[str],
@@ -69,7 +68,7 @@ def scan_months(spark: SparkSession, tables_dir: str, months: list[str],
     order within a month.
     """
     events = read_table(spark, tables_dir, "stop_events")
-    return (events.where(F.col("month").isin(months))
+    return (events.where(in_list("month", months))
                   .select(*columns)
                   .withColumn("request_pos", request_position(months)))
 

@@ -15,6 +15,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctus.functions.text import sql_literal
+
 # Largest lookup that is inlined into the plan as literals.  Literal lists
 # let the filter reach the Parquet reader; beyond this bound a join is used.
 MAX_INLINE_LOOKUP = 5_000
@@ -32,8 +34,37 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, name)
 
 
+_MEMO: dict[tuple, object] = {}
+
+
+def _memo_key(spark: SparkSession, path: str, what: str) -> tuple:
+    """Key of a memoised read: session, location, kind and the file's modification time.
+
+    A changed file gets a new key, so a memoised lookup never outlives the
+    data it came from.
+    """
+    try:
+        stamp = os.stat(path).st_mtime_ns
+    except OSError:
+        stamp = None
+    return (id(spark), path, what, stamp)
+
+
+def _memoised(spark: SparkSession, path: str, what: str, build):
+    key = _memo_key(spark, path, what)
+    if key not in _MEMO:
+        _MEMO[key] = build()
+    return _MEMO[key]
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Table ``name`` of ``tables_dir``; the same DataFrame is handed out for repeated reads.
+
+    Reusing one relation lets Spark recognise shared scans of a plan and
+    saves resolving the file schema again.
+    """
+    path = table_path(tables_dir, name)
+    return _memoised(spark, path, "table", lambda: spark.read.parquet(path))
 
 
 def bounded_rows(df: DataFrame, limit: int = MAX_INLINE_LOOKUP) -> list | None:
@@ -44,19 +75,22 @@ def bounded_rows(df: DataFrame, limit: int = MAX_INLINE_LOOKUP) -> list | None:
 
 def hub_names(spark: SparkSession, tables_dir: str) -> list[str]:
     """Canonical main-station names, in configured list order."""
-    hubs = read_table(spark, tables_dir, "hub_stations").orderBy("list_position").select("hub_name")
-    rows = bounded_rows(hubs)
-    if rows is None:
-        raise LookupTooLarge("hub_stations is larger than a configuration lookup may be")
-    return [r.hub_name for r in rows]
+    def build():
+        hubs = read_table(spark, tables_dir, "hub_stations").orderBy("list_position").select("hub_name")
+        rows = bounded_rows(hubs)
+        if rows is None:
+            raise LookupTooLarge("hub_stations is larger than a configuration lookup may be")
+        return [r.hub_name for r in rows]
+    return list(_memoised(spark, table_path(tables_dir, "hub_stations"), "hubs", build))
 
 
 def alias_map(spark: SparkSession, tables_dir: str) -> dict[str, str] | None:
     """Alias -> canonical name, or None when the alias table is too large to inline."""
-    rows = bounded_rows(read_table(spark, tables_dir, "station_aliases").select("alias", "canonical_name"))
-    if rows is None:
-        return None
-    return {r.alias: r.canonical_name for r in rows}
+    def build():
+        rows = bounded_rows(read_table(spark, tables_dir, "station_aliases").select("alias", "canonical_name"))
+        return None if rows is None else {r.alias: r.canonical_name for r in rows}
+    found = _memoised(spark, table_path(tables_dir, "station_aliases"), "aliases", build)
+    return None if found is None else dict(found)
 
 
 def apply_aliases(df: DataFrame, spark: SparkSession, tables_dir: str,
@@ -69,7 +103,7 @@ def apply_aliases(df: DataFrame, spark: SparkSession, tables_dir: str,
     """
     aliases = alias_map(spark, tables_dir)
     if aliases is not None:
-        return df.withColumn(column, canonical_name(F.col(column), aliases))
+        return df.withColumn(column, canonical_name(column, aliases))
     table = read_table(spark, tables_dir, "station_aliases").select(
         F.col("alias").alias("_alias"), F.col("canonical_name").alias("_canonical"))
     return (df.join(table, F.col(column) == F.col("_alias"), "left")
@@ -77,12 +111,12 @@ def apply_aliases(df: DataFrame, spark: SparkSession, tables_dir: str,
               .drop("_alias", "_canonical"))
 
 
-def canonical_name(name: Column, aliases: dict[str, str]) -> Column:
+def canonical_name(name: str, aliases: dict[str, str]) -> Column:
     """Canonical spelling of ``name`` under an inlined alias map."""
     if not aliases:
-        return name
-    lookup = F.create_map(*[F.lit(x) for kv in sorted(aliases.items()) for x in kv])
-    return F.coalesce(F.try_element_at(lookup, name), name)
+        return F.expr(f"`{name}`")
+    pairs = ", ".join(f"{sql_literal(a)}, {sql_literal(c)}" for a, c in sorted(aliases.items()))
+    return F.expr(f"coalesce(try_element_at(map({pairs}), `{name}`), `{name}`)")
 
 
 def raw_names_for(canonical: list[str], aliases: dict[str, str] | None) -> list[str] | None:
@@ -105,13 +139,14 @@ def default_as_of(spark: SparkSession, tables_dir: str) -> dt.date:
     A refresh normally runs right after a new delivery, so this makes runs
     over a fixed set of files repeatable instead of depending on the clock.
     """
-    row = (read_table(spark, tables_dir, "month_files")
-           .where(F.col("http_status") == 200)
-           .agg(F.max("published_at").cast("date").alias("d"))
-           .first())
-    if row is None or row.d is None:
-        return dt.date.today()
-    return row.d
+    def build():
+        row = (read_table(spark, tables_dir, "month_files")
+               .where(F.col("http_status") == 200)
+               .agg(F.max("published_at").cast("date").alias("d"))
+               .first())
+        return None if row is None else row.d
+    found = _memoised(spark, table_path(tables_dir, "month_files"), "as_of", build)
+    return dt.date.today() if found is None else found
 
 
 def resolve_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None) -> dt.date:
