@@ -51,11 +51,13 @@ def hub_departures(hub_stops: DataFrame) -> DataFrame:
              .agg(F.min_by(F.struct(F.col("train_line_station_num").alias("origin_num"),
                                     F.col("departure_planned_time").alias("dpt"),
                                     departure_delay().alias("origin_delay"),
+                                    F.col("train_number"),
                                     F.col("source_order")), _input_order()).alias("r")))
     return first.select(
         "ride_id", "origin", F.col("r.origin_num").alias("origin_num"), "day",
         F.hour("r.dpt").alias("hour"), clock_text("r.dpt").alias("departure_time"),
-        F.col("r.source_order").alias("source_order"), F.col("r.origin_delay").alias("origin_delay"))
+        F.col("r.source_order").alias("source_order"), F.col("r.origin_delay").alias("origin_delay"),
+        F.col("r.train_number").alias("origin_train_number"))
 
 
 def hub_arrivals(hub_stops: DataFrame) -> DataFrame:
@@ -95,4 +97,5 @@ def pair_legs(departures: DataFrame, arrivals: DataFrame, config: RunConfig = Ru
              .select(F.col("d.ride_id").alias("ride_id"), F.col("d.day").alias("day"),
                      "d.origin", "d.origin_num", "a.destination", "a.dest_num",
                      "d.hour", "d.departure_time", "a.delay", "a.cancelled", "d.origin_delay",
+                     "d.origin_train_number",
                      is_problem("a.cancelled", "a.delay", config.late_minutes).alias("problem")))

@@ -71,11 +71,13 @@ def publish_gate(spark: SparkSession, tables_dir: str, as_of: dt.date | str | No
     return gate_frame(PunctualityRun(spark, tables_dir, as_of, config))
 
 
-PUBLISH_GATE_SQL = "WITH" + ROUTE_STATS + """
-SELECT (SELECT count(*) FROM req r WHERE EXISTS (SELECT 1 FROM month_files f WHERE f.month = r.month
-                                                 AND f.http_status = 200)) AS months_loaded,
-       (SELECT count(*) FROM stats) AS route_groups, (SELECT count(*) FROM trains) AS trains,
-       (months_loaded > 0 AND route_groups >= 50 AND trains >= 20) AS publish"""
+PUBLISH_GATE_SQL = "WITH" + ROUTE_STATS + """,
+g AS (
+  SELECT (SELECT count(*) FROM req r WHERE EXISTS (SELECT 1 FROM month_files f WHERE f.month = r.month
+                                                   AND f.http_status = 200)) AS months_loaded,
+         (SELECT count(*) FROM stats) AS route_groups, (SELECT count(*) FROM trains) AS trains
+)
+SELECT *, (months_loaded > 0 AND route_groups >= 50 AND trains >= 20) AS publish FROM g"""
 
 
 def _sql_array(values) -> str:

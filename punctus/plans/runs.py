@@ -152,12 +152,12 @@ r AS (SELECT *, {_delay_sql('arrival_planned_time', 'arrival_change_time')} AS a
         (COALESCE(arrival_is_canceled, false) OR COALESCE(departure_is_canceled, false)) AS is_canceled
       FROM runs WHERE run_id IS NOT NULL AND train_type IN ('ICE', 'IC') AND train_line_station_num IS NOT NULL)
 SELECT run_id,
-  arg_max(train_type, (train_line_station_num, source_order)) AS train_type,
-  arg_max(train_number, (train_line_station_num, source_order)) AS train_number,
-  arg_max(station_name, (train_line_station_num, source_order)) AS final_station,
+  first(train_type ORDER BY train_line_station_num DESC, source_order DESC) AS train_type,
+  first(train_number ORDER BY train_line_station_num DESC, source_order DESC) AS train_number,
+  first(station_name ORDER BY train_line_station_num DESC, source_order DESC) AS final_station,
   max(train_line_station_num) AS final_position,
-  arg_max(arrival_delay_min, (train_line_station_num, source_order)) AS final_delay,
-  arg_max(is_canceled, (train_line_station_num, source_order)) AS is_canceled,
+  first(arrival_delay_min ORDER BY train_line_station_num DESC, source_order DESC) AS final_delay,
+  first(is_canceled ORDER BY train_line_station_num DESC, source_order DESC) AS is_canceled,
   count(*) AS stops, count(*) FILTER (WHERE is_canceled) AS cancelled_stops
 FROM r GROUP BY run_id"""
 
@@ -242,8 +242,9 @@ def hub_transfer_misses(spark: SparkSession, tables_dir: str, min_transfer: int
               .select(F.col("station_name").alias("station"), F.col("train_line_ride_id").alias("a_ride"),
                       F.col("arrival_planned_time").alias("a_time"), F.col("arrival_delay_min").alias("a_delay"),
                       F.col("is_canceled").alias("a_canc"),
-                      F.expr(f"explode(sequence(0, 2)) + floor({epoch_min.format('arrival_planned_time')} / "
-                             f"{slot_minutes})").alias("slot")))
+                      F.expr(f"floor({epoch_min.format('arrival_planned_time')} / {slot_minutes})").alias("_s0"),
+                      F.explode(F.expr("sequence(0, 2)")).alias("_k"))
+              .withColumn("slot", F.col("_s0") + F.col("_k")).drop("_s0", "_k"))
     b = (stops.where(F.col("departure_planned_time").isNotNull() & F.col("train_line_ride_id").isNotNull())
               .select(F.col("station_name").alias("station"), F.col("train_line_ride_id").alias("b_ride"),
                       F.col("departure_planned_time").alias("b_time"), F.col("departure_delay_min").alias("b_delay"),
@@ -337,11 +338,13 @@ def station_network_components(spark: SparkSession, tables_dir: str) -> DataFram
     names = at.select("name").distinct()
     labels = materialize(spark, names.select("name", F.col("name").alias("label")))
     while True:
-        via = edges.join(labels.withColumnRenamed("name", "v"), "v").select(F.col("u").alias("name"), "label")
-        merged = labels.unionByName(via).groupBy("name").agg(F.min("label").alias("label"))
-        jumped = (merged.alias("m").join(merged.alias("l"), F.col("m.label") == F.col("l.name"), "left")
-                        .select(F.col("m.name").alias("name"),
-                                F.least(F.col("m.label"), F.coalesce(F.col("l.label"), F.col("m.label"))).alias("label")))
+        nb = (edges.join(labels.select(F.col("name").alias("v"), F.col("label").alias("nl")), "v")
+                   .groupBy(F.col("u").alias("name")).agg(F.min("nl").alias("nl")))
+        merged = labels.join(nb, "name", "left").select(
+            "name", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
+        hop = merged.select(F.col("name").alias("_n"), F.col("label").alias("_l"))
+        jumped = (merged.join(hop, merged["label"] == hop["_n"], "left")
+                        .select("name", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")))
         jumped = materialize(spark, jumped)
         changed = jumped.join(labels, ["name", "label"], "left_anti").limit(1).count()
         labels = jumped
@@ -402,7 +405,7 @@ WITH r AS (
     CASE WHEN train_line_ride_id IS NULL OR train_line_station_num IS NULL THEN 'no_ride' END,
     CASE WHEN station_name IS NULL OR regexp_matches(station_name, '^\s*$') THEN 'no_station' END,
     CASE WHEN arrival_planned_time IS NULL AND departure_planned_time IS NULL THEN 'no_time' END,
-    CASE WHEN train_type IS NULL THEN 'no_type' END], x -> x IS NOT NULL)) AS reasons
+    CASE WHEN train_type IS NULL THEN 'no_type' END], lambda x: x IS NOT NULL)) AS reasons
   FROM stop_events
 )
 SELECT source_order, month, len(reasons) = 0 AS valid, reasons FROM r"""
