@@ -67,14 +67,17 @@ class PunctualityRun:
         """Requested months in the configured categories, aliases applied."""
         return self.canonical(keep_categories(self.requested_stops(), self.config))
 
-    def hub_stops(self) -> DataFrame:
+    def hub_stops(self, months: list[str] | None = None) -> DataFrame:
         """Category rows at main stations, after alias replacement.
 
-        The stored spellings that can become a main station are filtered
-        first, on the raw column, so Parquet skips the rest; the exact test
-        on the canonical name follows the replacement.
+        ``months`` narrows the scan to some of the requested months (their
+        ``request_pos`` then counts within that list).  The stored
+        spellings that can become a main station are filtered first, on the
+        raw column, so Parquet skips the rest; the exact test on the
+        canonical name follows the replacement.
         """
-        rows = keep_categories(self.requested_stops(), self.config)
+        stops = self.requested_stops() if months is None else scan_months(self.spark, self.tables_dir, months)
+        rows = keep_categories(stops, self.config)
         raw = raw_names_for(self.hubs, self.aliases)
         if raw is not None:
             rows = rows.where(in_list("station_name", raw))
