@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from punctus.config import RunConfig
@@ -23,7 +24,7 @@ from punctus.operators import trains as train_ops
 from punctus.plans.context import PunctualityRun
 from punctus.plans.sql_fragments import ROUTE_STATS
 from punctus.sources.months import check_required_columns, requested_months_df
-from punctus.sources.publish import current_version, publish_json, work_root, RoundTripMismatch
+from punctus.sources.publish import publish_json, remove_own_folder, work_root, RoundTripMismatch
 
 REPORT_SCHEMA = (
     "generatedAt string, monthsIncluded array<string>, daysWindow int, onlyCategories array<string>, "
@@ -59,12 +60,28 @@ def gate_frame(run: PunctualityRun) -> DataFrame:
     groups = run.route_stats().agg(F.count(F.lit(1)).alias("route_groups"))
     trains = train_ops.train_stats(run.long_distance(), cfg.min_train_samples).agg(
         F.count(F.lit(1)).alias("trains"))
-    row = _one_row(months, groups, trains)
+    return _with_verdict(_one_row(months, groups, trains), cfg)
+
+
+def _with_verdict(row: DataFrame, cfg: RunConfig) -> DataFrame:
     verdict = ((F.col("months_loaded") > 0) & (F.col("route_groups") >= cfg.min_routes)
                & (F.col("trains") >= cfg.min_trains))
     return row.select("months_loaded", "route_groups", "trains", verdict.alias("publish"))
 
 
+def document_gate(run: PunctualityRun, document: DataFrame) -> Row:
+    """The publish verdict of an already computed report record.
+
+    The record holds exactly the kept route groups and trains, so their
+    counts are the sizes of its two maps; nothing is recomputed.
+    """
+    months = requested_months_df(run.spark, run.tables_dir, run.as_of, run.config).agg(
+        F.count_if("present").alias("months_loaded"))
+    counts = document.select(F.size("routes").cast("bigint").alias("route_groups"),
+                             F.size("trains").cast("bigint").alias("trains"))
+    return _with_verdict(_one_row(months, counts), run.config).first()
+
+
 def publish_gate(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
                  config: RunConfig = RunConfig()) -> DataFrame:
     """Whether a run may publish: a month loaded, enough route groups and trains."""
@@ -145,14 +162,40 @@ def default_target(spark: SparkSession, tables_dir: str) -> str:
 
 
 def publish_report(run: PunctualityRun, target_dir: str, note: str | None = None) -> str:
-    """Gate, write, size-check, read back and switch ``CURRENT``; raise on any failure."""
-    gate = gate_frame(run).first()
-    if not gate.publish:
-        raise PublishRefused(f"refusing to publish: {gate.months_loaded} months, "
-                             f"{gate.route_groups} route groups, {gate.trains} trains")
-    document = document_frame(run, note)
-    return publish_json(run.spark, to_report_json(document), target_dir, run.config.max_report_mib,
-                        verify=lambda path: assert_round_trip(run.spark, document, path))
+    """Compute the record once, gate it, write, size-check, read back and switch ``CURRENT``.
+
+    The record is computed a single time into a staging table below
+    ``target_dir``; the gate, the JSON file and the read-back comparison
+    all use that table, so the stop events are scanned once per
+    publication.  The staging table is removed afterwards, and a refused
+    run leaves the published versions untouched.  Raises on any failure.
+    """
+    spark = run.spark
+    staging = f"{target_dir}/_staging/{uuid.uuid4().hex}"
+    document_frame(run, note).write.parquet(staging)
+    try:
+        document = spark.read.parquet(staging)
+        gate = document_gate(run, document)
+        if not gate.publish:
+            raise PublishRefused(f"refusing to publish: {gate.months_loaded} months, "
+                                 f"{gate.route_groups} route groups, {gate.trains} trains")
+        return publish_json(spark, to_report_json(document), target_dir, run.config.max_report_mib,
+                            verify=lambda path: assert_round_trip(spark, document, path))
+    finally:
+        remove_own_folder(spark, staging)
+
+
+def published_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The entries of a published report: one row per route key and one per train key."""
+    doc = spark.read.text(path).select(F.from_json("value", REPORT_SCHEMA).alias("r"))
+    routes = doc.select(F.explode("r.routes").alias("entry_key", "v")).select(
+        F.lit("routes").alias("section"), "entry_key", "v.samples", "v.pct", F.col("v.avgDelay").alias("avg_delay"),
+        F.col("v.typicalTime").alias("typical_time"), F.col("v.cancelledCount").alias("cancelled_count"), "v.days")
+    trains = doc.select(F.explode("r.trains").alias("entry_key", "v")).select(
+        F.lit("trains").alias("section"), "entry_key", "v.samples", "v.pct", F.col("v.avgDelay").alias("avg_delay"),
+        F.lit(None).cast("string").alias("typical_time"), F.lit(None).cast("bigint").alias("cancelled_count"),
+        F.lit(None).cast(route_ops.DAYS_TYPE).alias("days"))
+    return routes.unionByName(trains)
 
 
 def report_roundtrip(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
@@ -161,18 +204,14 @@ def report_roundtrip(spark: SparkSession, tables_dir: str, as_of: dt.date | str
     """Compact JSON of the report, published (when the gate passes) and proven to read back equal.
 
     Returns the JSON record as written.  When the gate fails nothing is
-    written and the previous publication stays current.
+    published and the previous publication stays current.
     """
     run = PunctualityRun(spark, tables_dir, as_of, config)
-    target = target_dir or default_target(spark, tables_dir)
-    if gate_frame(run).first().publish:
-        path = publish_report(run, target, note)
-        return spark.read.text(path).select(F.col("value").alias("report_json"))
-    return to_report_json(document_frame(run, note))
-
-
-ENTRY_COLUMNS = ("section string, entry_key string, samples bigint, pct double, avg_delay double, "
-                 "typical_time string, cancelled_count bigint, days " + route_ops.DAYS_TYPE)
+    try:
+        path = publish_report(run, target_dir or default_target(spark, tables_dir), note)
+    except PublishRefused:
+        return to_report_json(document_frame(run, note))
+    return spark.read.text(path).select(F.col("value").alias("report_json"))
 
 
 def delay_report_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
@@ -180,10 +219,11 @@ def delay_report_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date |
                          config: RunConfig = RunConfig()) -> DataFrame:
     """Full refresh: check inputs, gate, publish the JSON report and return its entries.
 
-    Fails (and writes nothing) when no requested month exists, when a
+    Fails (and publishes nothing) when no requested month exists, when a
     month's data lacks a needed column, when the gate refuses, or when the
     written report is too large.  The returned rows are the published
-    entries: one per route key and one per train key.
+    entries, read from the published file: one per route key and one per
+    train key.
     """
     run = PunctualityRun(spark, tables_dir, as_of, config)
     present = [r.month for r in requested_months_df(spark, tables_dir, run.as_of, config).collect() if r.present]
@@ -192,15 +232,8 @@ def delay_report_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date |
     schema = run.table("stop_events").schema
     for month in present:
         check_required_columns(schema, month)
-    publish_report(run, target_dir or default_target(spark, tables_dir), note)
-    routes = run.route_entries().select(
-        F.lit("routes").alias("section"), F.col("route_key").alias("entry_key"), "samples", "pct", "avg_delay",
-        "typical_time", "cancelled_count", "days")
-    trains = train_ops.train_entries(train_ops.train_stats(run.long_distance(), config.min_train_samples)).select(
-        F.lit("trains").alias("section"), F.col("train_key").alias("entry_key"), "samples", "pct", "avg_delay",
-        F.lit(None).cast("string").alias("typical_time"), F.lit(None).cast("bigint").alias("cancelled_count"),
-        F.lit(None).cast(route_ops.DAYS_TYPE).alias("days"))
-    return routes.unionByName(trains)
+    path = publish_report(run, target_dir or default_target(spark, tables_dir), note)
+    return published_entries(spark, path)
 
 
 DELAY_REPORT_REFRESH_SQL = "WITH" + ROUTE_STATS + """

@@ -58,6 +58,12 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (a staging folder named by the run)."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     fs, hpath, _ = _fs(spark, path)
     return int(fs.getContentSummary(hpath).getLength())
