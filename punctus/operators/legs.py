@@ -19,6 +19,11 @@ order, which Spark combines map-side before the shuffle, so a key holding
 many repeated reports never gathers its rows in one task.  After it a
 (ride, day) key holds at most one row per main station and side, which
 bounds the join fan-out by the number of main stations squared.
+
+:func:`one_pass_legs` builds the same legs from a single scan: one
+aggregation finds both sides of every (ride, station, day), and the
+pairing happens inside each (ride, day) group, so the stop events are
+read once and shuffled twice instead of read twice and shuffled four times.
 """
 
 from __future__ import annotations
@@ -99,3 +104,58 @@ def pair_legs(departures: DataFrame, arrivals: DataFrame, config: RunConfig = Ru
                      "d.hour", "d.departure_time", "a.delay", "a.cancelled", "d.origin_delay",
                      "d.origin_train_number",
                      is_problem("a.cancelled", "a.delay", config.late_minutes).alias("problem")))
+
+
+def hub_calls(hub_stops: DataFrame) -> DataFrame:
+    """Both sides of every (ride, station, day) in one aggregation.
+
+    ``dep`` is the first departure of the day (as in :func:`hub_departures`)
+    and ``arr`` the last call of the day (as in :func:`hub_arrivals`).  A
+    stop takes the departure role on the day of its planned departure and
+    the call role on its planned day; the two days differ only for stops
+    whose planned arrival and departure fall on different dates, which then
+    appear under both days.  An ordering of null leaves a row out of a
+    side, so each side sees exactly its own rows.
+    """
+    dpt = F.col("departure_planned_time")
+    has_dep = dpt.isNotNull()
+    dep_day, call_day = dpt.cast("date"), planned_day()
+
+    def role(day, dep, call):
+        return F.struct(day.alias("day"), dep.alias("dep_role"), call.alias("call_role"))
+
+    roles = F.when(~has_dep | (dep_day == call_day), F.array(role(call_day, has_dep, F.lit(True)))) \
+             .otherwise(F.array(role(dep_day, F.lit(True), F.lit(False)),
+                                role(call_day, F.lit(False), F.lit(True))))
+    rows = hub_stops.select("*", F.inline(roles))
+    dep = F.struct(F.col("train_line_station_num").alias("origin_num"), F.hour(dpt).alias("hour"),
+                   clock_text(dpt).alias("departure_time"), departure_delay().alias("origin_delay"),
+                   F.col("train_number").alias("origin_train_number"))
+    arr = F.struct(F.col("train_line_station_num").alias("dest_num"), arrival_delay().alias("delay"),
+                   is_cancelled().alias("cancelled"))
+    return (rows.groupBy(F.col("train_line_ride_id").alias("ride_id"), F.col("station_name").alias("station"), "day")
+                .agg(F.min_by(dep, F.when(F.col("dep_role"), _input_order())).alias("dep"),
+                     F.max_by(arr, F.when(F.col("call_role"), _input_order())).alias("arr")))
+
+
+# Pairs within one (ride, day): every departure with every later call.
+_PAIRS_SQL = """flatten(transform(filter(calls, d -> d.dep IS NOT NULL), d ->
+  transform(filter(calls, a -> a.arr.dest_num > d.dep.origin_num), a ->
+    struct(d.station AS origin, d.dep.origin_num AS origin_num, a.station AS destination,
+           a.arr.dest_num AS dest_num, d.dep.hour AS hour, d.dep.departure_time AS departure_time,
+           a.arr.delay AS delay, a.arr.cancelled AS cancelled, d.dep.origin_delay AS origin_delay,
+           d.dep.origin_train_number AS origin_train_number))))"""
+
+
+def one_pass_legs(hub_stops: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
+    """The legs of :func:`pair_legs` from one scan of main-station rows.
+
+    After :func:`hub_calls` a (ride, day) key holds at most one row per
+    main station, also for the ride-less key, so gathering a key's calls
+    into one list is bounded by the number of main stations; the legs are
+    the pairs of that list whose destination lies later along the ride.
+    """
+    calls = (hub_calls(hub_stops).where(F.col("day").isNotNull())
+             .groupBy("ride_id", "day").agg(F.collect_list(F.struct("station", "dep", "arr")).alias("calls")))
+    legs = calls.select("ride_id", "day", F.inline(F.expr(_PAIRS_SQL)))
+    return legs.select("*", is_problem("cancelled", "delay", config.late_minutes).alias("problem"))

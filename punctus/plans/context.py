@@ -91,7 +91,7 @@ class PunctualityRun:
         return leg_ops.hub_arrivals(self.hub_stops())
 
     def legs(self) -> DataFrame:
-        return leg_ops.pair_legs(self.departures(), self.arrivals(), self.config)
+        return leg_ops.one_pass_legs(self.hub_stops(), self.config)
 
     # -- route groups ----------------------------------------------------
     def partials(self) -> DataFrame:
