@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from punctus.config import RunConfig
 from punctus.functions.dates import month_of
 from punctus.functions.delays import round1
+from punctus.operators import legs as leg_ops
 from punctus.operators import routes as route_ops
 from punctus.operators.trains import train_stats as train_stats_op
 from punctus.plans.context import PunctualityRun
@@ -283,7 +284,9 @@ def leg_funnel(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None
     deps, arrs = run.departures(), run.arrivals()
     joined = deps.alias("d").join(arrs.alias("a"), F.col("d.ride_id").eqNullSafe(F.col("a.ride_id"))
                                   & (F.col("d.day") == F.col("a.day")))
-    counts = route_ops.group_counts(run.partials(), min_samples)
+    # Legs from the same departures and arrivals, so their scans and shuffles are shared.
+    legs = leg_ops.pair_legs(deps, arrs, run.config)
+    counts = route_ops.group_counts(route_ops.route_partials(legs), min_samples)
     stages = [
         ("origin_hubs", hub),
         ("origin_planned", hub.where(F.col("departure_planned_time").isNotNull())),
@@ -291,7 +294,7 @@ def leg_funnel(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None
         ("dest_hubs", hub),
         ("dest_dedup", arrs),
         ("joined", joined),
-        ("legs", run.legs()),
+        ("legs", legs),
         ("groups", counts),
         ("groups_kept", counts.where("kept")),
     ]
