@@ -201,9 +201,12 @@ def hub_station_coverage(spark: SparkSession, tables_dir: str, as_of: dt.date |
     """How much each configured hub contributes as origin and destination."""
     run = PunctualityRun(spark, tables_dir, as_of, config)
     hubs = run.table("hub_stations").select("hub_name", "list_position")
-    deps = run.departures().groupBy(F.col("origin").alias("hub_name")).agg(F.count(F.lit(1)).alias("departures"))
-    arrs = run.arrivals().groupBy(F.col("destination").alias("hub_name")).agg(F.count(F.lit(1)).alias("arrivals"))
-    groups = run.groups.select(*GROUP, "n", "samples")
+    departures, arrivals = run.departures(), run.arrivals()
+    deps = departures.groupBy(F.col("origin").alias("hub_name")).agg(F.count(F.lit(1)).alias("departures"))
+    arrs = arrivals.groupBy(F.col("destination").alias("hub_name")).agg(F.count(F.lit(1)).alias("arrivals"))
+    # Legs from the same departures and arrivals, so their scans and shuffles are shared.
+    legs = leg_ops.pair_legs(departures, arrivals, run.config)
+    groups = route_ops.grouped_partials(route_ops.route_partials(legs)).select(*GROUP, "n", "samples")
     frm = groups.groupBy(F.col("origin").alias("hub_name")).agg(
         F.sum("n").alias("legs_from"),
         F.countDistinct(F.when(F.col("samples") >= config.min_route_samples,
