@@ -13,7 +13,6 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from punctus.config import RunConfig
 from punctus.functions.dates import requested_months, window_start
