@@ -13,18 +13,23 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctus.llm.codepoints import Piece, hashes, pieces
+from punctus.llm.codepoints import PIECE, Piece, hashes, pieces, ranges
+from punctus.llm.columns import Added, binary, with_arrow_columns
+from punctus.llm.storage import written
 
-# Most words that the table may hold; 2**19 words take about 10 MB.
+# Most words that the table may hold, and the slots they are spread over: about 50 MB in a task.
 TABLE_WORDS = 1 << 19
+SLOT_BITS = 21
 
 
 @cache
@@ -78,17 +83,35 @@ def split_pieces(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.append(starts[1:], n)
 
 
+@dataclass(frozen=True)
+class WordTable:
+    """Words by hash with their ids.  A word has one possible slot; where two meet, the more frequent one has it."""
+
+    keys: np.ndarray
+    begins: np.ndarray
+    counts: np.ndarray
+    ids: np.ndarray
+
+    @staticmethod
+    def of(hashed: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> WordTable:
+        """From words in order of rising frequency, their numbers of ids, and all ids one after the other."""
+        keys, slot = np.zeros(1 << SLOT_BITS, np.uint64), hashed >> np.uint64(64 - SLOT_BITS)
+        begins, sizes = np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int32)
+        keys[slot], begins[slot], sizes[slot] = hashed, np.cumsum(counts) - counts, counts
+        return WordTable(keys, begins, sizes, ids)
+
+
 class WordEncoder:
     """Encodes text columns in a task: table lookups by word hash, the tokenizer for the rest."""
 
-    def __init__(self, tokenizer_json: str, table: tuple[np.ndarray, np.ndarray, np.ndarray]):
+    def __init__(self, tokenizer_json: str, table: WordTable):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
-        self.to_symbols = {i: c for i, c in enumerate(byte_symbols())}
-        self.keys, self.offsets, self.ids = table
+        self.to_symbols = dict(enumerate(byte_symbols()))
+        self.table = table
 
     def encode_word(self, word: str) -> list[int]:
         return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.to_symbols))]
@@ -97,28 +120,21 @@ class WordEncoder:
         """For consecutive rows: all ids (32 bits), and where each row's ids begin (and the last end)."""
         for piece in pieces(column):
             starts, ends = split_pieces(piece)
-            text = None
             hashed = hashes(piece.chars, starts, ends)
-            at = np.minimum(np.searchsorted(self.keys, hashed), max(0, len(self.keys) - 1))
-            known = self.keys[at] == hashed if len(self.keys) else np.zeros(len(hashed), bool)
-            counts = np.where(known, self.offsets[at + 1] - self.offsets[at], 0) if len(self.keys) else np.zeros(len(hashed), np.int64)
-            rest = np.flatnonzero(~known)
-            new_ids: list[list[int]] = []
+            slot = hashed >> np.uint64(64 - SLOT_BITS)
+            known = self.table.keys[slot] == hashed
+            counts, begins = self.table.counts[slot], self.table.begins[slot]
+            ids, rest = self.table.ids, np.flatnonzero(~known)
             if len(rest):
                 text = piece.chars.tobytes().decode("utf-32-le")
                 _, first, back = np.unique(hashed[rest], return_index=True, return_inverse=True)
-                new_ids = [self.encode_word(text[starts[i]:ends[i]]) for i in rest[first]]
-                counts[rest] = np.fromiter(map(len, new_ids), np.int64, len(new_ids))[back]
-            begins = np.concatenate([[0], np.cumsum(counts)])
-            ids = np.empty(begins[-1], np.uint32)
-            if known.any():
-                ids[_ranges(begins[:-1][known], counts[known])] = self.ids[_ranges(self.offsets[at[known]], counts[known])]
-            if len(rest):
-                flat = np.fromiter((i for w in new_ids for i in w), np.uint32)
-                word_at = np.concatenate([[0], np.cumsum([len(w) for w in new_ids])])[:-1]
-                ids[_ranges(begins[:-1][rest], counts[rest])] = flat[_ranges(word_at[back], counts[rest])]
-            row_at = begins[np.searchsorted(starts, piece.rows)]
-            yield from self._with_special(piece, ids, row_at)
+                new = [self.encode_word(text[starts[i]:ends[i]]) for i in rest[first]]
+                sizes = np.fromiter(map(len, new), np.int32, len(new))
+                counts[rest], begins[rest] = sizes[back], (len(ids) + np.cumsum(sizes) - sizes)[back]
+                ids = np.concatenate([ids, np.fromiter((i for word in new for i in word), np.uint32)])
+            word_ends = np.concatenate([[0], np.cumsum(counts)])
+            row_at = word_ends[np.searchsorted(starts, piece.rows)]
+            yield from self._with_special(piece, ids[ranges(begins, counts)], row_at)
 
     def _with_special(self, piece: Piece, ids: np.ndarray, row_at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Encode rows that spell out a special token through the library, which reads it as that token."""
@@ -140,12 +156,6 @@ class WordEncoder:
         yield np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """All positions ``start, start + 1, ...`` of the given counts, one after the other."""
-    before = np.cumsum(counts) - counts
-    return np.repeat(starts - before, counts) + np.arange(counts.sum())
-
-
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -160,18 +170,123 @@ def tokenizer_text(path: str) -> str:
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(hash, word, n) of every distinct word of all documents, counted first inside each piece of text."""
+    """(word, n) for the words of all documents, counted first inside each piece of text.
+
+    A word used once in a piece isn't counted there: it is far from the head of the table.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch.column(0), 1 << 22):
+            for piece in pieces(batch.column(0)):
                 starts, ends = split_pieces(piece)
-                hashed, first, n = np.unique(hashes(piece.chars, starts, ends), return_index=True, return_counts=True)
-                often = n > 1  # single uses leave a word far from the head of the table
+                _, first, n = np.unique(hashes(piece.chars, starts, ends), return_index=True, return_counts=True)
+                first, n = first[n > 1], n[n > 1]
                 whole = piece.chars.tobytes().decode("utf-32-le")
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(hashed[often].view(np.int64)),
-                    pa.array([whole[starts[i]:ends[i]] for i in first[often]], pa.string()), pa.array(n[often])],
-                    names=["hash", "word", "n"])
+                words = [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n)], names=["word", "n"])
+
+    return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def build_word_table(counts: DataFrame, tokenizer_json: str, most: int = TABLE_WORDS) -> WordTable:
+    """Encode each of the at most ``most`` most frequent words of (word, n) once.
+
+    Rarer words are left out from the count on at which the table would be too long.
+    """
+    counts = written(counts)
+    room, least = most, 1 << 62
+    for size in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        room -= size["count"]
+        if room < 0:
+            break
+        least = size["n"]
+    empty = WordTable.of(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint32))
+
+    def start() -> Callable[[pa.Array], Added]:
+        encoder = WordEncoder(tokenizer_json, empty)
+
+        def encode(column: pa.Array) -> Added:
+            words = column.to_pylist()
+            ids = [encoder.encode_word(w) for w in words]
+            chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+            ends = np.cumsum([0, *map(len, words)])
+            yield len(words), [pa.array(hashes(chars, ends[:-1], ends[1:]).view(np.int64)),
+                               pa.array(ids, pa.list_(pa.int32()))]
+        return encode
+
+    rows = with_arrow_columns(counts.where(F.col("n") >= least), "word", "hash long, ids array<int>", start, False)
+    table = rows.toArrow().sort_by([("n", "ascending"), ("hash", "ascending")]).combine_chunks()
+    if not len(table):
+        return empty
+    ids = table["ids"].combine_chunks()
+    return WordTable.of(table["hash"].to_numpy().view(np.uint64), pc.list_value_length(ids).to_numpy().astype(np.int64),
+                        ids.flatten().to_numpy().astype(np.uint32))
+
+
+def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids",
+           table: WordTable | None = None) -> DataFrame:
+    """``docs`` with the token ids of ``text`` in column ``ids``: binary, four little-endian bytes for each.
+
+    The word table is built from all of ``docs`` unless given.
+    """
+    tokenizer_json = tokenizer_text(tokenizer_path)
+    if table is None:
+        table = build_word_table(word_counts(docs, text), tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, table))
+
+    def start() -> Callable[[pa.Array], Added]:
+        encoder = WordEncoder(*shared.value)
+
+        def run(column: pa.Array) -> Added:
+            for found, row_at in encoder.encode(column):
+                yield len(row_at) - 1, [binary(found, row_at * 4)]
+        return run
+
+    return with_arrow_columns(docs, text, f"`{ids}` binary", start)
+
+
+def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
+    """``encoded`` with the text that its ``ids`` spell, special tokens included; bytes that aren't UTF-8 are replaced."""
+    shared = encoded.sparkSession.sparkContext.broadcast(id_pieces(tokenizer_text(tokenizer_path)))
+
+    def start() -> Callable[[pa.Array], Added]:
+        data, begins, counts = shared.value
+
+        def run(column: pa.Array) -> Added:
+            column = pc.fill_null(column, b"")
+            ends = np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))])
+            first = 0
+            while first < len(column):  # about a million ids at a time
+                last = max(first + 1, int(np.searchsorted(ends, ends[first] + 4 * PIECE, "right")) - 1)
+                found = np.frombuffer(b"".join(column.slice(first, last - first).to_pylist()), np.uint32)
+                sizes = counts[found]
+                size_ends = np.concatenate([[0], np.cumsum(sizes)])
+                row_at = size_ends[(ends[first:last + 1] - ends[first]) // 4]
+                out = binary(data[ranges(begins[found], sizes)], row_at)
+                try:
+                    out = out.cast(pa.string())
+                except pa.ArrowInvalid:
+                    out = pa.array([b.decode("utf-8", "replace") for b in out.to_pylist()], pa.string())
+                yield last - first, [out]
+                first = last
+        return run
+
+    return with_arrow_columns(encoded, ids, f"`{text}` string", start)
+
+
+def id_pieces(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The id-to-piece table: all pieces' bytes, and by id where its piece begins and how long it is."""
+    tokenizer = json.loads(tokenizer_json)
+    to_byte = {c: i for i, c in enumerate(byte_symbols())}
+    pieces_by_id = {i: bytes(to_byte[c] for c in piece) for piece, i in tokenizer["model"]["vocab"].items()}
+    pieces_by_id |= {t["id"]: t["content"].encode() for t in tokenizer["added_tokens"]}
+    every = [pieces_by_id.get(i, b"") for i in range(max(pieces_by_id) + 1)]
+    counts = np.array([len(p) for p in every], np.int64)
+    return np.frombuffer(b"".join(every), np.uint8), np.cumsum(counts) - counts, counts
+
 
-    counted = docs.select(text).mapInArrow(count, "hash long, word string, n long")
-    return counted.groupBy("hash").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
+def encoding_report(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Per document: number of ids, digests of the ids and of the text decoded from them."""
+    encoded = encode(docs.select("doc_id", "text"), tokenizer_path).drop("text")
+    return decode(encoded, tokenizer_path).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -109,3 +109,9 @@ def windows(hashed: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, n
         total = total * _BASE + hashed[j:j + n]
     at = np.flatnonzero(rows[:n] == rows[k - 1:])
     return mix(total[at]), at
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All positions ``start, start + 1, ...`` of the given counts, one after the other."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(starts - before, counts) + np.arange(counts.sum())

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from punctus.llm import pii, secrets
+from punctus.llm import bpe, pii, secrets
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +22,13 @@ def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passwords, access keys and random-looking strings in every document."""
     docs = _table(spark, tables_dir, "documents")
     return secrets.secrets_report(docs, secrets.train_string_models(secrets.labelled_strings(docs)))
+
+
+def tokenizer_path() -> str:
+    """The byte-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def byte_pair_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    return bpe.encoding_report(_table(spark, tables_dir, "documents"), tokenizer_path())
