@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctus.llm.codepoints import PIECE, Piece, hashes, pieces, ranges
-from punctus.llm.columns import Added, binary, with_arrow_columns
+from punctus.llm.columns import Added, binary, map_arrow, with_arrow_columns
 from punctus.llm.storage import written
 
 # Most words that the table may hold, and the slots they are spread over: about 50 MB in a task.
@@ -184,7 +184,7 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
                 words = [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n)], names=["word", "n"])
 
-    return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_arrow(docs.select(text), count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def build_word_table(counts: DataFrame, tokenizer_json: str, most: int = TABLE_WORDS) -> WordTable:
@@ -255,7 +255,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids", text: str
             column = pc.fill_null(column, b"")
             ends = np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))])
             first = 0
-            while first < len(column):  # about a million ids at a time
+            while first < len(column):  # about as many ids as a piece has characters
                 last = max(first + 1, int(np.searchsorted(ends, ends[first] + 4 * PIECE, "right")) - 1)
                 found = np.frombuffer(b"".join(column.slice(first, last - first).to_pylist()), np.uint32)
                 sizes = counts[found]

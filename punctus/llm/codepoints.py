@@ -1,6 +1,6 @@
 """Vectorised splitting and hashing of Arrow text columns inside tasks.
 
-Texts are handled in pieces of about a million characters, so memory does
+Texts are handled in pieces of about 260,000 characters, so memory does
 not depend on the batch.  Spans are code-point positions within a piece.
 Hashes have 64 bits: among n different strings a clash has a chance of
 about n * n / 2**65.
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE = 1 << 20
+PIECE = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 

@@ -9,10 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+# Most bytes of a batch that Spark hands to a Python worker; it and its results are held several times over.
+BATCH_BYTES = "8m"
+
 # Gets one column of a batch; gives, for consecutive rows, their number and the new columns.
 Added = Iterator[tuple[int, list[pa.Array]]]
 
 
+def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` in batches small enough for long texts.  Sets the session's batch size."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df.mapInArrow(run, schema)
+
+
 def with_arrow_columns(df: DataFrame, column: str, added: str, start: Callable[[], Callable[[pa.Array], Added]],
                        keep_column: bool = True) -> DataFrame:
     """``df`` with the columns of schema string ``added``, computed from ``column``.
@@ -35,7 +45,7 @@ def with_arrow_columns(df: DataFrame, column: str, added: str, start: Callable[[
                 first += n
 
     named = df.select(*[df[f"`{c}`"] for c in kept], df[f"`{column}`"].alias("_input"))
-    return named.mapInArrow(run, StructType([*(df.schema[c] for c in kept), *new.fields]))
+    return map_arrow(named, run, StructType([*(df.schema[c] for c in kept), *new.fields]))
 
 
 def binary(data: bytes | np.ndarray, ends: np.ndarray) -> pa.Array:
