@@ -169,17 +169,17 @@ def tokenizer_text(path: str) -> str:
         return json.dumps(json.load(f) | {"truncation": None, "padding": None})
 
 
-def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+def word_counts(docs: DataFrame, text: str = "text", least: int = 2) -> DataFrame:
     """(word, n) for the words of all documents, counted first inside each piece of text.
 
-    A word used once in a piece isn't counted there: it is far from the head of the table.
+    A word used less than ``least`` times in a piece isn't counted there: it is far from the head of a word table.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch.column(0)):
                 starts, ends = split_pieces(piece)
                 _, first, n = np.unique(hashes(piece.chars, starts, ends), return_index=True, return_counts=True)
-                first, n = first[n > 1], n[n > 1]
+                first, n = first[n >= least], n[n >= least]
                 whole = piece.chars.tobytes().decode("utf-32-le")
                 words = [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n)], names=["word", "n"])
@@ -192,7 +192,6 @@ def build_word_table(counts: DataFrame, tokenizer_json: str, most: int = TABLE_W
 
     Rarer words are left out from the count on at which the table would be too long.
     """
-    counts = written(counts)
     room, least = most, 1 << 62
     for size in counts.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
         room -= size["count"]
@@ -230,7 +229,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str =
     """
     tokenizer_json = tokenizer_text(tokenizer_path)
     if table is None:
-        table = build_word_table(word_counts(docs, text), tokenizer_json)
+        table = build_word_table(written(word_counts(docs, text)), tokenizer_json)
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, table))
 
     def start() -> Callable[[pa.Array], Added]:

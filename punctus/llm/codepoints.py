@@ -115,3 +115,22 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """All positions ``start, start + 1, ...`` of the given counts, one after the other."""
     before = np.cumsum(counts) - counts
     return np.repeat(starts - before, counts) + np.arange(counts.sum())
+
+
+def shingles(piece: Piece, k: int, fold: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the k-word shingles of every row, and where each row's shingles begin (and the last end).
+
+    A row of fewer words has one shingle, all its words; a row without words has none.
+    """
+    starts, ends, rows = words(piece)
+    hashed = hashes(piece.chars, starts, ends, fold)
+    found, at = windows(hashed, rows, k)
+    owners = rows[at]
+    counts = np.bincount(rows, minlength=len(piece.rows) - 1)
+    for short in range(1, k):
+        part = np.flatnonzero(counts[rows] == short)
+        if len(part):
+            few, few_at = windows(hashed[part], rows[part], short)
+            found, owners = np.concatenate([found, mix(few + np.uint64(short))]), np.concatenate([owners, rows[part][few_at]])
+    order = np.argsort(owners, kind="stable")
+    return found[order], np.searchsorted(owners[order], np.arange(len(piece.rows)))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctus.llm import bpe, pii, secrets
+from punctus.llm import bpe, huffman, jaccard, passages, pii, secrets
+from punctus.llm.storage import shared_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,3 +34,19 @@ def tokenizer_path() -> str:
 def byte_pair_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     return bpe.encoding_report(_table(spark, tables_dir, "documents"), tokenizer_path())
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document written in compressed files, as read back from them."""
+    folder = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
+    return huffman.token_files_report(_table(spark, tables_dir, "documents"), folder, tokenizer_path())
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles are at least 85% alike."""
+    return jaccard.near_duplicate_groups(_table(spark, tables_dir, "documents"), k=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that occur earlier in the corpus."""
+    return passages.repeated_passages_report(_table(spark, tables_dir, "documents"))
