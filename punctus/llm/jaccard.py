@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from punctus.llm.codepoints import pieces, shingles
 from punctus.llm.columns import Added, binary, map_arrow, with_arrow_columns
 from punctus.llm.components import connected_components
+from punctus.llm.filters import key_filter, may_occur
 from punctus.llm.storage import written
 
 # Shingles are counted by bucket of their hash; the counts are one 4 MB array, whatever the corpus.
@@ -163,9 +164,18 @@ def _other_pairs(keys: DataFrame, percent: int) -> DataFrame:
 def _linked(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (a, b) that reach the similarity, by exact intersection of their sets."""
     pairs = written(pairs)
-    wanted = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    sets = written(shingle_sets(docs.join(wanted, "doc", "left_semi"), k, "text", "elements binary",
-                                lambda found: [_packed([np.unique(f) for f in found])]))
+    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(pairs.select("a").union(pairs.select("b"))))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(may_occur(batch.column(0).to_numpy(), wanted.value)))
+            for piece in pieces(batch.column(1)):
+                found, row_at = shingles(piece, k, True)
+                sets = [np.unique(found[a:b]) for a, b in zip(row_at[:-1], row_at[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first_row, len(sets)), _packed(sets)],
+                                                 names=["doc", "elements"])
+
+    sets = written(map_arrow(docs, collect, "doc long, elements binary"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

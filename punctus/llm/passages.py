@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 
 from punctus.llm.codepoints import Piece, hashes, pieces, ranges, windows, words
 from punctus.llm.columns import binary, map_arrow
+from punctus.llm.filters import key_filter, may_occur
 from punctus.llm.storage import written
 
 ANCHOR = 6
-# Bits of the filter of recurring anchors that tasks get (16 MB).  Where two anchors share a bit, stretches are checked in vain.
-FILTER_BITS = 1 << 27
 STRETCHES = 1 << 13
 
 
@@ -55,7 +54,7 @@ def _anchors(piece: Piece, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _recurring_anchors(docs: DataFrame, size: int) -> np.ndarray:
-    """A bit for every anchor that occurs at least twice."""
+    """The filter of all anchors that occur at least twice."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch.column(0)):
@@ -63,14 +62,8 @@ def _recurring_anchors(docs: DataFrame, size: int) -> np.ndarray:
                 found, n = np.unique(anchor[np.diff(where, prepend=-1) != 0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["anchor", "n"])
 
-    bit = F.expr(f"anchor & {FILTER_BITS - 1}L") + 1
-    rows = (map_arrow(docs.select("text"), count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-            .where("n > 1").groupBy(F.bitmap_bucket_number(bit).alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow())
-    out = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for part, bits in zip(rows["part"].to_pylist(), rows["bits"].to_pylist()):
-        out[part - 1] = np.frombuffer(bits, np.uint8)
-    return out.reshape(-1)
+    counts = map_arrow(docs.select("text"), count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return key_filter(counts.where("n > 1").select("anchor"))
 
 
 def _stretches(docs: DataFrame, size: int) -> DataFrame:
@@ -78,13 +71,11 @@ def _stretches(docs: DataFrame, size: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_recurring_anchors(docs, size))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for piece in pieces(batch.column(1)):
                 hashed, rows, at, anchor, where = _anchors(piece, size)
-                bit = anchor & np.uint64(FILTER_BITS - 1)
-                kept = np.flatnonzero(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                kept = np.flatnonzero(may_occur(anchor, shared.value))
                 at, anchor, where = at[kept], anchor[kept], where[kept]
                 firsts = np.flatnonzero(np.diff(where, prepend=-1) != 0)
                 lengths = np.diff(np.append(firsts, len(at))) + size - 1
