@@ -6,8 +6,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from punctus.llm import bpe, huffman, jaccard, passages, pii, secrets
+from punctus.llm import bpe, decontamination, huffman, jaccard, passages, pii, quality, secrets, toxicity
 from punctus.llm.storage import shared_folder
 
 
@@ -50,3 +51,26 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 20 words or more that occur earlier in the corpus."""
     return passages.repeated_passages_report(_table(spark, tables_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones, and whether its language accepts it."""
+    trusted = _table(spark, tables_dir, "labels").where("quality = 1")
+    return (quality.judge_quality(_table(spark, tables_dir, "documents").select("doc_id", "text", "lang"), trusted)
+            .select("doc_id", "lang", F.pow(F.lit(2.0), "bits").alias("perplexity"),
+                    F.pow(F.lit(2.0), "most").alias("most"), "accepted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labelled documents is held out of training."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, tables_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
+    model = toxicity.train_toxicity(docs, docs.where(~held_out).join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs.withColumn("held_out", held_out), model).select(
+        "doc_id", "held_out", "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    return decontamination.find_benchmark_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
