@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctus.llm import bpe, decontamination, huffman, jaccard, passages, pii, quality, secrets, toxicity
+from punctus.llm import bpe, decontamination, huffman, jaccard, neighbours, passages, pii, quality, secrets, toxicity
 from punctus.llm.storage import shared_folder
 
 
@@ -74,3 +74,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that each document holds."""
     return decontamination.find_benchmark_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))

@@ -135,7 +135,7 @@ class ToxicityModel:
         order = order[np.lexsort((-self.evidence[at[order]], rows[order]))]
         rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
         order = order[rank < STRONGEST]
-        return np.bincount(rows[order], self.evidence[at[order]], minlength=len(piece.rows) - 1)
+        return np.bincount(rows[order], self.evidence[at[order]], minlength=len(piece.rows) - 1).astype(np.float64)
 
 
 def _evidence(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
@@ -146,7 +146,7 @@ def _evidence(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
         def run(column: pa.Array) -> Added:
             for piece in pieces(column):
                 total = shared.value.total(piece)
-                yield len(total), [pa.array(total)]
+                yield len(total), [pa.array(total, pa.float64())]
         return run
     return with_arrow_columns(docs, text, "evidence double", start, False)
 
