@@ -23,7 +23,7 @@ from punctus.operators.stops import keep_categories
 from punctus.plans.context import PunctualityRun
 from punctus.plans.sql_fragments import PARAMS
 from punctus.sources.months import dense_rank_by, requested_months_df, scan_months, schema_report
-from punctus.sources.tables import LookupTooLarge, apply_aliases, bounded_rows, read_table
+from punctus.sources.tables import apply_aliases, hub_names, read_table
 
 
 def requested_months(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
@@ -108,10 +108,7 @@ WHERE e.train_type IN ('ICE', 'IC') AND e.station_name IS NOT NULL"""
 
 
 def _keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kw = read_table(spark, tables_dir, "hub_stations").select("audit_keyword").distinct()
-    if bounded_rows(kw) is None:
-        raise LookupTooLarge("audit keywords exceed the bound for a broadcast lookup")
-    return F.broadcast(kw)
+    return read_table(spark, tables_dir, "hub_stations").select("audit_keyword").distinct()
 
 
 def keyword_matches(names: DataFrame, keywords: DataFrame, config: RunConfig) -> DataFrame:
@@ -179,12 +176,11 @@ FROM chosen WHERE rn <= 8 GROUP BY ALL"""
 
 def unmatched_hub_spellings(spark: SparkSession, tables_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Main-station-like spellings (after aliasing) that equal no configured hub name."""
-    run = PunctualityRun(spark, tables_dir, None, config)
     rows = apply_aliases(keep_categories(read_table(spark, tables_dir, "stop_events"), config)
                          .select("station_name"), spark, tables_dir)
-    names = (rows.where(F.col("station_name").isNotNull() & ~F.col("station_name").isin(run.hubs)
-                        & has_marker(F.col("station_name"), config.audit_markers))
-                 .groupBy("station_name").agg(F.count(F.lit(1)).alias("stop_rows")))
+    names = (rows.where(has_marker(F.col("station_name"), config.audit_markers))
+                 .groupBy("station_name").agg(F.count(F.lit(1)).alias("stop_rows"))
+                 .join(hub_names(spark, tables_dir), F.col("station_name") == F.col("hub_name"), "left_anti"))
     m = names.join(_keywords(spark, tables_dir), contains_ci(F.col("station_name"), F.col("audit_keyword")))
     return m.select("station_name", "audit_keyword", "stop_rows")
 

@@ -1,10 +1,10 @@
 """Shared inputs of one punctuality run.
 
-A :class:`PunctualityRun` resolves the run date, the requested months and
-the configuration lookups once, and exposes the lazily built DataFrames the
+A :class:`PunctualityRun` resolves the run date and the requested months
+once, and exposes the lazily built DataFrames the
 jobs compose: long-distance stops, main-station stops, departures,
 arrivals, legs and route partials.  Nothing here triggers an action except
-reading the small, bounded lookups.
+finding the run date.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from punctus.operators import legs as leg_ops
 from punctus.operators import routes as route_ops
 from punctus.operators.stops import keep_categories, with_delays
 from punctus.sources.months import scan_months
-from punctus.functions.text import in_list
-from punctus.sources.tables import canonical_name, alias_map, apply_aliases, hub_names, raw_names_for, read_table, resolve_as_of
+from punctus.sources.tables import apply_aliases, at_hubs, read_table, resolve_as_of
 
 
 class PunctualityRun:
@@ -39,20 +38,6 @@ class PunctualityRun:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
-    # -- lookups ---------------------------------------------------------
-    @cached_property
-    def hubs(self) -> list[str]:
-        return hub_names(self.spark, self.tables_dir)
-
-    @cached_property
-    def aliases(self) -> dict[str, str] | None:
-        return alias_map(self.spark, self.tables_dir)
-
-    def canonical(self, df: DataFrame, column: str = "station_name") -> DataFrame:
-        if self.aliases is not None:
-            return df.withColumn(column, canonical_name(column, self.aliases))
-        return apply_aliases(df, self.spark, self.tables_dir, column)
-
     # -- stops -----------------------------------------------------------
     def requested_stops(self) -> DataFrame:
         """Stop events of the requested months, with ``request_pos``."""
@@ -64,23 +49,16 @@ class PunctualityRun:
 
     def category_rows(self) -> DataFrame:
         """Requested months in the configured categories, aliases applied."""
-        return self.canonical(keep_categories(self.requested_stops(), self.config))
+        return apply_aliases(keep_categories(self.requested_stops(), self.config), self.spark, self.tables_dir)
 
     def hub_stops(self, months: list[str] | None = None) -> DataFrame:
-        """Category rows at main stations, after alias replacement.
+        """Category rows at main stations, under their canonical names.
 
         ``months`` narrows the scan to some of the requested months (their
-        ``request_pos`` then counts within that list).  The stored
-        spellings that can become a main station are filtered first, on the
-        raw column, so Parquet skips the rest; the exact test on the
-        canonical name follows the replacement.
+        ``request_pos`` then counts within that list).
         """
         stops = self.requested_stops() if months is None else scan_months(self.spark, self.tables_dir, months)
-        rows = keep_categories(stops, self.config)
-        raw = raw_names_for(self.hubs, self.aliases)
-        if raw is not None:
-            rows = rows.where(in_list("station_name", raw))
-        return self.canonical(rows).where(in_list("station_name", self.hubs))
+        return at_hubs(keep_categories(stops, self.config), self.spark, self.tables_dir)
 
     # -- legs ------------------------------------------------------------
     def departures(self) -> DataFrame:

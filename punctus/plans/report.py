@@ -125,7 +125,7 @@ def document_frame(run: PunctualityRun, note: str | None = None) -> DataFrame:
         F.expr(_sql_array(sorted(cfg.categories))).alias("onlyCategories"),
         F.lit(cfg.min_route_samples).cast("int").alias("minSamplesRoute"),
         F.lit(cfg.min_train_samples).cast("int").alias("minSamplesTrain"),
-        F.lit(cfg.note if note is None else note).alias("note"),
+        F.lit(cfg.note() if note is None else note).alias("note"),
     ]
     return maps.select(*meta, "routes", "trains")
 
@@ -161,7 +161,8 @@ def default_target(spark: SparkSession, tables_dir: str) -> str:
     return f"{work_root(spark)}/punctus-reports/{digest}"
 
 
-def publish_report(run: PunctualityRun, target_dir: str, note: str | None = None) -> str:
+def publish_report(run: PunctualityRun, target_dir: str, note: str | None = None,
+                   max_mib: float | None = None) -> str:
     """Compute the record once, gate it, write, size-check, read back and switch ``CURRENT``.
 
     The record is computed a single time into a staging table below
@@ -179,7 +180,7 @@ def publish_report(run: PunctualityRun, target_dir: str, note: str | None = None
         if not gate.publish:
             raise PublishRefused(f"refusing to publish: {gate.months_loaded} months, "
                                  f"{gate.route_groups} route groups, {gate.trains} trains")
-        return publish_json(spark, to_report_json(document), target_dir, run.config.max_report_mib,
+        return publish_json(spark, to_report_json(document), target_dir, max_mib,
                             verify=lambda path: assert_round_trip(spark, document, path))
     finally:
         remove_own_folder(spark, staging)
@@ -229,10 +230,8 @@ def delay_report_refresh(spark: SparkSession, tables_dir: str, as_of: dt.date |
     present = [r.month for r in requested_months_df(spark, tables_dir, run.as_of, config).collect() if r.present]
     if not present:
         raise PublishRefused(f"no requested month exists among {run.months}")
-    schema = run.table("stop_events").schema
-    for month in present:
-        check_required_columns(schema, month)
-    path = publish_report(run, target_dir or default_target(spark, tables_dir), note)
+    check_required_columns(spark, tables_dir, present)
+    path = publish_report(run, target_dir or default_target(spark, tables_dir), note, config.max_report_mib)
     return published_entries(spark, path)
 
 

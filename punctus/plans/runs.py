@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from punctus.config import RunConfig
 from punctus.functions.dates import planned_day
 from punctus.functions.delays import CANCELLED_SQL, arrival_delay, departure_delay
-from punctus.functions.text import in_list
 from punctus.operators import runs as run_ops
 from punctus.operators.stops import keep_categories, with_delays
 from punctus.sources.publish import read_text_file, work_root, write_text_file
-from punctus.sources.tables import apply_aliases, hub_names, read_table
+from punctus.sources.tables import apply_aliases, at_hubs, hub_names, read_table
 
 SNAPSHOT_COLUMNS = (
     "id", "source_order", "month", "station_name", "train_type", "train_number", "train_line_ride_id",
@@ -193,14 +192,14 @@ FROM n WHERE n_pos > pos AND NOT canc AND NOT n_canc GROUP BY ALL"""
 
 def overnight_leg_check(spark: SparkSession, tables_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Long-distance runs spanning several planned days, with their main-station calls after midnight."""
-    hubs = hub_names(spark, tables_dir)
+    hubs = hub_names(spark, tables_dir).select(F.col("hub_name").alias("station_name"), F.lit(True).alias("is_hub"))
     rows = apply_aliases(keep_categories(read_table(spark, tables_dir, "stop_events"), config)
                          .select("id", "station_name", "arrival_planned_time", "departure_planned_time"),
-                         spark, tables_dir)
+                         spark, tables_dir).join(hubs, "station_name", "left")
     rows = (run_ops.with_run_id(rows).withColumnRenamed("run_id", "run_key")
             .withColumn("day", planned_day()).where(F.col("day").isNotNull())
             .withColumn("first_day", F.min("day").over(Window.partitionBy("run_key"))))
-    after = F.when(in_list("station_name", hubs) & (F.col("day") > F.col("first_day")), F.col("id"))
+    after = F.when(F.col("is_hub") & (F.col("day") > F.col("first_day")), F.col("id"))
     agg = rows.groupBy("run_key").agg(F.first("first_day").alias("first_day"), F.max("day").alias("last_day"),
                                       F.countDistinct(after).alias("hub_stops_after_midnight"))
     return agg.where(F.col("last_day") > F.col("first_day"))
@@ -222,9 +221,7 @@ FROM f GROUP BY run_key HAVING max(day) > min(first_day)"""
 
 
 def _hub_snapshot(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFrame:
-    hubs = hub_names(spark, tables_dir)
-    snap = apply_aliases(keep_categories(snapshot_of(spark, tables_dir), config), spark, tables_dir)
-    return with_delays(snap.where(in_list("station_name", hubs)), config)
+    return with_delays(at_hubs(keep_categories(snapshot_of(spark, tables_dir), config), spark, tables_dir), config)
 
 
 def hub_transfer_misses(spark: SparkSession, tables_dir: str, min_transfer: int = 5, max_gap: int = 30,
@@ -301,7 +298,7 @@ def hub_travel_times(spark: SparkSession, tables_dir: str, config: RunConfig = R
               .groupBy("origin", "destination").agg(F.min(minutes).alias("w")))
     edges = materialize(spark, edges)
     paths = edges.select("origin", "destination", F.col("w").alias("minutes"), F.lit(1).alias("hops"))
-    for _ in range(len(hub_names(spark, tables_dir))):
+    for _ in range(hub_names(spark, tables_dir).count()):
         step = (paths.alias("p").join(edges.alias("e"), F.col("p.destination") == F.col("e.origin"))
                      .where(F.col("p.origin") != F.col("e.destination"))
                      .select(F.col("p.origin").alias("origin"), F.col("e.destination").alias("destination"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def requested_months_df(spark: SparkSession, tables_dir: str, as_of: dt.date,
                .where(F.col("http_status") == 200)
                .select("month", F.lit(True).alias("present"))
                .distinct())
-    return (wanted.join(F.broadcast(present), "month", "left")
+    return (wanted.join(present, "month", "left")
                   .select("month", "request_position",
                           F.coalesce("present", F.lit(False)).alias("present")))
 
@@ -95,21 +96,38 @@ def dense_rank_by(df: DataFrame, major: str, minor: str, bucket_bits: int = 20)
                  .drop("_bucket", "_offset"))
 
 
+def month_columns(spark: SparkSession, tables_dir: str, months: list[str]) -> dict[str, list[dict[str, T.DataType]]]:
+    """By month, the columns and types of each file that holds rows of it.
+
+    Every file's own schema is read: a column that one monthly delivery
+    lacks would otherwise be read as nulls beside the other months.  Only
+    the ``month`` column of the data is scanned.
+    """
+    rows = (read_table(spark, tables_dir, "stop_events").where(in_list("month", months))
+            .select("month", "_metadata.file_path").distinct().collect())
+    schemas = {path: {f.name: f.dataType for f in spark.read.parquet(unquote(path)).schema.fields}
+               for path in {r.file_path for r in rows}}
+    out: dict[str, list[dict[str, T.DataType]]] = {m: [] for m in months}
+    for r in rows:
+        out[r.month].append(schemas[r.file_path])
+    return out
+
+
 def schema_report(spark: SparkSession, tables_dir: str, months: list[str],
                   present: dict[str, bool]) -> list[tuple[str, str, bool, bool]]:
     """(month, column, present, type_ok) for every requested month and needed column.
 
-    The check reads the file schema, never the data, so a missing column is
-    reported instead of being read as all nulls.  The stop-event table here
-    holds all months in one schema, so every present month shares it.
+    A column counts as present if each file of the month has it.  A month
+    whose file exists but holds no rows is judged by the table's schema.
     """
-    fields = {f.name: f.dataType for f in read_table(spark, tables_dir, "stop_events").schema.fields}
+    table = {f.name: f.dataType for f in read_table(spark, tables_dir, "stop_events").schema.fields}
+    files = month_columns(spark, tables_dir, months)
     out = []
     for m in months:
         for c in NEEDED_COLUMNS:
-            has = bool(present.get(m)) and c in fields
-            ok = has and isinstance(fields[c], EXPECTED_TYPES[c])
-            out.append((m, c, has, ok))
+            fields = files[m] or [table]
+            has = bool(present.get(m)) and all(c in f for f in fields)
+            out.append((m, c, has, has and all(isinstance(f[c], EXPECTED_TYPES[c]) for f in fields)))
     return out
 
 
@@ -117,9 +135,8 @@ class MissingColumns(ValueError):
     """A requested month's data lacks needed columns or has unusable types."""
 
 
-def check_required_columns(df_schema: T.StructType, month: str) -> None:
-    fields = {f.name: f.dataType for f in df_schema.fields}
-    missing = [c for c in NEEDED_COLUMNS if c not in fields]
-    bad = [c for c in NEEDED_COLUMNS if c in fields and not isinstance(fields[c], EXPECTED_TYPES[c])]
-    if missing or bad:
-        raise MissingColumns(f"month {month}: missing {missing}, unusable types {bad}")
+def check_required_columns(spark: SparkSession, tables_dir: str, months: list[str]) -> None:
+    """Raise unless every file of the given months has all needed columns with usable types."""
+    faults = [(m, c) for m, c, _, ok in schema_report(spark, tables_dir, months, dict.fromkeys(months, True)) if not ok]
+    if faults:
+        raise MissingColumns("missing columns or unusable types: " + ", ".join(f"{m} {c}" for m, c in faults))

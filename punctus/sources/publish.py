@@ -26,12 +26,14 @@ class RoundTripMismatch(RuntimeError):
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for tables a job writes: the checkpoint folder, else the warehouse folder."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    """Shared folder for tables that jobs keep from run to run.
+
+    It is the one that ``spark.checkpoint.dir`` names, else the warehouse
+    folder.  Both stay the same in every application with these settings,
+    unlike the subfolder that Spark makes for an application's checkpoints.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return named.rstrip("/")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,6 +60,11 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (a staging folder named by the run)."""
     fs, hpath, _ = _fs(spark, path)
@@ -75,7 +82,7 @@ def current_version(spark: SparkSession, target_dir: str) -> str | None:
     return None if name is None else f"{target_dir}/{name.strip()}"
 
 
-def publish_json(spark: SparkSession, report_json: DataFrame, target_dir: str, max_mib: float,
+def publish_json(spark: SparkSession, report_json: DataFrame, target_dir: str, max_mib: float | None = None,
                  verify=None) -> str:
     """Write the one-row ``report_json`` column as one file and switch ``CURRENT`` to it.
 
@@ -86,7 +93,7 @@ def publish_json(spark: SparkSession, report_json: DataFrame, target_dir: str, m
     path = f"{target_dir}/{version}"
     report_json.select("report_json").coalesce(1).write.option("encoding", "UTF-8").text(path)
     size = folder_bytes(spark, path)
-    if size > max_mib * 1024 * 1024:
+    if max_mib is not None and size > max_mib * 1024 * 1024:
         raise ReportTooLarge(f"report is {size / 1024 / 1024:.1f} MiB, above the {max_mib} MiB limit")
     if verify is not None:
         verify(path)

@@ -1,10 +1,7 @@
-"""Loading the input tables and the small configuration lookups.
+"""Loading the input tables and applying the small configuration lookups.
 
-The stop events are large and are only ever read lazily with column
-pruning and predicate pushdown.  The configuration lookups (main stations,
-aliases, month files) are small by nature; they are brought to the driver
-only behind an explicit row bound, so a lookup that grows beyond it falls
-back to a join that Spark plans by size instead of a literal list.
+Lookups (main stations, aliases) are always joined, whatever their size;
+Spark broadcasts them when its statistics say that they are small.
 """
 
 from __future__ import annotations
@@ -12,19 +9,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctus.functions.text import sql_literal
-
-# Largest lookup that is inlined into the plan as literals.  Literal lists
-# let the filter reach the Parquet reader; beyond this bound a join is used.
-MAX_INLINE_LOOKUP = 5_000
-
-
-class LookupTooLarge(ValueError):
-    """A lookup exceeded the bound for inlining into the plan."""
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name``: ``<dir>/<name>.parquet`` if present, else ``<dir>/<name>``."""
@@ -34,63 +21,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, name)
 
 
-_MEMO: dict[tuple, object] = {}
-
-
-def _memo_key(spark: SparkSession, path: str, what: str) -> tuple:
-    """Key of a memoised read: session, location, kind and the file's modification time.
-
-    A changed file gets a new key, so a memoised lookup never outlives the
-    data it came from.
-    """
-    try:
-        stamp = os.stat(path).st_mtime_ns
-    except OSError:
-        stamp = None
-    return (id(spark), path, what, stamp)
-
-
-def _memoised(spark: SparkSession, path: str, what: str, build):
-    key = _memo_key(spark, path, what)
-    if key not in _MEMO:
-        _MEMO[key] = build()
-    return _MEMO[key]
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of ``tables_dir``; the same DataFrame is handed out for repeated reads.
-
-    Reusing one relation lets Spark recognise shared scans of a plan and
-    saves resolving the file schema again.
-    """
-    path = table_path(tables_dir, name)
-    return _memoised(spark, path, "table", lambda: spark.read.parquet(path))
-
-
-def bounded_rows(df: DataFrame, limit: int = MAX_INLINE_LOOKUP) -> list | None:
-    """Collect ``df`` if it has at most ``limit`` rows, else return None."""
-    rows = df.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def hub_names(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Canonical main-station names, in configured list order."""
-    def build():
-        hubs = read_table(spark, tables_dir, "hub_stations").orderBy("list_position").select("hub_name")
-        rows = bounded_rows(hubs)
-        if rows is None:
-            raise LookupTooLarge("hub_stations is larger than a configuration lookup may be")
-        return [r.hub_name for r in rows]
-    return list(_memoised(spark, table_path(tables_dir, "hub_stations"), "hubs", build))
-
-
-def alias_map(spark: SparkSession, tables_dir: str) -> dict[str, str] | None:
-    """Alias -> canonical name, or None when the alias table is too large to inline."""
-    def build():
-        rows = bounded_rows(read_table(spark, tables_dir, "station_aliases").select("alias", "canonical_name"))
-        return None if rows is None else {r.alias: r.canonical_name for r in rows}
-    found = _memoised(spark, table_path(tables_dir, "station_aliases"), "aliases", build)
-    return None if found is None else dict(found)
+    """Table ``name`` of ``tables_dir`` with all files it has now."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def apply_aliases(df: DataFrame, spark: SparkSession, tables_dir: str,
@@ -98,39 +31,32 @@ def apply_aliases(df: DataFrame, spark: SparkSession, tables_dir: str,
     """Replace whole, exactly equal alias spellings by their canonical name.
 
     Comparison is exact: case, white space and Unicode form matter, and
-    null stays null.  Small alias tables become a literal map; larger ones
-    are joined (Spark broadcasts them only if its size statistics allow).
+    null stays null.
     """
-    aliases = alias_map(spark, tables_dir)
-    if aliases is not None:
-        return df.withColumn(column, canonical_name(column, aliases))
-    table = read_table(spark, tables_dir, "station_aliases").select(
+    aliases = read_table(spark, tables_dir, "station_aliases").select(
         F.col("alias").alias("_alias"), F.col("canonical_name").alias("_canonical"))
-    return (df.join(table, F.col(column) == F.col("_alias"), "left")
-              .withColumn(column, F.coalesce("_canonical", column))
-              .drop("_alias", "_canonical"))
+    return (df.join(aliases, F.col(column) == F.col("_alias"), "left")
+              .withColumn(column, F.coalesce("_canonical", column)).drop("_alias", "_canonical"))
 
 
-def canonical_name(name: str, aliases: dict[str, str]) -> Column:
-    """Canonical spelling of ``name`` under an inlined alias map."""
-    if not aliases:
-        return F.expr(f"`{name}`")
-    pairs = ", ".join(f"{sql_literal(a)}, {sql_literal(c)}" for a, c in sorted(aliases.items()))
-    return F.expr(f"coalesce(try_element_at(map({pairs}), `{name}`), `{name}`)")
+def hub_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The canonical main-station names, in column ``hub_name``."""
+    return read_table(spark, tables_dir, "hub_stations").select("hub_name").distinct()
 
 
-def raw_names_for(canonical: list[str], aliases: dict[str, str] | None) -> list[str] | None:
-    """Stored spellings that become one of ``canonical`` after aliasing.
+def at_hubs(df: DataFrame, spark: SparkSession, tables_dir: str, column: str = "station_name") -> DataFrame:
+    """Rows of ``df`` at main stations, under their canonical names.
 
-    Used to filter the raw column, which Parquet can evaluate, before the
-    alias replacement, which it cannot.  None when aliases are not inlined.
+    One join does the work of alias replacement and selection: its table
+    lists every spelling that stands for a main station.
     """
-    if aliases is None:
-        return None
-    wanted = set(canonical)
-    raw = [n for n in canonical if n not in aliases]
-    raw += [a for a, c in aliases.items() if c in wanted]
-    return sorted(set(raw))
+    hubs = hub_names(spark, tables_dir)
+    aliases = read_table(spark, tables_dir, "station_aliases").select("alias", "canonical_name").distinct()
+    own = hubs.join(aliases, F.col("hub_name") == F.col("alias"), "left_anti").select(
+        F.col("hub_name").alias("_spelling"), F.col("hub_name").alias("_hub"))
+    other = aliases.join(hubs, F.col("canonical_name") == F.col("hub_name"), "left_semi")
+    return (df.join(own.union(other), F.col(column) == F.col("_spelling"))
+              .withColumn(column, F.col("_hub")).drop("_spelling", "_hub"))
 
 
 def default_as_of(spark: SparkSession, tables_dir: str) -> dt.date:
@@ -139,13 +65,8 @@ def default_as_of(spark: SparkSession, tables_dir: str) -> dt.date:
     A refresh normally runs right after a new delivery, so this makes runs
     over a fixed set of files repeatable instead of depending on the clock.
     """
-    def build():
-        row = (read_table(spark, tables_dir, "month_files")
-               .where(F.col("http_status") == 200)
-               .agg(F.max("published_at").cast("date").alias("d"))
-               .first())
-        return None if row is None else row.d
-    found = _memoised(spark, table_path(tables_dir, "month_files"), "as_of", build)
+    found = (read_table(spark, tables_dir, "month_files").where(F.col("http_status") == 200)
+             .agg(F.max("published_at").cast("date")).first()[0])
     return dt.date.today() if found is None else found
 
 

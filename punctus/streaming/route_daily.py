@@ -27,12 +27,10 @@ from pyspark.sql import functions as F
 from punctus.config import RunConfig
 from punctus.functions.dates import clock_text, planned_day
 from punctus.functions.delays import arrival_delay, is_cancelled
-from punctus.functions.text import in_list
 from punctus.operators import legs as leg_ops
 from punctus.operators.routes import GROUP
 from punctus.operators.stops import keep_categories
-from punctus.plans.context import PunctualityRun
-from punctus.sources.tables import raw_names_for
+from punctus.sources.tables import at_hubs
 from punctus.streaming.jobs import _run_available, stop_event_stream
 
 CALL_KEY = ("side", "ride_id", "station", "day")
@@ -67,13 +65,8 @@ def route_daily_stream(spark: SparkSession, landing_dir: str, tables_dir: str, o
 
     ``tables_dir`` supplies the main stations and aliases.
     """
-    run = PunctualityRun(spark, tables_dir, config=config)
     rows = keep_categories(stop_event_stream(spark, landing_dir, file_glob), config)
-    raw = raw_names_for(run.hubs, run.aliases)
-    if raw is not None:
-        rows = rows.where(in_list("station_name", raw))
-    hub_rows = run.canonical(rows).where(in_list("station_name", run.hubs))
-    calls = (_candidate_calls(hub_rows).groupBy(*CALL_KEY)
+    calls = (_candidate_calls(at_hubs(rows, spark, tables_dir)).groupBy(*CALL_KEY)
              .agg(F.min_by("call", "call.source_order").alias("first"),
                   F.max_by("call", "call.source_order").alias("last")))
     current = calls.select(*CALL_KEY, F.when(F.col("side") == "d", F.col("first"))
