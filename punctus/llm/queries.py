@@ -65,8 +65,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labelled documents is held out of training."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labels = _table(spark, tables_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
-    model = toxicity.train_toxicity(docs, docs.where(~held_out).join(labels, "doc_id"))
+    labels = _table(spark, tables_dir, "labels").where("toxic is not null")
+    model = toxicity.train_toxicity(docs, labels.where(~held_out))
     return toxicity.score_toxicity(docs.withColumn("held_out", held_out), model).select(
         "doc_id", "held_out", "score", "predicted")
 

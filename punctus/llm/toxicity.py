@@ -151,17 +151,18 @@ def _evidence(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
     return with_arrow_columns(docs, text, "evidence double", start, False)
 
 
-def train_toxicity(docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
-    """A model from all ``docs`` (text) and ``labelled`` (doc_id, text, toxic).
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model from all ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    At most about MAX_LABELLED labelled documents are used.  Three in four
-    give the words' evidence, the others the scale of the score.
+    At most about MAX_LABELLED labels are used, few enough to be broadcast.
+    Three in four give the words' evidence, the others the scale of the score.
     """
     costs = kneser_ney(count_grams(docs))
-    share = MAX_LABELLED / max(1, labelled.count())
+    share = MAX_LABELLED / max(1, labels.count())
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    labelled = written(labelled.where(part < share * (1 << 20)).select(
-        "text", F.col("toxic").cast("int").alias("toxic"), (part % 4 == 0).alias("scale")))
+    labels = labels.where(part < share * (1 << 20)).select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic"), (part % 4 == 0).alias("scale"))
+    labelled = written(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").drop("doc_id"))
     shared = docs.sparkSession.sparkContext.broadcast(costs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
