@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 # Most bytes of a batch that Spark hands to a Python worker; it and its results are held several times over.
-BATCH_BYTES = "8m"
+BATCH_BYTES = "4m"
 
 # Gets one column of a batch; gives, for consecutive rows, their number and the new columns.
 Added = Iterator[tuple[int, list[pa.Array]]]
@@ -20,7 +20,12 @@ def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[
               schema: StructType | str) -> DataFrame:
     """``df.mapInArrow`` in batches small enough for long texts.  Sets the session's batch size."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return df.mapInArrow(run, schema)
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks
+
+    return df.mapInArrow(run_and_release, schema)
 
 
 def with_arrow_columns(df: DataFrame, column: str, added: str, start: Callable[[], Callable[[pa.Array], Added]],

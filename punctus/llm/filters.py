@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctus.llm.columns import map_arrow
-
 # 16 MB, whatever the number of keys.  Keys that share a bit with a wanted one pass too; users check or tolerate them.
 FILTER_BITS = 1 << 27
 
@@ -30,15 +25,3 @@ def may_occur(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Whether each key passes the filter."""
     bit = keys.view(np.uint64) & np.uint64(FILTER_BITS - 1)
     return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
-def likely_rows(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """``df`` without most rows whose ``column`` isn't among ``keys``: a join after it shuffles less."""
-    bits = df.sparkSession.sparkContext.broadcast(key_filter(keys))
-    at = df.columns.index(column)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_occur(batch.column(at).to_numpy(), bits.value)))
-
-    return map_arrow(df, run, df.schema)
