@@ -46,6 +46,11 @@ def clock_text(ts: Column | str) -> Column:
     return F.format_string("%02d:%02d", F.hour(c), F.minute(c))
 
 
+def start_of_hour(name: str) -> Column:
+    """The whole hour that a zone-less timestamp column lies in, independent of the session time zone."""
+    return F.expr(f"make_timestamp_ntz(year({name}), month({name}), day({name}), hour({name}), 0, 0)")
+
+
 def month_of(ts: Column) -> Column:
     """``YYYY-MM`` of a timestamp or date column; null stays null."""
     return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))

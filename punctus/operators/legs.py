@@ -65,7 +65,7 @@ def hub_departures(hub_stops: DataFrame) -> DataFrame:
         F.col("r.train_number").alias("origin_train_number"))
 
 
-def hub_arrivals(hub_stops: DataFrame) -> DataFrame:
+def last_calls(hub_stops: DataFrame) -> DataFrame:
     """Last call per (ride, station, day) at main stations, with its delay and cancel flag.
 
     The day is that of the planned arrival, else of the planned departure.
@@ -79,11 +79,17 @@ def hub_arrivals(hub_stops: DataFrame) -> DataFrame:
             .agg(F.max_by(F.struct(F.col("train_line_station_num").alias("dest_num"),
                                    arrival_delay().alias("delay"),
                                    is_cancelled().alias("cancelled"),
+                                   F.hour("arrival_planned_time").alias("arrival_hour"),
                                    F.col("source_order")), _input_order()).alias("r")))
     return last.select(
         "ride_id", "destination", F.col("r.dest_num").alias("dest_num"), "day",
         F.col("r.delay").alias("delay"), F.col("r.cancelled").alias("cancelled"),
-        F.col("r.source_order").alias("source_order"))
+        F.col("r.source_order").alias("source_order"), F.col("r.arrival_hour").alias("arrival_hour"))
+
+
+def hub_arrivals(hub_stops: DataFrame) -> DataFrame:
+    """The arrival side of legs: :func:`last_calls` without the hour of arrival."""
+    return last_calls(hub_stops).drop("arrival_hour")
 
 
 def pair_legs(departures: DataFrame, arrivals: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:

@@ -46,7 +46,7 @@ from punctus.operators import legs as leg_ops
 from punctus.operators.routes import GROUP
 from punctus.plans.context import PunctualityRun
 from punctus.plans.sql_fragments import ROUTE_STATS
-from punctus.plans.tables import _home
+from punctus.sources.publish import job_home
 from punctus.sources.tables import read_table
 
 DEP_KEY = ("ride_id", "origin", "day")
@@ -211,7 +211,7 @@ def incremental_route_refresh(spark: SparkSession, tables_dir: str, as_of: dt.da
                               config: RunConfig = RunConfig()) -> DataFrame:
     """Route figures for ``as_of``, recomputing only the monthly files that changed since they were stored."""
     run = PunctualityRun(spark, tables_dir, as_of, config)
-    store = store_dir or _home(spark, tables_dir, "route-partials")
+    store = store_dir or job_home(spark, tables_dir, "route-partials")
     refresh_month_partials(run, store)
     return stats_from_partials(merged_partials(run, store), min_samples)
 

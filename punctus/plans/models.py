@@ -33,25 +33,17 @@ from pyspark.sql import functions as F
 from punctus.config import RunConfig
 from punctus.operators.routes import GROUP
 from punctus.plans.context import PunctualityRun
+from punctus.plans.runs import materialize
 
 CATEGORICAL = ("origin", "destination", "hour", "weekday")
 
 
 def _encoders(columns: tuple[str, ...] = CATEGORICAL) -> list:
     """Index and one-hot encode ``columns``; values unseen in training get their own slot."""
-    stages = []
-    for c in columns:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
-                                    stringOrderType="alphabetAsc"))
-    stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in columns],
-                                outputCols=[f"{c}_vec" for c in columns], handleInvalid="keep"))
-    return stages
-
-
-def _split_legs(run: PunctualityRun, horizon_days: int) -> tuple[DataFrame, DataFrame, dt.date]:
-    cutoff = run.as_of - dt.timedelta(days=horizon_days)
-    legs = run.legs().withColumn("weekday", F.dayofweek("day"))
-    return legs.where(F.col("day") < F.lit(cutoff)), legs.where(F.col("day") >= F.lit(cutoff)), cutoff
+    indexed = [f"{c}_idx" for c in columns]
+    return [StringIndexer(inputCols=list(columns), outputCols=indexed, handleInvalid="keep",
+                          stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=indexed, outputCols=[f"{c}_vec" for c in columns], handleInvalid="keep")]
 
 
 # -- leg problem forecast ------------------------------------------------------
@@ -67,59 +59,65 @@ def leg_problem_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date |
 
     Trained on legs before ``as_of - horizon_days``; forecasts every route
     group and day from the cut-off on that had legs, next to the observed
-    share, so the forecast can be checked.  Features: origin, destination,
-    hour, weekday, and the group's training problem share shrunk toward
-    the overall share by ``prior_legs`` pseudo-legs (so thin groups borrow
-    from the network), as a log-odds.
+    share, so the forecast can be checked.
     """
     run = PunctualityRun(spark, tables_dir, as_of, config)
-    train, held, _ = _split_legs(run, horizon_days)
-    cells = train.groupBy(*GROUP, "weekday").agg(F.count(F.lit(1)).alias("n"),
-                                                 F.count_if("problem").alias("problems"))
-    totals = cells.agg(F.sum("n").alias("n"), F.sum("problems").alias("p")).first()
+    days = materialize(spark, run.legs().groupBy(*GROUP, "day").agg(
+        F.count(F.lit(1)).alias("legs"), F.count_if("problem").alias("problems")))
+    return forecast_problems(days, run.as_of - dt.timedelta(days=horizon_days), prior_legs)
+
+
+def forecast_problems(days: DataFrame, cutoff: dt.date, prior_legs: float = 20.0) -> DataFrame:
+    """Problem shares of route groups from ``cutoff`` on, learnt from the days before it.
+
+    ``days`` holds the legs and problems of every group and day.  Features
+    are origin, destination, hour, weekday, and the group's own share,
+    shrunk toward the overall one by ``prior_legs`` pseudo-legs.  That share
+    is taken from the earlier half of the training days and the model fitted
+    on the later half, so it learns how well the share foretells new days.
+    The lasso penalty is the level that chance alone reaches with so many
+    legs and features; without real differences the overall share remains.
+    """
+    spark = days.sparkSession
+    days = days.withColumn("weekday", F.dayofweek("day"))
+    train = days.where(F.col("day") < F.lit(cutoff))
+    totals = train.agg(F.sum("legs").alias("n"), F.sum("problems").alias("p"), F.min("day").alias("first")).first()
     if not totals.n:
         return spark.createDataFrame([], FORECAST_SCHEMA)
-    base = totals.p / totals.n
-    groups = cells.groupBy(*GROUP).agg(F.sum("n").alias("g_n"), F.sum("problems").alias("g_p"))
-    eps = F.lit(0.5) / (F.col("g_n") + F.lit(prior_legs))
-    shrunk = F.least(F.greatest((F.col("g_p") + F.lit(prior_legs * base)) / (F.col("g_n") + F.lit(prior_legs)),
-                                eps), 1 - eps)
-    prior = groups.select(*GROUP, F.log(shrunk / (1 - shrunk)).alias("group_logit"))
-    default_logit = F.lit(float(_logit(base, prior_legs, totals.n)))
-
-    def with_prior(df: DataFrame) -> DataFrame:
-        return (df.join(prior, list(GROUP), "left")
-                  .withColumn("group_logit", F.coalesce("group_logit", default_logit))
+    middle = totals.first + (cutoff - totals.first) // 2
+    base = min(max(totals.p / totals.n, 0.5 / (totals.n + prior_legs)), 1 - 0.5 / (totals.n + prior_legs))
+
+    def with_share(df: DataFrame, before: dt.date) -> DataFrame:
+        earlier = train.where(F.col("day") < F.lit(before)).groupBy(*GROUP).agg(
+            ((F.sum("problems") + F.lit(prior_legs * base)) / (F.sum("legs") + F.lit(prior_legs))).alias("share"))
+        share = F.coalesce("share", F.lit(base))
+        return (df.join(earlier, list(GROUP), "left").withColumn("group_logit", F.log(share / (1 - share)))
                   .withColumn("hour", F.col("hour").cast("string"))
                   .withColumn("weekday", F.col("weekday").cast("string")))
 
     # Each cell becomes one positive and one negative row, weighted by leg counts.
-    rows = (with_prior(cells)
-            .select("*", F.explode(F.array(
-                F.struct(F.lit(1.0).alias("label"), F.col("problems").cast("double").alias("w")),
-                F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("problems")).cast("double").alias("w"))))
-                .alias("lw"))
-            .select("*", "lw.label", "lw.w").where(F.col("w") > 0))
+    cells = (train.where(F.col("day") >= F.lit(middle)).groupBy(*GROUP, "weekday")
+             .agg(F.sum("legs").alias("legs"), F.sum("problems").alias("problems")))
+    rows = materialize(spark, with_share(cells, middle).select("*", F.inline(F.array(
+        F.struct(F.lit(1.0).alias("label"), F.col("problems").cast("double").alias("w")),
+        F.struct(F.lit(0.0).alias("label"), (F.col("legs") - F.col("problems")).cast("double").alias("w")))))
+        .where(F.col("w") > 0))
+    size = rows.agg(F.sum("w").alias("n"), *[F.count_distinct(c).alias(c) for c in CATEGORICAL]).first()
+    if not size.n:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
+    features = 1 + sum(size[c] for c in CATEGORICAL)
+    penalty = math.sqrt(2 * base * (1 - base) * math.log(features) / size.n)
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["group_logit"],
                                 outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", regParam=0.001,
-                            maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", regParam=penalty,
+                            elasticNetParam=1.0, maxIter=100)
     model = Pipeline(stages=_encoders() + [assembler, lr]).fit(rows)
-
-    days = held.groupBy(*GROUP, "day", "weekday").agg(F.count(F.lit(1)).alias("legs"),
-                                                      F.count_if("problem").alias("problems"))
-    scored = model.transform(with_prior(days))
-    return scored.select(*[F.col(c) for c in ("origin", "destination")], F.col("hour").cast("int").alias("hour"),
+    scored = model.transform(with_share(days.where(F.col("day") >= F.lit(cutoff)), cutoff))
+    return scored.select("origin", "destination", F.col("hour").cast("int").alias("hour"),
                          "day", "legs", "problems", (F.col("problems") / F.col("legs")).alias("observed_share"),
                          vector_to_array("probability")[1].alias("forecast_share"))
 
 
-def _logit(base: float, prior_legs: float, n: int) -> float:
-    """Log-odds of the overall share, kept finite when it is 0 or 1."""
-    p = min(max(base, 0.5 / (n + prior_legs)), 1 - 0.5 / (n + prior_legs))
-    return math.log(p / (1 - p))
-
-
 # -- destination delay model -------------------------------------------------
 
 def destination_delay_model(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
@@ -132,16 +130,12 @@ def destination_delay_model(spark: SparkSession, tables_dir: str, as_of: dt.date
     delay and are left out of fitting and prediction.
     """
     run = PunctualityRun(spark, tables_dir, as_of, config)
-    train, held, _ = _split_legs(run, horizon_days)
-
-    def prepare(df: DataFrame) -> DataFrame:
-        return (df.where(~F.col("cancelled"))
-                  .select("ride_id", "day", "origin", "destination", F.col("hour").cast("string").alias("hour"),
-                          F.col("weekday").cast("string").alias("weekday"),
-                          F.col("origin_delay").cast("double").alias("origin_delay"),
-                          F.col("delay").cast("double").alias("label")))
-
-    fit_rows = prepare(train)
+    legs = materialize(spark, run.legs().where(~F.col("cancelled")).select(
+        "ride_id", "day", "origin", "destination", F.col("hour").cast("string").alias("hour"),
+        F.dayofweek("day").cast("string").alias("weekday"), F.col("origin_delay").cast("double").alias("origin_delay"),
+        F.col("delay").cast("double").alias("label")))
+    cutoff = F.lit(run.as_of - dt.timedelta(days=horizon_days))
+    fit_rows = legs.where(F.col("day") < cutoff)
     out_schema = ("ride_id string, day date, origin string, destination string, hour int, weekday int, "
                   "origin_delay bigint, delay bigint, predicted_delay double")
     if fit_rows.isEmpty():
@@ -150,7 +144,7 @@ def destination_delay_model(spark: SparkSession, tables_dir: str, as_of: dt.date
                                 outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=0.001)
     model = Pipeline(stages=_encoders() + [assembler, lr]).fit(fit_rows)
-    scored = model.transform(prepare(held))
+    scored = model.transform(legs.where(F.col("day") >= cutoff))
     return scored.select("ride_id", "day", "origin", "destination", F.col("hour").cast("int").alias("hour"),
                          F.col("weekday").cast("int").alias("weekday"),
                          F.col("origin_delay").cast("long").alias("origin_delay"),
@@ -195,7 +189,7 @@ def train_delay_profiles(spark: SparkSession, tables_dir: str, as_of: dt.date |
     Features (band delays, problem share, station spread) are standardised
     so each weighs alike, then clustered by k-means with a fixed seed.
     """
-    features = train_profile_features(spark, tables_dir, as_of, config)
+    features = materialize(spark, train_profile_features(spark, tables_dir, as_of, config))
     out_schema = ("train_type string, train_number string, samples bigint, pct double, avg_delay double, "
                   "band_delays array<double>, station_spread double, cluster int")
     if features.isEmpty():

@@ -316,3 +316,34 @@ UNION ALL SELECT 'joined', count(*) FROM dep d JOIN arr a ON d.ride_id IS NOT DI
 UNION ALL SELECT 'legs', count(*) FROM legs
 UNION ALL SELECT 'groups', count(*) FROM groups
 UNION ALL SELECT 'groups_kept', count(*) FROM stats"""
+
+
+def station_hour_heatmap(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
+                         config: RunConfig = RunConfig()) -> DataFrame:
+    """Arrivals and their problem share at every main station in every hour of the day.
+
+    A ride counts once per station and day, by its last report.  Hours
+    without arrivals have a row too, with a null share.
+    """
+    run = PunctualityRun(spark, tables_dir, as_of, config)
+    calls = leg_ops.last_calls(run.hub_stops()).where(F.col("arrival_hour").isNotNull())
+    counts = calls.groupBy(F.col("destination").alias("station"), F.col("arrival_hour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count_if(F.col("cancelled") | (F.col("delay") >= config.late_minutes)).alias("problems"))
+    cells = run.table("hub_stations").select(F.col("hub_name").alias("station"),
+                                             F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return (cells.join(counts, ["station", "hour"], "left").fillna(0, ["arrivals", "problems"])
+            .withColumn("pct", F.when(F.col("arrivals") > 0, round1("problems / arrivals * 100.0D"))))
+
+
+STATION_HOUR_HEATMAP_SQL = BASE + f""",
+calls AS (
+  SELECT a.destination AS station, hour(h.arrival_planned_time) AS hour, a.cancelled OR a.delay >= 20 AS problem
+  FROM arr a JOIN hub h ON a.source_order = h.source_order WHERE h.arrival_planned_time IS NOT NULL
+)
+SELECT s.hub_name AS station, CAST(g.hour AS INTEGER) AS hour, count(c.station) AS arrivals,
+       count(*) FILTER (WHERE c.problem) AS problems,
+       CASE WHEN count(c.station) > 0
+            THEN {round1_sql('count(*) FILTER (WHERE c.problem) / count(c.station) * 100.0')} END AS pct
+FROM hub_stations s CROSS JOIN range(24) g(hour) LEFT JOIN calls c ON c.station = s.hub_name AND c.hour = g.hour
+GROUP BY ALL"""

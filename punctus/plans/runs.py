@@ -15,7 +15,7 @@ from punctus.functions.dates import planned_day
 from punctus.functions.delays import CANCELLED_SQL, arrival_delay, departure_delay
 from punctus.operators import runs as run_ops
 from punctus.operators.stops import keep_categories, with_delays
-from punctus.sources.publish import read_text_file, work_root, write_text_file
+from punctus.sources.publish import job_home, read_text_file, replace_months, work_root, write_text_file
 from punctus.sources.tables import apply_aliases, at_hubs, hub_names, read_table
 
 SNAPSHOT_COLUMNS = (
@@ -368,29 +368,32 @@ def stop_row_validation_frame(events: DataFrame, far_hours: int = 24) -> DataFra
     return events.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
-def write_validated(spark: SparkSession, events: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
-    """Valid rows to the clean table, invalid ones with reasons to the quarantine table.
+def write_validated(spark: SparkSession, events: DataFrame, clean_dir: str, quarantine_dir: str) -> list[str]:
+    """Valid rows to the clean table, invalid ones with reasons to the quarantine table; return the months.
 
-    Both tables are partitioned by month and written with dynamic partition
-    overwrite, so re-validating a month replaces that month in both and
-    leaves the others as they are.
+    Both tables are partitioned by month.  Validating a month again replaces
+    it in both, also where it now has only valid or only invalid rows.
     """
+    months = [r.month for r in events.select("month").distinct().collect()]
+    named = [m for m in months if m is not None]
     checked = stop_row_validation_frame(events)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    checked.where("valid").drop("reasons", "valid").write.mode("overwrite").partitionBy("month").parquet(clean_dir)
-    checked.where("NOT valid").drop("valid").write.mode("overwrite").partitionBy("month").parquet(quarantine_dir)
+    replace_months(checked.where("valid").drop("reasons", "valid"), named, clean_dir)
+    replace_months(checked.where("NOT valid").drop("valid"), named, quarantine_dir)
+    return months
 
 
 def stop_row_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every delivered row; write clean and quarantine tables; return each row's verdict."""
     events = read_table(spark, tables_dir, "stop_events")
-    root = out_dir or f"{work_root(spark)}/punctus-validation/{uuid.uuid4().hex}"
-    write_validated(spark, events, f"{root}/clean", f"{root}/quarantine")
-    clean = spark.read.parquet(f"{root}/clean").select(
+    root = out_dir or job_home(spark, tables_dir, "validation")
+    months = write_validated(spark, events, f"{root}/clean", f"{root}/quarantine")
+    key = "source_order bigint, month string"
+    clean = spark.read.schema(key).parquet(f"{root}/clean").select(
         "source_order", "month", F.lit(True).alias("valid"), F.expr("CAST(array() AS array<string>)").alias("reasons"))
-    bad = spark.read.parquet(f"{root}/quarantine").select(
+    bad = spark.read.schema(f"{key}, reasons array<string>").parquet(f"{root}/quarantine").select(
         "source_order", "month", F.lit(False).alias("valid"), "reasons")
-    return clean.unionByName(bad)
+    delivered = F.col("month").isin([m for m in months if m is not None])
+    return clean.unionByName(bad).where(delivered | F.col("month").isNull() if None in months else delivered)
 
 
 STOP_ROW_VALIDATION_SQL = r"""

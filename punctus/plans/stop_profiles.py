@@ -50,6 +50,42 @@ SELECT train_type, count(*) AS stops, count(*) FILTER (WHERE is_canceled) AS can
 FROM flagged GROUP BY train_type"""
 
 
+def line_punctuality(spark: SparkSession, tables_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Punctuality of every regional line as labelled in the deliveries, all categories and months."""
+    rows = with_delays(_events(spark, tables_dir).where(F.col("line_number").isNotNull()), config)
+    agg = rows.groupBy("line_number").agg(
+        F.count(F.lit(1)).alias("stops"), F.count_if("is_canceled").alias("cancelled_stops"),
+        F.count_if("is_problem").alias("_problems"), F.sum("arrival_delay_min").alias("_delay_sum"))
+    return agg.select("line_number", "stops", "cancelled_stops", *_rounded_figures())
+
+
+LINE_PUNCTUALITY_SQL = ALL_ROWS + f"""
+SELECT line_number, count(*) AS stops, count(*) FILTER (WHERE is_canceled) AS cancelled_stops,
+       {round1_sql('count(*) FILTER (WHERE is_problem) / count(*) * 100.0')} AS pct,
+       {round1_sql('sum(arrival_delay_min) / count(*)')} AS avg_delay
+FROM flagged WHERE line_number IS NOT NULL GROUP BY line_number"""
+
+
+def delivery_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether all rows that the source sent for a month have arrived.
+
+    The source states a row count and the sum of the CRC-32 of all ids; a
+    lost, doubled or exchanged row changes one of them, whatever the order.
+    A month without a statement has null in ``complete``.
+    """
+    sent = read_table(spark, tables_dir, "file_manifests").groupBy("month").agg(
+        F.sum("row_count").alias("sent_rows"), F.sum("id_checksum").alias("sent_checksum"),
+        F.lit(0).cast("long").alias("arrived_rows"), F.lit(0).cast("long").alias("arrived_checksum"))
+    arrived = _events(spark, tables_dir).groupBy("month").agg(
+        F.lit(None).cast("long").alias("sent_rows"), F.lit(None).cast("long").alias("sent_checksum"),
+        F.count(F.lit(1)).alias("arrived_rows"),
+        F.coalesce(F.sum(F.crc32(F.col("id").cast("binary"))), F.lit(0)).alias("arrived_checksum"))
+    figures = ("sent_rows", "arrived_rows", "sent_checksum", "arrived_checksum")
+    both = sent.unionByName(arrived).groupBy("month").agg(*[F.sum(c).alias(c) for c in figures])
+    return both.select("month", *figures, ((F.col("sent_rows") == F.col("arrived_rows"))
+                                           & (F.col("sent_checksum") == F.col("arrived_checksum"))).alias("complete"))
+
+
 def daily_cancellations(spark: SparkSession, tables_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """Long-distance stops and cancelled stops per planned day and category."""
     rows = _ld(spark, tables_dir, config).withColumn("day", planned_day()).where(F.col("day").isNotNull())
@@ -352,14 +388,14 @@ def report_revisions(spark: SparkSession, tables_dir: str, config: RunConfig = R
         F.count(F.lit(1)).alias("reports"),
         F.min_by(state, "source_order").alias("_first"), F.max_by(state, "source_order").alias("_last"),
         F.countDistinct(F.struct(*CONTENT_COLUMNS)).alias("_distinct"),
-        F.countDistinct("month").alias("_months"))
+        F.min("month").alias("_low"), F.max("month").alias("_high"))
     return (agg.where(F.col("reports") >= 2)
                .select("id", "reports", F.col("_first.delay").alias("first_delay"),
                        F.col("_last.delay").alias("last_delay"),
                        (F.col("_last.delay") - F.col("_first.delay")).alias("delay_change"),
                        (F.col("_first.canc") != F.col("_last.canc")).alias("cancel_flipped"),
                        (F.col("reports") - F.col("_distinct")).alias("exact_copies"),
-                       (F.col("_months") > 1).alias("cross_month")))
+                       F.coalesce(F.col("_low") < F.col("_high"), F.lit(False)).alias("cross_month")))
 
 
 REPORT_REVISIONS_SQL = ALL_ROWS + f"""

@@ -10,6 +10,7 @@ file.  Nothing is deleted: earlier versions stay for audit and rollback.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,12 @@ def work_root(spark: SparkSession) -> str:
     return named.rstrip("/")
 
 
+def job_home(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Where ``job`` keeps its tables for the input folder ``tables_dir``, the same in every application."""
+    digest = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
+    return f"{work_root(spark)}/punctus-tables/{digest}/{job}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -65,6 +72,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (a staging folder named by the run)."""
     fs, hpath, _ = _fs(spark, path)
@@ -82,6 +94,21 @@ def current_version(spark: SparkSession, target_dir: str) -> str | None:
     return None if name is None else f"{target_dir}/{name.strip()}"
 
 
+def replace_months(rows: DataFrame, months: list[str], table_dir: str) -> None:
+    """Replace ``months`` of a month-partitioned table by ``rows``, which hold no other month.
+
+    Other months stay as they are.  Spark replaces only partitions that get
+    rows, so a month that has none now gets an empty file instead.
+    """
+    spark = rows.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    rows.write.mode("overwrite").partitionBy("month").parquet(table_dir)
+    filled = {r.month for r in rows.select("month").distinct().collect()}
+    for month in sorted(set(months) - filled):
+        if path_exists(spark, f"{table_dir}/month={month}"):
+            rows.drop("month").limit(0).write.mode("overwrite").parquet(f"{table_dir}/month={month}")
+
+
 def publish_json(spark: SparkSession, report_json: DataFrame, target_dir: str, max_mib: float | None = None,
                  verify=None) -> str:
     """Write the one-row ``report_json`` column as one file and switch ``CURRENT`` to it.

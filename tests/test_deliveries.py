@@ -5,9 +5,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from punctus.plans import audit, legs, report, stops, tables
+from punctus.plans import audit, legs, report, runs, stops, tables
 from punctus.sources.months import MissingColumns
 from punctus.sources.tables import default_as_of
+from tests.compare import spark_rows
 
 LOOKUPS = ("hub_stations", "station_aliases", "month_files", "stations")
 
@@ -61,3 +62,57 @@ def test_many_main_stations(spark, sf_tiny, folder):
     hubs.unionByName(more.select(*hubs.columns)).coalesce(1).write.parquet(f"{folder}/hubs")
     shutil.copy(next((folder / "hubs").glob("*.parquet")), folder / "hub_stations.parquet")
     assert legs.route_legs(spark, str(folder)).count() == legs.route_legs(spark, sf_tiny).count()
+
+
+STREAMS = (tables.stop_events_stream_ingest, tables.train_stats_streaming, tables.problem_stop_alerts_streaming,
+           tables.route_daily_streaming, tables.hourly_network_delay_streaming)
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_streams_read_table_folders(spark, sf_tiny, folder, by_month):
+    events = spark.read.parquet(f"{sf_tiny}/stop_events.parquet")
+    if by_month:
+        deliver(events, folder)
+    else:
+        events.repartition(3).write.parquet(f"{folder}/stop_events.parquet")
+    for job in STREAMS:
+        got = job(spark, str(folder), home=str(folder / job.__name__))
+        assert spark_rows(got) == spark_rows(job(spark, sf_tiny, home=str(folder / f"file-{job.__name__}"))), job.__name__
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark, sf_tiny, folder):
+    want = spark_rows(tables.hourly_network_delay_streaming(spark, sf_tiny, home=str(folder / "utc")))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        assert spark_rows(tables.hourly_network_delay_streaming(spark, sf_tiny, home=str(folder / "berlin"))) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_month_validated_again_is_replaced_in_both_tables(spark, sf_tiny, tmp_path):
+    events = spark.read.parquet(f"{sf_tiny}/stop_events.parquet").where("month in ('2025-12', '2026-01')")
+    bad = events.withColumn("station_name", F.expr("if(month = '2025-12', null, station_name)"))
+    clean, quarantine = f"{tmp_path}/clean", f"{tmp_path}/quarantine"
+
+    def rows(path):
+        return spark.read.schema("source_order long, month string").parquet(path).where("month = '2025-12'").count()
+
+    december = events.where("month = '2025-12'")
+    runs.write_validated(spark, bad, clean, quarantine)
+    assert (rows(clean), rows(quarantine)) == (0, december.count())
+    good = runs.stop_row_validation_frame(december).where("valid").drop("valid", "reasons")
+    runs.write_validated(spark, good, clean, quarantine)
+    assert (rows(clean), rows(quarantine)) == (good.count(), 0)
+    assert spark.read.parquet(clean).where("month = '2026-01'").count() > 0
+
+
+def test_a_month_without_rows_is_emptied_by_the_ingest(spark, sf_tiny, folder):
+    events = spark.read.parquet(f"{sf_tiny}/stop_events.parquet")
+    target = str(folder / "loaded")
+    events.coalesce(1).write.parquet(f"{folder}/stop_events.parquet")
+    before = tables.monthly_stop_ingest(spark, str(folder), table_dir=target)
+    assert before.where("month = '2025-12'").count() > 0
+    events.where("month <> '2025-12'").coalesce(1).write.mode("overwrite").parquet(f"{folder}/stop_events.parquet")
+    after = tables.monthly_stop_ingest(spark, str(folder), table_dir=target)
+    assert after.where("month = '2025-12'").count() == 0 < after.count()

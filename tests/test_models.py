@@ -27,12 +27,23 @@ def test_forecast_is_calibrated_and_no_worse_than_the_base_rate(spark, sf_small)
         return loss / total
 
     model_loss, base_loss = log_loss(lambda r: r.forecast_share), log_loss(lambda r: train)
-    assert model_loss <= base_loss * 1.02
+    assert model_loss <= base_loss
     mean_forecast = sum(r.forecast_share * r.legs for r in got) / sum(r.legs for r in got)
     observed = sum(r.problems for r in got) / sum(r.legs for r in got)
     assert abs(mean_forecast - observed) < 0.05
 
 
+def test_forecast_learns_which_groups_have_problems(spark):
+    start = dt.date(2026, 1, 1)
+    days = spark.createDataFrame(
+        [(o, "Z", h, start + dt.timedelta(days=d), 20, 10 if o == "A" else 1)
+         for o in "ABCD" for h in (8, 17) for d in range(40)],
+        "origin string, destination string, hour int, day date, legs long, problems long")
+    got = models.forecast_problems(days, start + dt.timedelta(days=30)).collect()
+    assert len(got) == 80
+    assert all(abs(r.forecast_share - r.observed_share) < 0.1 for r in got)
+
+
 def test_delay_model_beats_the_training_mean_on_held_out_legs(spark, sf_small):
     run = PunctualityRun(spark, sf_small)
     cutoff = run.as_of - dt.timedelta(days=14)

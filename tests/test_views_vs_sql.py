@@ -2,7 +2,7 @@
 
 import pytest
 
-from punctus.plans import audit, route_views, stop_profiles
+from punctus.plans import audit, comparisons, route_views, stop_profiles
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
@@ -44,6 +44,9 @@ CASES = [
     (route_views.hub_station_coverage, route_views.HUB_STATION_COVERAGE_SQL),
     (route_views.route_rolling_delay, route_views.ROUTE_ROLLING_DELAY_SQL),
     (route_views.route_cancellation_streaks, route_views.ROUTE_CANCELLATION_STREAKS_SQL),
+    (stop_profiles.line_punctuality, stop_profiles.LINE_PUNCTUALITY_SQL),
+    (route_views.station_hour_heatmap, route_views.STATION_HOUR_HEATMAP_SQL),
+    (comparisons.report_backtest, comparisons.REPORT_BACKTEST_SQL),
     (route_views.leg_funnel, route_views.LEG_FUNNEL_SQL),
 ]
 
