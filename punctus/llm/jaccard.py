@@ -4,7 +4,9 @@ Documents with equal shingle sets are merged first.  Two sets can reach the
 similarity only if they share one of their rarest shingles, so only
 documents that do are compared.  Within such a group, ordered by set size,
 hashed bitmaps bound the overlap from above, tile by tile; pairs that may
-reach the threshold are decided by intersecting their sorted sets.
+reach the threshold are decided by intersecting their sorted sets.  A
+shared shingle's place in both sets bounds the overlap too, as if it were the
+first one shared: for that one the bound holds, so no link is lost.
 
 Copies of one text form groups of any size.  Each member is first compared
 with one other member, and what that links becomes one class; after that
@@ -29,8 +31,8 @@ from punctus.llm.storage import written
 
 # Shingles are counted by bucket of their hash; the counts are one 4 MB array, whatever the corpus.
 BUCKETS = 1 << 20
-BITMAP_WORDS = 8
-TILE = 1 << 20
+BITMAP_WORDS = 32  # with a few hundred shingles few share a bit, so the bound is close to the true overlap
+TILE = 1 << 18
 
 
 def bucket_counts(docs: DataFrame, k: int, text: str) -> np.ndarray:
@@ -106,14 +108,14 @@ def _by_key(rows: DataFrame) -> DataFrame:
 
 
 def _shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows (key, n, doc) whose key several documents have."""
+    """The rows (key, place, n, doc) whose key several documents have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches):
             key = table["key"].to_numpy()
             same = key[1:] == key[:-1]
             kept = table.filter(pa.array(np.append(same, False) | np.insert(same, 0, False)))
             yield from kept.to_batches()
-    return map_arrow(_by_key(keys), run, "key long, n long, doc long")
+    return map_arrow(_by_key(keys), run, "key long, place int, n long, doc long")
 
 
 def _first_pairs(keys: DataFrame, percent: int) -> DataFrame:
@@ -132,13 +134,13 @@ def _other_pairs(keys: DataFrame, percent: int) -> DataFrame:
     """Documents of one key but different classes whose bitmaps allow the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches):
-            key, n, doc, group = (table[c].to_numpy() for c in ("key", "n", "doc", "class"))
+            key, n, doc, group, place = (table[c].to_numpy() for c in ("key", "n", "doc", "class", "place"))
             bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
             edges = np.flatnonzero(np.diff(key, prepend=key[0] - 1, append=key[-1] + 1))
             for first, last in zip(edges[:-1], edges[1:]):
-                yield from tiles(n[first:last], doc[first:last], group[first:last], bits[first:last])
+                yield from tiles(n[first:last], doc[first:last], group[first:last], (n - place)[first:last], bits[first:last])
 
-    def tiles(n: np.ndarray, doc: np.ndarray, group: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def tiles(n: np.ndarray, doc: np.ndarray, group: np.ndarray, rest: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
         kinds, sizes = np.unique(group, return_counts=True)
         if len(kinds) < 2:
             return
@@ -152,6 +154,8 @@ def _other_pairs(keys: DataFrame, percent: int) -> DataFrame:
             left, right = np.nonzero((group[rows, None] != group[None, low:high]) &
                                      ((group[None, low:high] == largest) | (rows[:, None] < np.arange(low, high))))
             left, right = rows[left], right + low
+            early = _near_enough(n[left], n[right], np.minimum(rest[left], rest[right]), percent)
+            left, right = left[early], right[early]
             apart = np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1).astype(np.int64)
             most = np.minimum((n[left] + n[right] - apart) // 2, np.minimum(n[left], n[right]))
             good = _near_enough(n[left], n[right], most, percent)
@@ -218,12 +222,12 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, text:
     sketches = written(shingle_sets(docs, k, "text", "n long, digest long, bits binary, keys array<long>", sketch))
     classes = written(sketches.where("n > 0").groupBy("n", "digest").agg(F.min("doc").alias("class")))
     first = sketches.join(classes.select(F.col("class").alias("doc")), "doc", "left_semi")
-    shared = written(_shared_keys(first.select(F.explode("keys").alias("key"), "n", "doc")))
+    shared = written(_shared_keys(first.select(F.posexplode("keys").alias("place", "key"), "n", "doc")))
     links = _linked(_first_pairs(_by_key(shared), percent), docs, k, percent)
     groups = connected_components(links)
 
     mixed = shared.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "key", "n", "doc", F.coalesce("component", "doc").alias("class"))
+        "key", "n", "doc", "place", F.coalesce("component", "doc").alias("class"))
     several = mixed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     rows = mixed.join(several.select("key"), "key", "left_semi").join(first.select("doc", "bits"), "doc")
     more = _linked(_other_pairs(_by_key(rows), percent), docs, k, percent)
