@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from punctus.llm import neighbours
 from punctus.llm.neighbours import nearest_neighbours
 
 
@@ -27,6 +28,19 @@ def test_recall_scores_ties_and_odd_rows(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_recall_holds_with_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_LENGTH", 25)  # 400 lists
+    matrix = np.random.default_rng(3).normal(size=(10_000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0")).collect()
+    assert len(found) == 20 * 500
+    scores = matrix[::20] @ matrix.T
+    scores[np.arange(500), np.arange(0, 10_000, 20)] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(r.vec_id in true[r.query_id // 20] for r in found) >= 0.9 * len(found)
+
+
 def test_small_and_empty_tables(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.7, 1.0])], "vec_id long, embedding array<double>")
     rows = nearest_neighbours(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
