@@ -10,6 +10,11 @@ smallest hash, which depends on its words only.
 2. The stretches of text around them go to the shard of their anchor.
 3. Each shard compiles Aho-Corasick automata of its recurring windows, a few
    thousand stretches at a time, and streams all its stretches through them.
+
+A frequent phrase between ever different words would fill its shard with
+stretches that share no window.  Windows of such hot anchors are dealt by their
+own hash instead, and an aggregation finds where each is used first.  All their
+other uses are repeats.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctus.llm.codepoints import Piece, hashes, pieces, ranges, windows, words
+from punctus.llm.codepoints import Piece, hashes, mix, pieces, ranges, windows, words
 from punctus.llm.columns import binary, map_arrow
 from punctus.llm.filters import key_filter, may_occur
 from punctus.llm.storage import written
@@ -32,6 +37,11 @@ ANCHOR = 6
 STRETCHES = 1 << 13
 
 
+def _at_once(size: int) -> int:
+    """Stretches that a search adds, and the most it carries over: their words together have a character each."""
+    return max(1, min(STRETCHES, (1 << 18) // size))
+
+
 def _anchors(piece: Piece, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes and their rows; every window's first word; and its anchor's hash and position."""
     starts, ends, rows = words(piece)
@@ -53,8 +63,8 @@ def _anchors(piece: Piece, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return hashed, rows, at, best[at], where[at]
 
 
-def _recurring_anchors(docs: DataFrame, size: int) -> np.ndarray:
-    """The filter of all anchors that occur at least twice."""
+def _recurring_anchors(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The filter of all anchors that occur at least twice, and the hot ones in order."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch.column(0)):
@@ -63,19 +73,24 @@ def _recurring_anchors(docs: DataFrame, size: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["anchor", "n"])
 
     counts = map_arrow(docs.select("text"), count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    return key_filter(counts.where("n > 1").select("anchor"))
+    counts = written(counts.where("n > 1"))
+    hot = counts.where(F.col("n") > _at_once(size)).select("anchor").toArrow()["anchor"].to_numpy()
+    return key_filter(counts.select("anchor")), np.sort(hot.view(np.uint64))
 
 
-def _stretches(docs: DataFrame, size: int) -> DataFrame:
-    """(anchor, doc, at, words): consecutive windows of one recurring anchor, from word ``at`` on, as word hashes."""
-    shared = docs.sparkSession.sparkContext.broadcast(_recurring_anchors(docs, size))
+def _stretches(docs: DataFrame, size: int, recurring: np.ndarray, hot: np.ndarray) -> DataFrame:
+    """(anchor, doc, at, words): consecutive windows of one recurring anchor, from word ``at`` on, as word hashes.
+
+    Hot anchors are left out.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((recurring, hot))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for piece in pieces(batch.column(1)):
                 hashed, rows, at, anchor, where = _anchors(piece, size)
-                kept = np.flatnonzero(may_occur(anchor, shared.value))
+                kept = np.flatnonzero(may_occur(anchor, shared.value[0]) & ~np.isin(anchor, shared.value[1]))
                 at, anchor, where = at[kept], anchor[kept], where[kept]
                 firsts = np.flatnonzero(np.diff(where, prepend=-1) != 0)
                 lengths = np.diff(np.append(firsts, len(at))) + size - 1
@@ -89,6 +104,30 @@ def _stretches(docs: DataFrame, size: int) -> DataFrame:
     return map_arrow(docs.select("doc", "text"), cut, "anchor long, doc long, at long, words binary")
 
 
+def _hot_firsts(docs: DataFrame, size: int, hot: np.ndarray) -> DataFrame:
+    """(doc, firsts): the first words of the windows with a hot anchor that occur nowhere earlier."""
+    shared = docs.sparkSession.sparkContext.broadcast(hot)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for piece in pieces(batch.column(1)):
+                hashed, rows, at, anchor, _ = _anchors(piece, size)
+                kept = np.flatnonzero(np.isin(anchor, shared.value))
+                row = rows[at[kept]]
+                h1, h2 = (windows(h, rows, size)[0][kept].view(np.int64) for h in (hashed, mix(hashed + np.uint64(1))))
+                doc, place = ids[piece.first_row + row], at[kept] - np.searchsorted(rows, row)
+                order = np.lexsort((place, doc, h2, h1))  # of a window's uses here, only the first can be the first of all
+                h1, h2, doc, place = h1[order], h2[order], doc[order], place[order]
+                new = (np.diff(h1, prepend=0) != 0) | (np.diff(h2, prepend=0) != 0)
+                new[:1] = True
+                yield pa.RecordBatch.from_arrays([pa.array(c[new]) for c in (h1, h2, doc, place)], names=["h1", "h2", "doc", "at"])
+
+    found = map_arrow(docs.select("doc", "text"), cut, "h1 long, h2 long, doc long, at long")
+    return (found.groupBy("h1", "h2").agg(F.min(F.struct("doc", "at")).alias("first")).select("first.*")
+            .groupBy("doc").agg(F.collect_list("at").alias("firsts")))
+
+
 def _repeats(lengths: np.ndarray, hashed: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """For stretches in order: the stretch and offset of every window that an earlier one of them has too."""
     owner = np.repeat(np.arange(len(lengths)), lengths)
@@ -116,11 +155,13 @@ def _repeats(lengths: np.ndarray, hashed: np.ndarray, size: int) -> tuple[np.nda
 
 def _repeated_ranges(stretches: DataFrame, size: int) -> DataFrame:
     """(doc, begin, end): the words that repeated windows cover."""
+    step = _at_once(size)
+
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = None  # stretches of the last anchor that hold the first use of a window
         for batch in batches:
-            for i in range(0, batch.num_rows, STRETCHES):
-                part = pa.Table.from_batches([batch.slice(i, STRETCHES)])
+            for i in range(0, batch.num_rows, step):
+                part = pa.Table.from_batches([batch.slice(i, step)])
                 old = 0 if carried is None else carried.num_rows
                 part = part if carried is None else pa.concat_tables([carried, part]).combine_chunks()
                 lengths = pc.binary_length(part["words"]).to_numpy().astype(np.int64) // 8
@@ -153,8 +194,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, text: str = "text"
     # All windows of a later copy of a whole text are repeated: only first copies need a search.
     key = [F.xxhash64("text").alias("h1"), F.crc32(F.col("text").cast("binary")).alias("h2"), F.length("text").alias("n")]
     firsts = written(docs.select("doc", *key).groupBy("h1", "h2", "n").agg(F.min("doc").alias("doc")).select("doc"))
-    found = _repeated_ranges(_stretches(docs.join(firsts, "doc", "left_semi"), size), size)
+    searched = docs.join(firsts, "doc", "left_semi")
+    recurring, hot = _recurring_anchors(searched, size)
+    found = _repeated_ranges(_stretches(searched, size, recurring, hot), size)
     covered = written(found.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")))
+    shared = docs.sparkSession.sparkContext.broadcast(hot)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,6 +214,15 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, text: str = "text"
                 depth = np.zeros(len(starts) + 1, np.int64)
                 np.add.at(depth, word_at[owner] + spans.field("begin").to_numpy(), 1)
                 np.add.at(depth, word_at[owner] + spans.field("end").to_numpy(), -1)
+                if len(shared.value):
+                    _, _, at, anchor, _ = _anchors(piece, size)
+                    lists = some.column(4)
+                    owner = np.repeat(np.arange(n), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+                    again = np.zeros(len(starts), bool)
+                    again[at[np.isin(anchor, shared.value)]] = True
+                    again[word_at[owner] + lists.flatten().to_numpy()] = False
+                    depth[:-1] += again
+                    depth[size:] -= again[:max(0, len(depth) - size)]
                 copy = ~some.column(2).to_numpy(zero_copy_only=False) & (counts >= size)
                 left = (np.cumsum(depth)[:-1] == 0) & ~np.repeat(copy, counts)
                 starts, lengths = starts[left], (ends - starts)[left] + 1
@@ -186,6 +239,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, text: str = "text"
 
     joined = (docs.join(firsts.withColumn("first", F.lit(True)), "doc", "left").join(covered, "doc", "left")
               .select("doc", "text", F.coalesce("first", F.lit(False)).alias("first"), "ranges"))
+    if len(hot):
+        joined = joined.join(written(_hot_firsts(searched, size, hot)), "doc", "left")
     return (map_arrow(joined, keep, "doc long, n_words long, n_removed long, kept string")
             .withColumnRenamed("doc", doc_id))
 
