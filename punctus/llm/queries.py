@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctus.llm import bpe, decontamination, huffman, jaccard, neighbours, passages, pii, quality, secrets, toxicity
+from punctus.llm import (bpe, decontamination, filter_audit, huffman, jaccard, merkle, neighbours, passages, pii, quality,
+                         ranked_merges, secrets, toxicity)
 from punctus.llm.storage import shared_folder
 
 
@@ -80,3 +81,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def merkle_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree of the dataset, and whether its proof finds changed texts."""
+    return merkle.merkle_manifest(_table(spark, tables_dir, "documents"))
+
+
+def ranked_merge_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document by ranked merges for many languages, and the way back, as digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return ranked_merges.encoding_report(_table(spark, tables_dir, "documents"), path)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five common text filters remove in every order, and each one's fair share."""
+    judged = filter_audit.failed_filters(_table(spark, tables_dir, "documents"))
+    return filter_audit.audit_filters(filter_audit.with_labels(judged, _table(spark, tables_dir, "labels")))
