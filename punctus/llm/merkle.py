@@ -130,11 +130,12 @@ def merkle_manifest(docs: DataFrame) -> DataFrame:
     """
     changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
     lowered = F.translate("text", CAPITALS, CAPITALS.lower())
-    rows = docs.select(
+    # Written first, because dealing rows out by ranges reads them twice.
+    rows = written(docs.select(
         # A key that isn't null and sorts like the language.
         F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("part"), "doc_id",
         digest_of(*map(F.col, LEAF_COLUMNS)).alias("digest"),
-        F.when(changed, digest_of(*[lowered if c == "text" else F.col(c) for c in LEAF_COLUMNS])).alias("changed"))
+        F.when(changed, digest_of(*[lowered if c == "text" else F.col(c) for c in LEAF_COLUMNS])).alias("changed")))
     leaves = written(ranked(rows, ["doc_id", "digest"]))
     levels = levels_above(leaves)
     names = part_roots(leaves, levels).select(F.lit("").alias("part"), F.col("part").alias("name"), "digest")
