@@ -194,8 +194,15 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
 
     named = with_arrow_columns(docs, text, "_signs string, _rest array<string>", start)
     filled = F.zip_with(F.split("_signs", GAP), F.transform("_rest", merges.fold), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    signs = F.filter(F.split(F.array_join(filled, ""), ""), lambda s: s != "")
-    return named.withColumn(ids, F.transform(signs, lambda s: F.ascii(s) - FIRST_SIGN)).drop("_signs", "_rest")
+    complete = named.withColumn("_signs", F.array_join(filled, "")).drop("_rest")
+    return with_arrow_columns(complete, "_signs", f"`{ids}` array<int>", lambda: ids_of_signs, keep_column=False)
+
+
+def ids_of_signs(column: pa.Array) -> Added:
+    """The ids that strings of signs stand for."""
+    for piece in pieces(column):
+        found = (piece.chars - np.uint32(FIRST_SIGN)).astype(np.int32)
+        yield len(piece.rows) - 1, [pa.ListArray.from_arrays(pa.array(piece.rows, pa.int32()), pa.array(found))]
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

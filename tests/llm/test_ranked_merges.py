@@ -20,7 +20,7 @@ def test_ids_and_bytes_equal_the_library(spark, most_words):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranked_merges.read_ranks(path), special_tokens={})
     encoded = ranked_merges.encode(documents(spark, TEXTS, ids="clash", word="kept"), path, most_words=most_words)
-    assert encoded.columns == ["doc_id", "text", "lang", "source", "n_chars", "ids", "word"]
+    assert encoded.columns == ["doc_id", "text", "lang", "source", "n_chars", "word", "ids"]
     rows = ranked_merges.decode(encoded, path).collect()
     assert len(rows) == len(TEXTS)
     for r in rows:
