@@ -60,19 +60,21 @@ def levels_above(nodes: DataFrame) -> list[DataFrame]:
     """The inner nodes level by level: parents with their ``children`` (intervals and digests) in order.
 
     A part has a next level while it has several nodes, so parts of
-    different sizes end at different levels.
+    different sizes end at different levels.  The lowest level is written;
+    those above, a seventh of its size in all, are computed where needed.
     """
     levels, width = [], 1
     most = nodes.agg(F.max("leaves")).first()[0] or 0
     while width < most:
         width *= FANOUT
         child = F.struct("lo", "hi", "digest")
-        nodes = written(
+        nodes = (
             nodes.where(F.col("leaves") > width // FANOUT)
             .groupBy("part", F.floor(F.col("lo") / width).alias("bucket"))
             .agg(F.first("leaves").alias("leaves"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
                  F.sort_array(F.collect_list(child)).alias("children"))
             .withColumn("digest", F.sha2(F.array_join("children.digest", ""), 256)))
+        nodes = nodes if levels else written(nodes)
         levels.append(nodes)
     return levels
 
