@@ -87,14 +87,7 @@ def route_daily_stream(spark: SparkSession, landing_dir: str, tables_dir: str, o
         mine = stored.where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
         latest = (mine.groupBy(*CALL_KEY).agg(F.max_by("call", "batch_id").alias("call"))
                       .select(*CALL_KEY, "call.*"))
-        deps = latest.where(F.col("side") == "d").select(
-            "ride_id", F.col("station").alias("origin"), F.col("num").alias("origin_num"), "day", "hour",
-            "departure_time", F.lit(None).cast("bigint").alias("origin_delay"),
-            F.lit(None).cast("string").alias("origin_train_number"))
-        arrs = latest.where(F.col("side") == "a").select(
-            "ride_id", F.col("station").alias("destination"), F.col("num").alias("dest_num"), "day", "delay",
-            "cancelled")
-        points = daily_points(leg_ops.pair_legs(deps, arrs, config))
+        points = points_of_calls(latest, config)
         (points.withColumn("batch_id", F.lit(batch_id).cast("long"))
                .write.mode("overwrite").partitionBy("batch_id").parquet(points_dir))
         (s.createDataFrame([(d,) for d in days], "day date").withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -105,6 +98,18 @@ def route_daily_stream(spark: SparkSession, landing_dir: str, tables_dir: str, o
     _run_available(query)
 
 
+def points_of_calls(calls: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
+    """Daily points of the legs between current calls, which have the columns of ``CALL_KEY`` and ``CALL_TYPE``."""
+    deps = calls.where(F.col("side") == "d").select(
+        "ride_id", F.col("station").alias("origin"), F.col("num").alias("origin_num"), "day", "hour",
+        "departure_time", F.lit(None).cast("bigint").alias("origin_delay"),
+        F.lit(None).cast("string").alias("origin_train_number"))
+    arrs = calls.where(F.col("side") == "a").select(
+        "ride_id", F.col("station").alias("destination"), F.col("num").alias("dest_num"), "day", "delay",
+        "cancelled")
+    return daily_points(leg_ops.pair_legs(deps, arrs, config))
+
+
 def daily_points(legs: DataFrame) -> DataFrame:
     """Per route group and day: legs, mean delay rounded half to even (null if any leg was cancelled)."""
     g = legs.groupBy(*GROUP, "day").agg(F.count(F.lit(1)).alias("legs"), F.sum("delay").alias("_sum"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from punctus.plans import approx, legs, runs, trains
 from punctus.plans.context import PunctualityRun
+from punctus.sources.tables import apply_aliases, hub_names
 from tests.conftest import duck_for
 
 
@@ -98,9 +99,8 @@ def test_heavy_hitters_thresholds(spark, odd_dir):
 
 def test_hub_travel_times_match_brute_force(spark, sf_small):
     snap = runs.snapshot_of(spark, sf_small)
-    run = PunctualityRun(spark, sf_small)
-    hubs = set(run.hubs)
-    rows = run.canonical(snap.where("train_type IN ('ICE', 'IC')")).collect()
+    hubs = {r.hub_name for r in hub_names(spark, sf_small).collect()}
+    rows = apply_aliases(snap.where("train_type IN ('ICE', 'IC')"), spark, sf_small).collect()
     by_run = defaultdict(list)
     for r in rows:
         if r.station_name in hubs and "-" in r.id:
