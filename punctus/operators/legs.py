@@ -121,7 +121,8 @@ def hub_calls(hub_stops: DataFrame) -> DataFrame:
     the call role on its planned day; the two days differ only for stops
     whose planned arrival and departure fall on different dates, which then
     appear under both days.  An ordering of null leaves a row out of a
-    side, so each side sees exactly its own rows.
+    side, so each side sees exactly its own rows.  ``calls`` and
+    ``departures`` count the rows of either side.
     """
     dpt = F.col("departure_planned_time")
     has_dep = dpt.isNotNull()
@@ -141,11 +142,12 @@ def hub_calls(hub_stops: DataFrame) -> DataFrame:
                    is_cancelled().alias("cancelled"))
     return (rows.groupBy(F.col("train_line_ride_id").alias("ride_id"), F.col("station_name").alias("station"), "day")
                 .agg(F.min_by(dep, F.when(F.col("dep_role"), _input_order())).alias("dep"),
-                     F.max_by(arr, F.when(F.col("call_role"), _input_order())).alias("arr")))
+                     F.max_by(arr, F.when(F.col("call_role"), _input_order())).alias("arr"),
+                     F.count_if("call_role").alias("calls"), F.count_if("dep_role").alias("departures")))
 
 
 # Pairs within one (ride, day): every departure with every later call.
-_PAIRS_SQL = """flatten(transform(filter(calls, d -> d.dep IS NOT NULL), d ->
+PAIRS_SQL = """flatten(transform(filter(calls, d -> d.dep IS NOT NULL), d ->
   transform(filter(calls, a -> a.arr.dest_num > d.dep.origin_num), a ->
     struct(d.station AS origin, d.dep.origin_num AS origin_num, a.station AS destination,
            a.arr.dest_num AS dest_num, d.dep.hour AS hour, d.dep.departure_time AS departure_time,
@@ -163,5 +165,5 @@ def one_pass_legs(hub_stops: DataFrame, config: RunConfig = RunConfig()) -> Data
     """
     calls = (hub_calls(hub_stops).where(F.col("day").isNotNull())
              .groupBy("ride_id", "day").agg(F.collect_list(F.struct("station", "dep", "arr")).alias("calls")))
-    legs = calls.select("ride_id", "day", F.inline(F.expr(_PAIRS_SQL)))
+    legs = calls.select("ride_id", "day", F.inline(F.expr(PAIRS_SQL)))
     return legs.select("*", is_problem("cancelled", "delay", config.late_minutes).alias("problem"))

@@ -279,31 +279,35 @@ SELECT origin, destination, hour, CAST(first(len ORDER BY len DESC, start) AS IN
 FROM st GROUP BY ALL"""
 
 
+# The numbers of a (ride, day), and the route group of each of its legs, as rows of one shape.
+_FUNNEL_ROWS_SQL = f"""concat(
+  array(struct(string(null) AS origin, string(null) AS destination, int(null) AS hour, hub_rows, planned, departures, arrivals,
+               CASE WHEN day IS NULL THEN 0L ELSE departures * arrivals END AS joined, 0L AS legs)),
+  transform(CASE WHEN day IS NOT NULL THEN {leg_ops.PAIRS_SQL} ELSE array() END, l ->
+            struct(l.origin AS origin, l.destination AS destination, l.hour AS hour, 0L AS hub_rows, 0L AS planned,
+                   0L AS departures, 0L AS arrivals, 0L AS joined, 1L AS legs)))"""
+
+
 def leg_funnel(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
                min_samples: int = 15, config: RunConfig = RunConfig()) -> DataFrame:
-    """Row counts at each stage of leg matching and route grouping."""
-    run = PunctualityRun(spark, tables_dir, as_of, config)
-    hub = run.hub_stops()
-    deps, arrs = run.departures(), run.arrivals()
-    joined = deps.alias("d").join(arrs.alias("a"), F.col("d.ride_id").eqNullSafe(F.col("a.ride_id"))
-                                  & (F.col("d.day") == F.col("a.day")))
-    # Legs from the same departures and arrivals, so their scans and shuffles are shared.
-    legs = leg_ops.pair_legs(deps, arrs, run.config)
-    counts = route_ops.group_counts(route_ops.route_partials(legs), min_samples)
-    stages = [
-        ("origin_hubs", hub),
-        ("origin_planned", hub.where(F.col("departure_planned_time").isNotNull())),
-        ("origin_dedup", deps),
-        ("dest_hubs", hub),
-        ("dest_dedup", arrs),
-        ("joined", joined),
-        ("legs", legs),
-        ("groups", counts),
-        ("groups_kept", counts.where("kept")),
-    ]
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-             for name, df in stages]
-    return reduce(DataFrame.unionByName, parts)
+    """Row counts at each stage of leg matching and route grouping, all from one scan.
+
+    Every (ride, day) gives its own numbers and its legs' route groups.  Both
+    are summed by route group, where the numbers share the group without an
+    origin, and the sums become the stages.
+    """
+    calls = leg_ops.hub_calls(PunctualityRun(spark, tables_dir, as_of, config).hub_stops())
+    rides = calls.groupBy("ride_id", "day").agg(
+        F.sum("calls").alias("hub_rows"), F.sum("departures").alias("planned"), F.count("dep").alias("departures"),
+        F.count("arr").alias("arrivals"), F.collect_list(F.struct("station", "dep", "arr")).alias("calls"))
+    counted = ["hub_rows", "planned", "departures", "arrivals", "joined", "legs"]
+    groups = rides.select(F.inline(F.expr(_FUNNEL_ROWS_SQL))).groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in counted])
+    totals = groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counted], F.count("origin").alias("groups"),
+                        F.count_if(F.col("origin").isNotNull() & (F.col("legs") >= min_samples)).alias("kept"))
+    stages = {"origin_hubs": "hub_rows", "origin_planned": "planned", "origin_dedup": "departures", "dest_hubs": "hub_rows",
+              "dest_dedup": "arrivals", "joined": "joined", "legs": "legs", "groups": "groups", "groups_kept": "kept"}
+    return totals.select(F.inline(F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(c).alias("row_count"))
+                                            for stage, c in stages.items()])))
 
 
 LEG_FUNNEL_SQL = BASE + """

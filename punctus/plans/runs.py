@@ -240,7 +240,7 @@ def hub_transfer_misses(spark: SparkSession, tables_dir: str, min_transfer: int
                       F.col("arrival_planned_time").alias("a_time"), F.col("arrival_delay_min").alias("a_delay"),
                       F.col("is_canceled").alias("a_canc"),
                       F.expr(f"floor({epoch_min.format('arrival_planned_time')} / {slot_minutes})").alias("_s0"),
-                      F.explode(F.expr("sequence(0, 2)")).alias("_k"))
+                      F.explode(F.expr("sequence(0, 1)")).alias("_k"))
               .withColumn("slot", F.col("_s0") + F.col("_k")).drop("_s0", "_k"))
     b = (stops.where(F.col("departure_planned_time").isNotNull() & F.col("train_line_ride_id").isNotNull())
               .select(F.col("station_name").alias("station"), F.col("train_line_ride_id").alias("b_ride"),
