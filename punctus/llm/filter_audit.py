@@ -18,7 +18,6 @@ no special care.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from fractions import Fraction
 from itertools import permutations
 from math import comb, factorial
