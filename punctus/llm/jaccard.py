@@ -9,9 +9,11 @@ shared shingle's place in both sets bounds the overlap too, as if it were the
 first one shared: for that one the bound holds, so no link is lost.
 
 Copies of one text form groups of any size.  Each member is first compared
-with one other member, and what that links becomes one class; after that
-only members of different classes are compared.  Every link between
-different classes is still found, so components are exact.
+with one other member, and what that links becomes one class.  Two classes
+need only one link to merge, so each shingle then gives just the likeliest
+pairs that would connect its classes.  Shingles whose pairs all held are
+done; for the others, all pairs between the classes left are compared in the
+end.  No link between different classes is lost, so components are exact.
 """
 
 from __future__ import annotations
@@ -20,10 +22,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctus.llm.codepoints import pieces, shingles
+from punctus.llm.codepoints import pieces, ranges, shingles
 from punctus.llm.columns import Added, binary, map_arrow, with_arrow_columns
 from punctus.llm.components import connected_components
 from punctus.llm.filters import key_filter, may_occur
@@ -33,6 +36,7 @@ from punctus.llm.storage import written
 BUCKETS = 1 << 20
 BITMAP_WORDS = 32  # with a few hundred shingles few share a bit, so the bound is close to the true overlap
 TILE = 1 << 18
+MERGES = 2  # rounds that join classes by few pairs before all pairs left are compared
 
 
 def bucket_counts(docs: DataFrame, k: int, text: str) -> np.ndarray:
@@ -107,46 +111,135 @@ def _by_key(rows: DataFrame) -> DataFrame:
     return rows.select("key", *[c for c in rows.columns if c != "key"]).repartition("key").sortWithinPartitions("key", "n", "doc")
 
 
-def _shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows (key, place, n, doc) whose key several documents have."""
+def _first_copies(sketches: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(key, place, n, doc) for every key of the documents ``firsts``.
+
+    A few others may pass; they are copies and link with their first copy.
+    """
+    wanted = sketches.sparkSession.sparkContext.broadcast(key_filter(firsts))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _runs(batches):
-            key = table["key"].to_numpy()
-            same = key[1:] == key[:-1]
-            kept = table.filter(pa.array(np.append(same, False) | np.insert(same, 0, False)))
-            yield from kept.to_batches()
-    return map_arrow(_by_key(keys), run, "key long, place int, n long, doc long")
+        for batch in batches:
+            batch = batch.filter(pa.array(may_occur(batch.column(0).to_numpy(), wanted.value)))
+            counts = pc.list_value_length(batch.column(2)).to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(2).flatten(), pa.array(ranges(np.zeros(len(counts), np.int64), counts).astype(np.int32)),
+                 *(pa.array(np.repeat(batch.column(i).to_numpy(), counts)) for i in (1, 0))], names=["key", "place", "n", "doc"])
+    return map_arrow(sketches.select("doc", "n", "keys"), run, "key long, place int, n long, doc long")
 
 
-def _first_pairs(keys: DataFrame, percent: int) -> DataFrame:
-    """Each document of a key with the next larger one, if their sizes allow the similarity."""
+def _shared_keys(keys: DataFrame, percent: int) -> DataFrame:
+    """The rows whose key several documents have, with the next larger document of the key as ``next``.
+
+    It is null where the sizes rule the similarity out.  They then do so for
+    all smaller documents of the key with all larger ones.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches):
             key, n, doc = (table[c].to_numpy() for c in ("key", "n", "doc"))
-            same = np.flatnonzero(key[1:] == key[:-1])
-            same = same[_near_enough(n[same], n[same + 1], np.minimum(n[same], n[same + 1]), percent)]
-            pairs = np.unique(np.stack([np.minimum(doc[same], doc[same + 1]), np.maximum(doc[same], doc[same + 1])]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
-    return map_arrow(keys, run, "a long, b long").distinct()
+            near = (key[1:] == key[:-1]) & _near_enough(n[:-1], n[1:], n[:-1], percent)
+            following = pa.array(np.append(doc[1:], 0), mask=~np.append(near, False))
+            kept = pa.array(np.append(near, False) | np.insert(near, 0, False))
+            yield from table.append_column("next", following).filter(kept).to_batches()
+    return map_arrow(_by_key(keys), run, "key long, place int, n long, doc long, next long")
 
 
-def _other_pairs(keys: DataFrame, percent: int) -> DataFrame:
-    """Documents of one key but different classes whose bitmaps allow the similarity."""
+def _with_keys(shared: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``shared`` with one of ``keys``, found without a shuffle; a few others may pass."""
+    wanted = shared.sparkSession.sparkContext.broadcast(key_filter(keys))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_occur(batch.column(0).to_numpy(), wanted.value)))
+    return map_arrow(shared, run, shared.schema)
+
+
+def _undecided_keys(shared: DataFrame, apart: DataFrame) -> DataFrame:
+    """Keys with neighbours among the pairs ``apart`` (a, b).  In all others every document is in one class."""
+    wanted = shared.sparkSession.sparkContext.broadcast(key_filter(apart.select(F.xxhash64("a", "b"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column(0).filter(pa.array(may_occur(batch.column(1).to_numpy(), wanted.value)))
+            yield pa.RecordBatch.from_arrays([found.unique()], names=["key"])
+    pair = F.xxhash64(F.least("doc", "next"), F.greatest("doc", "next"))
+    return map_arrow(shared.where("next is not null").select("key", pair.alias("pair")), run, "key long")
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose documents are in different classes."""
+    for side in ("a", "b"):
+        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}")), side, "left")
+    return pairs.where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).drop("class_a", "class_b")
+
+
+def _overlap_bound(n1: np.ndarray, n2: np.ndarray, bits1: np.ndarray, bits2: np.ndarray) -> np.ndarray:
+    """The most elements that two sets can share: each differing bit stands for at least one that they don't."""
+    differing = np.bitwise_count(bits1 ^ bits2).sum(axis=1).astype(np.int64)
+    return np.minimum((n1 + n2 - differing) // 2, np.minimum(n1, n2))
+
+
+def _bits(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
+
+
+def _promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose bitmaps allow the similarity."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n1, n2 = batch.column(2).to_numpy(), batch.column(4).to_numpy()
+            most = _overlap_bound(n1, n2, _bits(batch.column(3)), _bits(batch.column(5)))
+            yield batch.select(["a", "b"]).filter(pa.array(_near_enough(n1, n2, most, percent)))
+
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"),
+                                           F.col("bits").alias(f"bits_{side}")), side)
+    return map_arrow(pairs.select("a", "b", "n_a", "bits_a", "n_b", "bits_b"), run, "a long, b long").distinct()
+
+
+def _connecting(a: np.ndarray, b: np.ndarray, parents: dict[int, int]) -> list[int]:
+    """Numbers of those links a-b that connect what ``parents``, which it updates, holds as separate."""
+    def root(x: int) -> int:
+        while (up := parents.setdefault(x, x)) != x:
+            parents[x] = parents[up]
+            x = up
+        return x
+
+    out = []
+    for i, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
+        x, y = root(x), root(y)
+        if x != y:
+            parents[x] = y
+            out.append(i)
+    return out
+
+
+def _other_pairs(keys: DataFrame, percent: int, every: bool) -> DataFrame:
+    """(key, a, b): documents of one key but different classes whose bitmaps allow the similarity.
+
+    Unless ``every`` pair is asked for, a key gives only as many as connect
+    its classes: fewer than it has classes, however large they are.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches):
             key, n, doc, group, place = (table[c].to_numpy() for c in ("key", "n", "doc", "class", "place"))
-            bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
+            bits = _bits(table["bits"])
             edges = np.flatnonzero(np.diff(key, prepend=key[0] - 1, append=key[-1] + 1))
             for first, last in zip(edges[:-1], edges[1:]):
-                yield from tiles(n[first:last], doc[first:last], group[first:last], (n - place)[first:last], bits[first:last])
+                part = slice(first, last)
+                for a, b in tiles(n[part], doc[part], group[part], (n - place)[part], bits[part]):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(a), key[first])), pa.array(np.minimum(a, b)),
+                                                      pa.array(np.maximum(a, b))], names=["key", "a", "b"])
 
-    def tiles(n: np.ndarray, doc: np.ndarray, group: np.ndarray, rest: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def tiles(n: np.ndarray, doc: np.ndarray, group: np.ndarray, rest: np.ndarray,
+              bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         kinds, sizes = np.unique(group, return_counts=True)
         if len(kinds) < 2:
             return
         largest = kinds[np.argmax(sizes)]
         probes = np.flatnonzero(group != largest)
         height = max(1, TILE // len(n))
+        parents: dict[int, int] = {}
         for i in range(0, len(probes), height):
             rows = probes[i:i + height]
             low = int(np.searchsorted(n, n[rows[0]] * percent // 100))
@@ -156,13 +249,16 @@ def _other_pairs(keys: DataFrame, percent: int) -> DataFrame:
             left, right = rows[left], right + low
             early = _near_enough(n[left], n[right], np.minimum(rest[left], rest[right]), percent)
             left, right = left[early], right[early]
-            apart = np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1).astype(np.int64)
-            most = np.minimum((n[left] + n[right] - apart) // 2, np.minimum(n[left], n[right]))
+            most = _overlap_bound(n[left], n[right], bits[left], bits[right])
             good = _near_enough(n[left], n[right], most, percent)
-            left, right = doc[left[good]], doc[right[good]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))],
-                                             names=["a", "b"])
-    return map_arrow(keys, run, "a long, b long").distinct()
+            left, right = left[good], right[good]
+            if not every:
+                order = np.argsort((n[left] + n[right]) / np.maximum(1, most[good]), kind="stable")  # likeliest first
+                left, right = left[order], right[order]
+                some = _connecting(group[left], group[right], parents)
+                left, right = left[some], right[some]
+            yield doc[left], doc[right]
+    return map_arrow(keys, run, "key long, a long, b long")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
@@ -221,17 +317,26 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, text:
 
     sketches = written(shingle_sets(docs, k, "text", "n long, digest long, bits binary, keys array<long>", sketch))
     classes = written(sketches.where("n > 0").groupBy("n", "digest").agg(F.min("doc").alias("class")))
-    first = sketches.join(classes.select(F.col("class").alias("doc")), "doc", "left_semi")
-    shared = written(_shared_keys(first.select(F.posexplode("keys").alias("place", "key"), "n", "doc")))
-    links = _linked(_first_pairs(_by_key(shared), percent), docs, k, percent)
-    groups = connected_components(links)
-
-    mixed = shared.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "key", "n", "doc", "place", F.coalesce("component", "doc").alias("class"))
-    several = mixed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    rows = mixed.join(several.select("key"), "key", "left_semi").join(first.select("doc", "bits"), "doc")
-    more = _linked(_other_pairs(_by_key(rows), percent), docs, k, percent)
-    groups = connected_components(groups.toDF("a", "b").union(more))
+    shared = written(_shared_keys(_first_copies(sketches, classes.select("class")), percent))
+    neighbours = written(shared.where("next is not null").select(F.least("doc", "next").alias("a"), F.greatest("doc", "next").alias("b"))
+                         .where("a <> b").distinct())
+    one_each = neighbours.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    bits = sketches.select("doc", "n", "bits").dropDuplicates(["doc"])
+    groups = connected_components(_linked(_promising(one_each, bits, percent), docs, k, percent))
+
+    rows = _with_keys(shared.drop("next"), _undecided_keys(shared, _apart(neighbours, groups)))
+    for every in [False] * MERGES + [True]:
+        rows = written(rows)
+        mixed = rows.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("class", F.coalesce("component", "doc"))
+        several = mixed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+        mixed = mixed.drop("component").join(several.select("key"), "key", "left_semi").join(bits.select("doc", "bits"), "doc")
+        tried = written(_other_pairs(_by_key(mixed), percent, every))
+        if tried.isEmpty():
+            break
+        links = _linked(tried.select("a", "b").distinct(), docs, k, percent)
+        groups = connected_components(groups.toDF("a", "b").union(links))
+        # Where all pairs tried are in one class now, no other pair of the key can join two.
+        rows = _with_keys(rows, _apart(tried, groups).select("key"))
     return (sketches.join(classes, ["n", "digest"], "left")
             .join(groups.withColumnRenamed("node", "class"), "class", "left")
             .select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"),
