@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctus.llm.columns import map_arrow
+
 # 16 MB, whatever the number of keys.  Keys that share a bit with a wanted one pass too; users check or tolerate them.
 FILTER_BITS = 1 << 27
 
@@ -23,5 +28,29 @@ def key_filter(keys: DataFrame) -> np.ndarray:
 
 def may_occur(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Whether each key passes the filter."""
-    bit = keys.view(np.uint64) & np.uint64(FILTER_BITS - 1)
+    bit = keys.view(np.uint64) & np.uint64(8 * len(bits) - 1)
     return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text) whose doc_id is in ``wanted``, found without shuffling all texts.
+
+    Only ids are shuffled, to mark the bits of wanted and of other documents.
+    Texts are joined just where a bit stands for both kinds.
+    """
+    docs, wanted = docs.select("doc_id", "text").where("doc_id is not null"), wanted.select("doc_id").where("doc_id is not null")
+    inside = key_filter(wanted)
+    outside = key_filter(docs.select("doc_id").join(wanted, "doc_id", "left_anti"))
+    shared = docs.sparkSession.sparkContext.broadcast((inside, outside))
+
+    def chosen(doubtful: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = batch.column(0).to_numpy().astype(np.int64)
+                yield batch.filter(pa.array(may_occur(ids, shared.value[0]) & (may_occur(ids, shared.value[1]) == doubtful)))
+        return run
+
+    sure = map_arrow(docs, chosen(False), docs.schema)
+    if not (inside & outside).any():
+        return sure
+    return sure.union(map_arrow(docs, chosen(True), docs.schema).join(wanted, "doc_id", "left_semi"))

@@ -331,12 +331,13 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, text:
         several = mixed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         mixed = mixed.drop("component").join(several.select("key"), "key", "left_semi").join(bits.select("doc", "bits"), "doc")
         tried = written(_other_pairs(_by_key(mixed), percent, every))
-        if tried.isEmpty():
-            break
         links = _linked(tried.select("a", "b").distinct(), docs, k, percent)
         groups = connected_components(groups.toDF("a", "b").union(links))
         # Where all pairs tried are in one class now, no other pair of the key can join two.
-        rows = _with_keys(rows, _apart(tried, groups).select("key"))
+        apart = written(_apart(tried, groups).select("key"))
+        if apart.isEmpty():
+            break
+        rows = _with_keys(rows, apart)
     return (sketches.join(classes, ["n", "digest"], "left")
             .join(groups.withColumnRenamed("node", "class"), "class", "left")
             .select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"),

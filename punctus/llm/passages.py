@@ -25,6 +25,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,69 +64,74 @@ def _anchors(piece: Piece, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return hashed, rows, at, best[at], where[at]
 
 
-def _recurring_anchors(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The filter of all anchors that occur at least twice, and the hot ones in order."""
+def _chosen(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows (doc, part, text) that the filter of documents lets pass."""
+    for batch in batches:
+        yield batch.filter(pa.array(may_occur(batch.column(0).to_numpy(), wanted)))
+
+
+def _recurring_anchors(docs: DataFrame, size: int, wanted: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """The filters of all anchors that occur at least twice, and of the hot ones."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch.column(0)):
+        for batch in _chosen(batches, wanted.value):
+            for piece in pieces(batch.column(2)):
                 _, _, _, anchor, where = _anchors(piece, size)
                 found, n = np.unique(anchor[np.diff(where, prepend=-1) != 0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["anchor", "n"])
 
-    counts = map_arrow(docs.select("text"), count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    counts = map_arrow(docs, count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
     counts = written(counts.where("n > 1"))
-    hot = counts.where(F.col("n") > _at_once(size)).select("anchor").toArrow()["anchor"].to_numpy()
-    return key_filter(counts.select("anchor")), np.sort(hot.view(np.uint64))
+    return key_filter(counts.select("anchor")), key_filter(counts.where(F.col("n") > _at_once(size)).select("anchor"))
 
 
-def _stretches(docs: DataFrame, size: int, recurring: np.ndarray, hot: np.ndarray) -> DataFrame:
-    """(anchor, doc, at, words): consecutive windows of one recurring anchor, from word ``at`` on, as word hashes.
+def _stretches(docs: DataFrame, size: int, wanted: Broadcast, recurring: np.ndarray, hot: Broadcast) -> DataFrame:
+    """(anchor, doc, part, at, words): consecutive windows of one recurring anchor, from word ``at`` on, as word hashes.
 
     Hot anchors are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((recurring, hot))
+    shared = docs.sparkSession.sparkContext.broadcast(recurring)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for piece in pieces(batch.column(1)):
+        for batch in _chosen(batches, wanted.value):
+            ids, parts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for piece in pieces(batch.column(2)):
                 hashed, rows, at, anchor, where = _anchors(piece, size)
-                kept = np.flatnonzero(may_occur(anchor, shared.value[0]) & ~np.isin(anchor, shared.value[1]))
+                kept = np.flatnonzero(may_occur(anchor, shared.value) & ~may_occur(anchor, hot.value))
                 at, anchor, where = at[kept], anchor[kept], where[kept]
                 firsts = np.flatnonzero(np.diff(where, prepend=-1) != 0)
                 lengths = np.diff(np.append(firsts, len(at))) + size - 1
                 row = rows[at[firsts]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[firsts].view(np.int64)), pa.array(ids[piece.first_row + row]),
+                     pa.array(parts[piece.first_row + row]),
                      pa.array(at[firsts] - np.searchsorted(rows, row)),
                      binary(hashed[ranges(at[firsts], lengths)], np.concatenate([[0], np.cumsum(lengths)]) * 8)],
-                    names=["anchor", "doc", "at", "words"])
-
-    return map_arrow(docs.select("doc", "text"), cut, "anchor long, doc long, at long, words binary")
+                    names=["anchor", "doc", "part", "at", "words"])
 
+    return map_arrow(docs, cut, "anchor long, doc long, part long, at long, words binary")
 
-def _hot_firsts(docs: DataFrame, size: int, hot: np.ndarray) -> DataFrame:
-    """(doc, firsts): the first words of the windows with a hot anchor that occur nowhere earlier."""
-    shared = docs.sparkSession.sparkContext.broadcast(hot)
 
+def _hot_firsts(docs: DataFrame, size: int, wanted: Broadcast, hot: Broadcast) -> DataFrame:
+    """(doc, part, firsts): the first words of the windows with a hot anchor that occur nowhere earlier."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for piece in pieces(batch.column(1)):
+        for batch in _chosen(batches, wanted.value):
+            ids, parts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for piece in pieces(batch.column(2)):
                 hashed, rows, at, anchor, _ = _anchors(piece, size)
-                kept = np.flatnonzero(np.isin(anchor, shared.value))
+                kept = np.flatnonzero(may_occur(anchor, hot.value))
                 row = rows[at[kept]]
                 h1, h2 = (windows(h, rows, size)[0][kept].view(np.int64) for h in (hashed, mix(hashed + np.uint64(1))))
-                doc, place = ids[piece.first_row + row], at[kept] - np.searchsorted(rows, row)
-                order = np.lexsort((place, doc, h2, h1))  # of a window's uses here, only the first can be the first of all
-                h1, h2, doc, place = h1[order], h2[order], doc[order], place[order]
+                doc, part, place = ids[piece.first_row + row], parts[piece.first_row + row], at[kept] - np.searchsorted(rows, row)
+                order = np.lexsort((place, part, doc, h2, h1))  # of a window's uses here, only the first can be the first of all
+                h1, h2, doc, part, place = (c[order] for c in (h1, h2, doc, part, place))
                 new = (np.diff(h1, prepend=0) != 0) | (np.diff(h2, prepend=0) != 0)
                 new[:1] = True
-                yield pa.RecordBatch.from_arrays([pa.array(c[new]) for c in (h1, h2, doc, place)], names=["h1", "h2", "doc", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(c[new]) for c in (h1, h2, doc, part, place)],
+                                                 names=["h1", "h2", "doc", "part", "at"])
 
-    found = map_arrow(docs.select("doc", "text"), cut, "h1 long, h2 long, doc long, at long")
-    return (found.groupBy("h1", "h2").agg(F.min(F.struct("doc", "at")).alias("first")).select("first.*")
-            .groupBy("doc").agg(F.collect_list("at").alias("firsts")))
+    found = map_arrow(docs, cut, "h1 long, h2 long, doc long, part long, at long")
+    return (found.groupBy("h1", "h2").agg(F.min(F.struct("doc", "part", "at")).alias("first")).select("first.*")
+            .groupBy("doc", "part").agg(F.collect_list("at").alias("firsts")))
 
 
 def _repeats(lengths: np.ndarray, hashed: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,14 +160,21 @@ def _repeats(lengths: np.ndarray, hashed: np.ndarray, size: int) -> tuple[np.nda
 
 
 def _repeated_ranges(stretches: DataFrame, size: int) -> DataFrame:
-    """(doc, begin, end): the words that repeated windows cover."""
+    """(doc, part, begin, end): the words that repeated windows cover."""
     step = _at_once(size)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = None  # stretches of the last anchor that hold the first use of a window
+        last = np.full((4, 1), -1)
         for batch in batches:
             for i in range(0, batch.num_rows, step):
                 part = pa.Table.from_batches([batch.slice(i, step)])
+                # Rows that repeat a document bring its stretches again.
+                place = np.stack([part[c].to_numpy() for c in ("anchor", "doc", "part", "at")])
+                part = part.filter(pa.array((np.diff(place, axis=1, prepend=last) != 0).any(axis=0)))
+                last = place[:, -1:]
+                if not part.num_rows:
+                    continue
                 old = 0 if carried is None else carried.num_rows
                 part = part if carried is None else pa.concat_tables([carried, part]).combine_chunks()
                 lengths = pc.binary_length(part["words"]).to_numpy().astype(np.int64) // 8
@@ -174,13 +187,13 @@ def _repeated_ranges(stretches: DataFrame, size: int) -> DataFrame:
                 stretch, offset = stretch[fresh], offset[fresh]
                 firsts = np.flatnonzero((np.diff(stretch, prepend=-1) != 0) | (np.diff(offset, prepend=-1) != 1))
                 lasts = np.append(firsts[1:], len(stretch)) - 1 if len(stretch) else firsts
-                doc, at = part["doc"].to_numpy()[stretch[firsts]], part["at"].to_numpy()[stretch[firsts]]
+                doc, text, at = (part[c].to_numpy()[stretch[firsts]] for c in ("doc", "part", "at"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc), pa.array(at + offset[firsts]), pa.array(at + offset[lasts] + size)],
-                    names=["doc", "begin", "end"])
+                    [pa.array(doc), pa.array(text), pa.array(at + offset[firsts]), pa.array(at + offset[lasts] + size)],
+                    names=["doc", "part", "begin", "end"])
 
-    sorted_rows = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc", "at")
-    return map_arrow(sorted_rows, locate, "doc long, begin long, end long")
+    sorted_rows = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc", "part", "at")
+    return map_arrow(sorted_rows, locate, "doc long, part long, begin long, end long")
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 20, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -188,17 +201,21 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, text: str = "text"
 
     Words are split at white space.  Each word covered by a repeated window
     of ``size`` words goes; the others are joined by one blank.  A null text
-    counts as empty.
+    counts as empty.  Every input row gives one row: rows that repeat an id
+    and text get the same result, and texts that share an id are ordered by hash.
     """
     docs = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = docs.select("doc", F.xxhash64("text").alias("part"), "text")
     # All windows of a later copy of a whole text are repeated: only first copies need a search.
-    key = [F.xxhash64("text").alias("h1"), F.crc32(F.col("text").cast("binary")).alias("h2"), F.length("text").alias("n")]
-    firsts = written(docs.select("doc", *key).groupBy("h1", "h2", "n").agg(F.min("doc").alias("doc")).select("doc"))
-    searched = docs.join(firsts, "doc", "left_semi")
-    recurring, hot = _recurring_anchors(searched, size)
-    found = _repeated_ranges(_stretches(searched, size, recurring, hot), size)
-    covered = written(found.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")))
-    shared = docs.sparkSession.sparkContext.broadcast(hot)
+    key = ["part", F.crc32(F.col("text").cast("binary")).alias("h2"), F.length("text").alias("n")]
+    firsts = written(docs.select("doc", *key).groupBy("part", "h2", "n").agg(F.min("doc").alias("doc")).select("doc", "part"))
+    context = docs.sparkSession.sparkContext
+    wanted = context.broadcast(key_filter(firsts.select("doc")))
+    recurring, frequent = _recurring_anchors(docs, size, wanted)
+    hot = context.broadcast(frequent)
+    found = _repeated_ranges(_stretches(docs, size, wanted, recurring, hot), size)
+    covered = written(found.groupBy("doc", "part").agg(F.collect_list(F.struct("begin", "end")).alias("ranges")))
+    some_hot = bool(frequent.any())
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,12 +231,12 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, text: str = "text"
                 depth = np.zeros(len(starts) + 1, np.int64)
                 np.add.at(depth, word_at[owner] + spans.field("begin").to_numpy(), 1)
                 np.add.at(depth, word_at[owner] + spans.field("end").to_numpy(), -1)
-                if len(shared.value):
+                if some_hot:
                     _, _, at, anchor, _ = _anchors(piece, size)
                     lists = some.column(4)
                     owner = np.repeat(np.arange(n), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
                     again = np.zeros(len(starts), bool)
-                    again[at[np.isin(anchor, shared.value)]] = True
+                    again[at[may_occur(anchor, hot.value)]] = True
                     again[word_at[owner] + lists.flatten().to_numpy()] = False
                     depth[:-1] += again
                     depth[size:] -= again[:max(0, len(depth) - size)]
@@ -237,10 +254,13 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, text: str = "text"
                      pa.array([whole[a:max(a, b - 1)] for a, b in zip(at[:-1], at[1:])], pa.string())],
                     names=["doc", "n_words", "n_removed", "kept"])
 
-    joined = (docs.join(firsts.withColumn("first", F.lit(True)), "doc", "left").join(covered, "doc", "left")
-              .select("doc", "text", F.coalesce("first", F.lit(False)).alias("first"), "ranges"))
-    if len(hot):
-        joined = joined.join(written(_hot_firsts(searched, size, hot)), "doc", "left")
+    known = firsts.withColumn("first", F.lit(True)).join(covered, ["doc", "part"], "left")
+    columns = ["doc", "text", F.coalesce("first", F.lit(False)).alias("first"), "ranges"]
+    if some_hot:
+        known = known.join(written(_hot_firsts(docs, size, wanted, hot)), ["doc", "part"], "left")
+        columns.append("firsts")
+    # What is known of the documents grows with them, so it is never broadcast; the texts are shuffled once.
+    joined = docs.hint("merge").join(known, ["doc", "part"], "left").select(*columns)
     return (map_arrow(joined, keep, "doc long, n_words long, n_removed long, kept string")
             .withColumnRenamed("doc", doc_id))
 

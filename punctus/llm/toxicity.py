@@ -195,7 +195,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic regression on one value, kept finite by a small penalty."""
+    """Slope and offset of a logistic regression on one value, kept finite by a small penalty.
+
+    One clean text without evidence is added, so nothing counts as toxic where there are no labels.
+    """
+    x, y = np.append(x, 0.0), np.append(y, 0)
     design = np.stack([x, np.ones(len(x))], axis=1)
     weights = np.zeros(2)
     for _ in range(50):

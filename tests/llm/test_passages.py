@@ -42,3 +42,11 @@ def test_a_frequent_line_between_ever_different_words(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_every_row_gives_one_row_though_ids_repeat(spark):
+    long, other = " ".join(f"a{i}" for i in range(30)), " ".join(f"b{i}" for i in range(30))
+    rows = [(5, long), (5, other), (5, long), (7, "c " + long), (7, None)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed, r.kept) for r in found) == [
+        (5, 0, long), (5, 0, long), (5, 0, other), (7, 0, ""), (7, 30, "c")]
