@@ -4,7 +4,7 @@ Windows of an item's size class slide over every document and get SimHash
 fingerprints.  Benchmark fingerprints are indexed by four blocks of bits, so
 every one within RADIUS bits of a window is found.  Where one matches, the
 document's stretch as long as the item is compared with it by weighted
-shingles; shingles that many items share count less.
+shingles; shingles that many items share count less, down to half.
 """
 
 from __future__ import annotations
@@ -40,6 +40,29 @@ def fingerprints(hashed: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(2 * (ones[size:] - ones[:-size]) > size, axis=1).view("<u8").reshape(-1)
 
 
+def shingle_set(hashed: np.ndarray, k: int) -> np.ndarray:
+    """The distinct shingles of ``k`` words, or of all words if there are fewer."""
+    return np.unique(windows(hashed, np.zeros(len(hashed), np.int64), min(k, len(hashed)))[0])
+
+
+def common_shingles(benchmark: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several items have, in order, and how many do."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch.column(0)):
+                starts, ends, rows = words(piece)
+                hashed = hashes(piece.chars, starts, ends, True)
+                sets = [shingle_set(hashed[rows == row], k) for row in np.unique(rows)]
+                found = np.concatenate([np.empty(0, np.uint64), *sets])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
+
+    counts = map_arrow(benchmark.select("text"), cut, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+    several = counts.where("n > 1").toArrow()
+    found = several["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(found)
+    return found[order], several["n"].to_numpy()[order]
+
+
 @dataclass
 class ItemIndex:
     """Fingerprints of parts of all items by window size, and the items' weighted shingles."""
@@ -49,11 +72,11 @@ class ItemIndex:
     lengths: list[int] = field(default_factory=list)
     shingles: list[np.ndarray] = field(default_factory=list)
     by_size: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]] = field(default_factory=dict)
-    known: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
-    weights: np.ndarray = field(default_factory=lambda: np.empty(0))
+    weights: list[np.ndarray] = field(default_factory=list)
 
     @staticmethod
-    def of(items: list[tuple[int, str]], k: int) -> ItemIndex:
+    def of(items: list[tuple[int, str]], k: int, common: np.ndarray, items_with: np.ndarray) -> ItemIndex:
+        """The index of ``items``; ``common`` are the shingles that several items of the whole benchmark have, in order."""
         index, parts = ItemIndex(k), {}
         for piece in pieces(pa.array([text for _, text in items], pa.string())):
             starts, ends, rows = words(piece)
@@ -66,10 +89,11 @@ class ItemIndex:
                     parts.setdefault(size, []).append((prints[offset], len(index.ids), offset))
                 index.ids.append(items[piece.first_row + row][0])
                 index.lengths.append(len(own))
-                index.shingles.append(index.shingle_set(own))
-        if index.shingles:
-            index.known, items_with = np.unique(np.concatenate(index.shingles), return_counts=True)
-            index.weights = 1 / items_with
+                index.shingles.append(shingle_set(own, k))
+                counts = np.ones(len(index.shingles[-1]))
+                _, at, known = np.intersect1d(index.shingles[-1], common, assume_unique=True, return_indices=True)
+                counts[at] = items_with[known]
+                index.weights.append((1 + 1 / counts) / 2)
         for size, found in parts.items():
             prints, item, offset = (np.array(c) for c in zip(*found))
             prints = prints.astype(np.uint64)
@@ -77,13 +101,11 @@ class ItemIndex:
             index.by_size[size] = (prints, item, offset, orders)
         return index
 
-    def shingle_set(self, hashed: np.ndarray) -> np.ndarray:
-        return np.unique(windows(hashed, np.zeros(len(hashed), np.int64), min(self.k, len(hashed)))[0])
-
-    def weight(self, shingles: np.ndarray) -> float:
-        """Summed weights; a shingle that no item has weighs one."""
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return float(np.where(self.known[at] == shingles, self.weights[at], 1).sum())
+    def similarity(self, i: int, stretch: np.ndarray) -> float:
+        """Weighted Jaccard similarity with item i.  Shingles that it lacks weigh as much as its own do on average."""
+        shared = np.isin(self.shingles[i], stretch, assume_unique=True)
+        weights = self.weights[i]
+        return float(weights[shared].sum() / (weights.sum() + weights.mean() * (len(stretch) - shared.sum())))
 
     def search(self, hashed: np.ndarray, rows: np.ndarray, least: float) -> dict[tuple[int, int], tuple[float, int]]:
         """By (row, item): the highest similarity of at least ``least``, and the word where that stretch begins."""
@@ -105,9 +127,7 @@ class ItemIndex:
                 tried |= set(zip(item[match[near]].tolist(), (at[near] - offset[match[near]]).tolist(), rows[at[near]].tolist()))
         for i, start, row in tried:
             first, last = np.searchsorted(rows, [row, row + 1])
-            stretch = self.shingle_set(hashed[max(first, start):min(last, start + self.lengths[i])])
-            shared = self.weight(np.intersect1d(stretch, self.shingles[i], assume_unique=True))
-            similarity = shared / (self.weight(stretch) + self.weight(self.shingles[i]) - shared)
+            similarity = self.similarity(i, shingle_set(hashed[max(first, start):min(last, start + self.lengths[i])], self.k))
             if similarity >= least and (similarity, first - start) > out.get((row, i), (0.0, 0)):
                 out[row, i] = (similarity, int(first - start))
         return out
@@ -125,13 +145,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, k: int = 5, leas
     Words are split at white space and lower-cased (A-Z); similarity is the
     weighted Jaccard similarity of ``k``-word shingles.  Each pair appears
     once, with its best stretch.  Items and documents without words match nothing.
+    Exact copies of an item count once; an item_id with several texts gives a row for each.
     """
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, similarity double, start_word long"
     found = spark.createDataFrame([], schema)
 
     def search_all(items: list[tuple[int, str]]) -> DataFrame:
-        shared = spark.sparkContext.broadcast(ItemIndex.of(items, k))
+        shared = spark.sparkContext.broadcast(ItemIndex.of(items, k, *common))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
@@ -148,8 +169,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, k: int = 5, leas
                         names=["doc_id", "item_id", "similarity", "start_word"])
         return map_arrow(docs.select(F.col(doc_id).alias("doc_id"), text), run, schema)
 
+    benchmark = benchmark.where("text is not null").select("item_id", "text").distinct()
+    common = common_shingles(benchmark, k)
     items: list[tuple[int, str]] = []
-    for row in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
+    for row in benchmark.toLocalIterator():
         items.append((row.item_id, row.text))
         if len(items) == ITEMS_AT_ONCE:
             found, items = found.union(search_all(items)), []

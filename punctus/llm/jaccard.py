@@ -9,7 +9,7 @@ shared shingle's place in both sets bounds the overlap too, as if it were the
 first one shared: for that one the bound holds, so no link is lost.
 
 Copies of one text form groups of any size.  Each member is first compared
-with one other member, and what that links becomes one class.  Two classes
+with the next larger one, and what that links becomes one class.  Two classes
 need only one link to merge, so each shingle then gives just the likeliest
 pairs that would connect its classes.  Shingles whose pairs all held are
 done; for the others, all pairs between the classes left are compared in the
@@ -36,7 +36,7 @@ from punctus.llm.storage import written
 BUCKETS = 1 << 20
 BITMAP_WORDS = 32  # with a few hundred shingles few share a bit, so the bound is close to the true overlap
 TILE = 1 << 18
-MERGES = 2  # rounds that join classes by few pairs before all pairs left are compared
+MERGES = 1  # rounds that join classes by few pairs before all pairs left are compared
 
 
 def bucket_counts(docs: DataFrame, k: int, text: str) -> np.ndarray:
@@ -320,9 +320,8 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, text:
     shared = written(_shared_keys(_first_copies(sketches, classes.select("class")), percent))
     neighbours = written(shared.where("next is not null").select(F.least("doc", "next").alias("a"), F.greatest("doc", "next").alias("b"))
                          .where("a <> b").distinct())
-    one_each = neighbours.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     bits = sketches.select("doc", "n", "bits").dropDuplicates(["doc"])
-    groups = connected_components(_linked(_promising(one_each, bits, percent), docs, k, percent))
+    groups = connected_components(_linked(_promising(neighbours, bits, percent), docs, k, percent))
 
     rows = _with_keys(shared.drop("next"), _undecided_keys(shared, _apart(neighbours, groups)))
     for every in [False] * MERGES + [True]:
@@ -333,6 +332,8 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, text:
         tried = written(_other_pairs(_by_key(mixed), percent, every))
         links = _linked(tried.select("a", "b").distinct(), docs, k, percent)
         groups = connected_components(groups.toDF("a", "b").union(links))
+        if every:
+            break
         # Where all pairs tried are in one class now, no other pair of the key can join two.
         apart = written(_apart(tried, groups).select("key"))
         if apart.isEmpty():
