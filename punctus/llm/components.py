@@ -12,9 +12,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected ``edges`` (a, b): the smallest node it is linked with.
 
     Each round hangs every node's larger neighbours, then all its smaller
-    ones, under the smallest of them, until nothing changes.  Minima are
-    combined before the shuffle, so a node with very many links is no
-    bottleneck.  No edges give no rows.
+    ones, under the smallest of them, until every node hangs directly under
+    the smallest of its component.  Minima are combined before the shuffle, so
+    a node with very many links is no bottleneck.  No edges give no rows.
     """
     def hang(links: DataFrame, smaller: bool) -> DataFrame:
         both = links.select("a", "b")
@@ -26,12 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return hung.union(least.where("a <> low").select("a", F.col("low").alias("b"))).distinct()
 
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before = None
     while True:
         links = written(hang(hang(links, False), True))
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
+        uses = links.select(F.col("a").alias("node"), F.lit(True).alias("hangs")).union(links.select("b", F.lit(False)))
+        # A node that hangs under another one and has a further link still has to move.
+        if uses.groupBy("node").agg(F.max("hangs").alias("hangs"), F.count("*").alias("n")).where("hangs and n > 1").isEmpty():
             break
-        before = state
     lows = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(lows)

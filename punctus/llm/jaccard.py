@@ -166,6 +166,33 @@ def _undecided_keys(shared: DataFrame, apart: DataFrame) -> DataFrame:
     return map_arrow(shared.where("next is not null").select("key", pair.alias("pair")), run, "key long")
 
 
+def _shortcuts(shared: DataFrame, neighbours: DataFrame, links: DataFrame) -> DataFrame:
+    """(a, b): links from the first document of each chain of linked neighbours to all others of the chain.
+
+    A key that many documents share links them one after the other.  Such
+    chains take many rounds to follow; with these links, two steps lead from
+    any member to any other.  A chain may be cut in parts, as its own links stay.
+    """
+    failed = neighbours.join(links, ["a", "b"], "left_anti")
+    unlinked = shared.sparkSession.sparkContext.broadcast(key_filter(failed.select(F.xxhash64("a", "b"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, doc, following, pair = (column.to_numpy() for column in batch.columns)
+            if not len(key):
+                continue
+            goes_on = (key[1:] == key[:-1]) & (following[:-1] == doc[1:]) & ~may_occur(pair[:-1], unlinked.value)
+            starts = np.flatnonzero(np.insert(~goes_on, 0, True))
+            sizes = np.diff(np.append(starts, len(key)))
+            head = np.repeat(doc[starts], sizes)
+            far = np.arange(len(key)) - np.repeat(starts, sizes) > 1
+            yield pa.RecordBatch.from_arrays([pa.array(head[far]), pa.array(doc[far])], names=["a", "b"])
+    pair = F.xxhash64(F.least("doc", "next"), F.greatest("doc", "next"))
+    # Without a next document the own one stands there; it never follows in the same key but as a repeated row.
+    rows = shared.select("key", "doc", F.coalesce("next", "doc").alias("next"), pair.alias("pair"))
+    return map_arrow(rows, run, "a long, b long").where("a <> b").distinct()
+
+
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs whose documents are in different classes."""
     for side in ("a", "b"):
@@ -321,7 +348,8 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, text:
     neighbours = written(shared.where("next is not null").select(F.least("doc", "next").alias("a"), F.greatest("doc", "next").alias("b"))
                          .where("a <> b").distinct())
     bits = sketches.select("doc", "n", "bits").dropDuplicates(["doc"])
-    groups = connected_components(_linked(_promising(neighbours, bits, percent), docs, k, percent))
+    links = _linked(_promising(neighbours, bits, percent), docs, k, percent)
+    groups = connected_components(links.union(_shortcuts(shared, neighbours, links)))
 
     rows = _with_keys(shared.drop("next"), _undecided_keys(shared, _apart(neighbours, groups)))
     for every in [False] * MERGES + [True]:
