@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctus.llm.storage import written
+from punctus.llm.storage import discard, short_lived_shuffles, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,11 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return hung.union(least.where("a <> low").select("a", F.col("low").alias("b"))).distinct()
 
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    former = None
     while True:
         links = written(hang(hang(links, False), True))
+        if former is not None:
+            discard(former)
         uses = links.select(F.col("a").alias("node"), F.lit(True).alias("hangs")).union(links.select("b", F.lit(False)))
         # A node that hangs under another one and has a further link still has to move.
-        if uses.groupBy("node").agg(F.max("hangs").alias("hangs"), F.count("*").alias("n")).where("hangs and n > 1").isEmpty():
-            break
+        moving = uses.groupBy("node").agg(F.max("hangs").alias("hangs"), F.count("*").alias("n")).where("hangs and n > 1")
+        with short_lived_shuffles(links.sparkSession):
+            if moving.isEmpty():
+                break
+        former = links
     lows = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(lows)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctus.llm.columns import map_arrow
+from punctus.llm.storage import short_lived_shuffles
 
 # 16 MB, whatever the number of keys.  Keys that share a bit with a wanted one pass too; users check or tolerate them.
 FILTER_BITS = 1 << 27
@@ -18,8 +19,9 @@ FILTER_BITS = 1 << 27
 def key_filter(keys: DataFrame) -> np.ndarray:
     """The filter of all values of ``keys``, a table of one long column."""
     bit = F.expr(f"`{keys.columns[0]}` & {FILTER_BITS - 1}L") + 1
-    rows = (keys.groupBy(F.bitmap_bucket_number(bit).alias("part"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow())
+    with short_lived_shuffles(keys.sparkSession):
+        rows = (keys.groupBy(F.bitmap_bucket_number(bit).alias("part"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow())
     out = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
     for part, bits in zip(rows["part"].to_pylist(), rows["bits"].to_pylist()):
         out[part - 1] = np.frombuffer(bits, np.uint8)

@@ -30,7 +30,7 @@ from punctus.llm.codepoints import pieces, ranges, shingles
 from punctus.llm.columns import Added, binary, map_arrow, with_arrow_columns
 from punctus.llm.components import connected_components
 from punctus.llm.filters import key_filter, may_occur
-from punctus.llm.storage import written
+from punctus.llm.storage import discard, written
 
 # Shingles are counted by bucket of their hash; the counts are one 4 MB array, whatever the corpus.
 BUCKETS = 1 << 20
@@ -316,7 +316,9 @@ def _linked(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFram
 
     joined = (pairs.join(sets.select(F.col("doc").alias("b"), F.col("elements").alias("y")), "b")
               .join(sets.select(F.col("doc").alias("a"), F.col("elements").alias("x")), "a"))
-    return written(map_arrow(joined.select("a", "b", "x", "y"), run, "a long, b long"))
+    linked = written(map_arrow(joined.select("a", "b", "x", "y"), run, "a long, b long"))
+    discard(pairs, sets)
+    return linked
 
 
 def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, text: str = "text",
