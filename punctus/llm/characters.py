@@ -44,36 +44,45 @@ def alphabet() -> np.ndarray:
     return table
 
 
-def symbols(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """All rows' symbols, each row after ORDER - 1 text starts; and where each row begins (and the last ends)."""
+def marked(piece: Piece, out: np.ndarray, start: int, twice: int, repeat: int) -> tuple[np.ndarray, np.ndarray]:
+    """All rows' symbols, each row after ORDER - 1 text starts; and where each row begins (and the last ends).
+
+    ``out`` has the symbol of every character; the others stand for text starts and repeated words.
+    """
     starts, ends, rows = words(piece)
     hashed = hashes(piece.chars, starts, ends)
     again = np.flatnonzero((hashed[1:] == hashed[:-1]) & (rows[1:] == rows[:-1])) + 1
-    out, kept = alphabet()[piece.chars], np.ones(len(piece.chars) + 1, bool)
+    kept = np.ones(len(piece.chars) + 1, bool)
     if len(again):
         long_run = np.append(False, (np.diff(again) == 1)) | (ends[again] - starts[again] > SHORT_WORD)
         gaps = ends[again - 1]  # the blank before the word and the word become one symbol
-        out[gaps] = np.where(long_run, REPEAT, TWICE)
+        out[gaps] = np.where(long_run, repeat, twice)
         inside = np.zeros(len(piece.chars) + 1, np.int32)
         inside[gaps + 1] += 1
         inside[ends[again]] -= 1
         kept = np.cumsum(inside) == 0
     row_at = np.concatenate([[0], np.cumsum(kept[:-1])])[piece.rows]
-    out = np.insert(out[kept[:-1]], np.repeat(row_at[:-1], ORDER - 1), 0)
+    out = np.insert(out[kept[:-1]], np.repeat(row_at[:-1], ORDER - 1), start)
     return out, row_at + np.arange(len(row_at)) * (ORDER - 1)
 
 
+def whole_grams(found: np.ndarray, row_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a gram of one row begins at each symbol but the last few; and where each row's grams begin (and the last end)."""
+    inside = np.ones(len(found), bool)
+    inside[(row_at[1:, None] - np.arange(1, ORDER)).ravel()] = False
+    return inside[:len(found) - ORDER + 1], row_at - np.arange(len(row_at)) * (ORDER - 1)
+
+
 def grams(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     """The number of every ORDER-gram, and where each row's begin (and the last end)."""
-    found, row_at = symbols(piece)
+    found, row_at = marked(piece, alphabet()[piece.chars], 0, TWICE, REPEAT)
     if len(found) < ORDER:
         return np.empty(0, np.int32), np.zeros(len(row_at), np.int64)
     numbers = np.zeros(len(found) - ORDER + 1, np.int32)
     for i in range(ORDER):
         numbers = numbers * SYMBOLS + found[i:i + len(numbers)]
-    inside = np.ones(len(found), bool)
-    inside[(row_at[1:, None] - np.arange(1, ORDER)).ravel()] = False
-    return numbers[inside[:len(numbers)]], row_at - np.arange(len(row_at)) * (ORDER - 1)
+    inside, row_at = whole_grams(found, row_at)
+    return numbers[inside], row_at
 
 
 def count_grams(docs: DataFrame, text: str = "text") -> np.ndarray:

@@ -1,11 +1,13 @@
 """Perplexity thresholds on made-up texts, and the character model's probabilities."""
 
+import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 
 from punctus.llm.characters import SYMBOLS, count_grams, kneser_ney
-from punctus.llm import filters
+from punctus.llm import filters, gram_tables, quality
 from punctus.llm.quality import judge_quality
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -50,3 +52,59 @@ def test_texts_are_selected_exactly_though_ids_share_bits(spark, monkeypatch):
                                  "doc_id long, text string")
     wanted = spark.createDataFrame([(0,), (1,), (1 + (1 << 15),), (99,), (None,)], "doc_id long")
     assert sorted(r.text for r in filters.texts_of(docs, wanted).collect()) == ["0 0", "1 0", "1 32768"]
+
+
+def plain_costs(counts, asked):
+    """Interpolated modified Kneser-Ney costs, gram by gram, as in the textbook."""
+    orders = [Counter(counts)]
+    for _ in range(gram_tables.ORDER - 1):
+        orders.append(Counter(g[1:] for g in orders[-1]))
+    levels = []
+    for n in orders:
+        c = [max(1, sum(v == i for v in n.values())) for i in (1, 2, 3, 4)]
+        y = c[0] / (c[0] + 2 * c[1])
+        cuts = [min(max(i - (i + 1) * y * c[i] / c[i - 1], 0.1), most) for i, most in ((1, 0.95), (2, 1.9), (3, 2.9))]
+        total, spare = Counter(), defaultdict(float)
+        for g, v in n.items():
+            total[g[:-1]] += v
+            spare[g[:-1]] += cuts[min(v, 3) - 1]
+        levels.append((n, cuts, total, spare))
+
+    def p(gram):
+        if not gram:
+            return 1 / (len(orders[-1]) + 1)
+        n, cuts, total, spare = levels[gram_tables.ORDER - len(gram)]
+        lower = p(gram[1:])
+        if gram[:-1] not in total:
+            return lower
+        own = n[gram] - cuts[min(n[gram], 3) - 1] if gram in n else 0
+        return (own + spare[gram[:-1]] * lower) / total[gram[:-1]]
+    return {g: -math.log2(p(g)) for g in asked}
+
+
+def test_costs_of_all_scripts_match_a_plain_model(spark):
+    learnt = documents(spark, sentences(5) + ["тихий город лежит между холмами", "安静的小镇 安静的小镇", "a\0b 12 😀"])
+    other = documents(spark, sentences(6) + ["ходил город медленно", "小镇安静", "new $$ \0"] + ODD_TEXTS)
+    counts, asked = gram_tables.count_grams(learnt), gram_tables.count_grams(other)
+    found = {r.gram: r.bits for r in gram_tables.kneser_ney(counts, asked).collect()}
+    want = plain_costs({r.gram: r.n for r in counts.collect()}, [r.gram for r in asked.collect()])
+    assert found.keys() == want.keys() and all(abs(found[g] - want[g]) < 1e-9 for g in want)
+
+
+def test_letters_in_random_order_are_told_from_text_in_any_script(spark):
+    draw = random.Random(3)
+    words = "тихий город лежит между двумя холмами где растёт ячмень и пасутся овцы".split()
+    clean = [" ".join(draw.choice(words) for _ in range(60)) for _ in range(40)]
+    docs = documents(spark, clean + ["".join(draw.sample(clean[0], len(clean[0])))])
+    found = {r.doc_id: r.accepted for r in judge_quality(docs, docs.where("doc_id < 30").select("doc_id")).collect()}
+    assert not found.pop(len(clean)) and all(found.values())
+
+
+def test_joined_costs_equal_those_sent_to_tasks(spark, monkeypatch):
+    docs = documents(spark, sentences(12) + ["quiet quiet barley", "xq%%% zw###"] + ODD_TEXTS)
+    trusted = docs.where("doc_id < 10").select("doc_id")
+    rows = []
+    for size in (quality.FREQUENT, 40, 0):
+        monkeypatch.setattr(quality, "FREQUENT", size)
+        rows.append(sorted((r.doc_id, round(r.bits, 9)) for r in judge_quality(docs, trusted).collect()))
+    assert len(rows[0]) == docs.count() and rows[0] == rows[1] == rows[2]
