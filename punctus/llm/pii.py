@@ -53,6 +53,7 @@ CONTEXT = {
 PRIOR = {"email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9}
 CONTEXT_BONUS = 0.1
 CONTEXT_CHARS = 40
+LEAST_SCORE = 0.5  # of spans to mask; every confirmed one reaches it
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -77,10 +78,15 @@ def scored_spans(found: DataFrame, text: str = "text") -> DataFrame:
         'score', {prior}[x.kind] + if({before} rlike {words}[x.kind], {CONTEXT_BONUS}D, 0D)))"""))
 
 
-def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with every span of ``text`` replaced by its kind, for example ``[EMAIL]``; columns unchanged."""
-    return (find_personal_data(docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text")), "_text")
-            .withColumn("_text", masked("_text", "found"))
+def mask_personal_data(docs: DataFrame, text: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:
+    """``docs`` with every span of ``text`` replaced by its kind, for example ``[EMAIL]``; columns unchanged.
+
+    Spans need a score of ``least_score``.  Where some overlap, the kind with the highest score is named.
+    """
+    found = find_personal_data(docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text")), "_text")
+    likely = F.expr(f"""transform(filter(scored, x -> x.score >= {float(least_score)}D),
+        x -> named_struct('s', x.start, 'e', x.end, 'kind', x.kind, 'score', x.score))""")
+    return (scored_spans(found, "_text").withColumn("_likely", likely).withColumn("_text", masked("_text", "_likely"))
             .select(*[F.col("_text").alias(c) if c == text else F.col(f"_row.`{c}`") for c in docs.columns]))
 
 

@@ -68,12 +68,16 @@ def spans_text(spans: str) -> Column:
 
 
 def masked(text: str, spans: str) -> Column:
-    """``text`` with every span replaced by its kind in brackets; overlapping spans are replaced as one."""
-    joined = f"""aggregate({spans}, cast(array() as array<struct<s:int,e:int,kind:string>>), (a, x) ->
-        if(size(a) > 0 and x.s < element_at(a, -1).e,
-           concat(slice(a, 1, size(a) - 1), array(named_struct('s', element_at(a, -1).s,
-                  'e', greatest(element_at(a, -1).e, x.e), 'kind', element_at(a, -1).kind))),
-           concat(a, array(named_struct('s', x.s, 'e', x.e, 'kind', x.kind)))))"""
+    """``text`` with every span ``struct<s, e, kind, score>`` replaced by its kind in brackets.
+
+    Overlapping spans are replaced as one, by the kind with the highest score, the first of equal ones.
+    """
+    last = "element_at(a, -1)"
+    joined = f"""aggregate({spans}, cast(array() as array<struct<s:int,e:int,kind:string,score:double>>), (a, x) ->
+        if(size(a) > 0 and x.s < {last}.e,
+           concat(slice(a, 1, size(a) - 1), array(named_struct('s', {last}.s, 'e', greatest({last}.e, x.e),
+                  'kind', if(x.score > {last}.score, x.kind, {last}.kind), 'score', greatest({last}.score, x.score)))),
+           concat(a, array(named_struct('s', x.s, 'e', x.e, 'kind', x.kind, 'score', x.score)))))"""
     return F.expr(f"""if({text} is null or size({spans}) = 0, {text}, aggregate({joined},
         named_struct('p', 0, 'o', cast(array() as array<string>)),
         (a, x) -> named_struct('p', x.e, 'o', concat(a.o, array(
