@@ -7,16 +7,17 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctus.config import RunConfig
 from punctus.functions.dates import planned_day
 from punctus.functions.delays import CANCELLED_SQL, arrival_delay, departure_delay
+from punctus.functions.text import in_list
 from punctus.operators import runs as run_ops
 from punctus.operators.stops import keep_categories, with_delays
 from punctus.sources.publish import job_home, read_text_file, replace_months, work_root, write_text_file
-from punctus.sources.tables import apply_aliases, at_hubs, hub_names, read_table
+from punctus.sources.tables import apply_aliases, hub_names, hub_spellings, read_table
 
 SNAPSHOT_COLUMNS = (
     "id", "source_order", "month", "station_name", "train_type", "train_number", "train_line_ride_id",
@@ -220,40 +221,64 @@ SELECT run_key, min(first_day) AS first_day, max(day) AS last_day,
 FROM f GROUP BY run_key HAVING max(day) > min(first_day)"""
 
 
-def _hub_snapshot(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFrame:
-    return with_delays(at_hubs(keep_categories(snapshot_of(spark, tables_dir), config), spark, tables_dir), config)
+def hub_snapshot(spark: SparkSession, tables_dir: str, config: RunConfig) -> DataFrame:
+    """The latest reports of stops at main stations in the configured categories, with delays.
+
+    Reports from elsewhere only show which one of a stop is the latest, so
+    nothing but their id and position is shuffled.
+    """
+    hubs = hub_spellings(spark, tables_dir).groupBy("_spelling").agg(F.collect_list("_hub").alias("_hubs"))
+    reports = (read_table(spark, tables_dir, "stop_events").select(*SNAPSHOT_COLUMNS)
+               .join(hubs, F.col("station_name") == F.col("_spelling"), "left"))
+    kept = [c for c in SNAPSHOT_COLUMNS if c not in ("id", "station_name", "month", "train_number")]
+    wanted = in_list("train_type", config.categories) & F.col("_hubs").isNotNull()
+    latest = reports.groupBy("id").agg(F.max_by(F.when(wanted, F.struct("_hubs", *kept)), "source_order").alias("r"))
+    return with_delays(latest.where("r IS NOT NULL").select("id", F.explode("r._hubs").alias("station_name"),
+                                                            *[f"r.{c}" for c in kept]), config)
 
 
 def hub_transfer_misses(spark: SparkSession, tables_dir: str, min_transfer: int = 5, max_gap: int = 30,
                         config: RunConfig = RunConfig()) -> DataFrame:
     """Planned connections between two rides at a main station and how many delay or cancellation broke.
 
-    A band join: arrivals and departures meet on (station, time slot) with
-    slots as wide as the longest connection, so each station's day splits
-    into many small join keys instead of one large one.
+    Stops of one station that agree in planned time, delay and cancellation
+    are counted first, and connections are counted between these groups: their
+    number is bounded by the clock, however many trains run.  Groups meet on
+    (station, time slot) with slots as wide as the longest connection.  What
+    a ride would connect with itself is counted the same way and taken off.
     """
-    stops = _hub_snapshot(spark, tables_dir, config)
-    slot_minutes = max_gap
-    epoch_min = "timestampdiff(MINUTE, TIMESTAMP_NTZ'1970-01-01 00:00:00', {})"
-    a = (stops.where(F.col("arrival_planned_time").isNotNull() & F.col("train_line_ride_id").isNotNull())
-              .select(F.col("station_name").alias("station"), F.col("train_line_ride_id").alias("a_ride"),
-                      F.col("arrival_planned_time").alias("a_time"), F.col("arrival_delay_min").alias("a_delay"),
-                      F.col("is_canceled").alias("a_canc"),
-                      F.expr(f"floor({epoch_min.format('arrival_planned_time')} / {slot_minutes})").alias("_s0"),
-                      F.explode(F.expr("sequence(0, 1)")).alias("_k"))
-              .withColumn("slot", F.col("_s0") + F.col("_k")).drop("_s0", "_k"))
-    b = (stops.where(F.col("departure_planned_time").isNotNull() & F.col("train_line_ride_id").isNotNull())
-              .select(F.col("station_name").alias("station"), F.col("train_line_ride_id").alias("b_ride"),
-                      F.col("departure_planned_time").alias("b_time"), F.col("departure_delay_min").alias("b_delay"),
-                      F.col("is_canceled").alias("b_canc"),
-                      F.expr(f"floor({epoch_min.format('departure_planned_time')} / {slot_minutes})").alias("slot")))
+    stops = hub_snapshot(spark, tables_dir, config).where("train_line_ride_id IS NOT NULL")
+    slot = f"floor(timestampdiff(MINUTE, TIMESTAMP_NTZ'1970-01-01 00:00:00', {{}}) / {int(max_gap)})"
+
+    def side(name: str, planned: str, delay: str, first_slot: Column) -> DataFrame:
+        return (stops.where(F.col(planned).isNotNull())
+                .groupBy(F.col("station_name").alias("station"), F.col("train_line_ride_id").alias("ride"),
+                         F.col(planned).alias(f"{name}_time"), F.col(delay).alias(f"{name}_delay"),
+                         F.col("is_canceled").alias(f"{name}_canc"), first_slot.alias("slot"))
+                .agg(F.count(F.lit(1)).alias(f"{name}_n")))
+
+    a = side("a", "arrival_planned_time", "arrival_delay_min", F.expr(slot.format("arrival_planned_time")))
+    b = side("b", "departure_planned_time", "departure_delay_min", F.expr(slot.format("departure_planned_time")))
     gap = F.expr("timestampdiff(MICROSECOND, a_time, b_time)")
     lo, hi = min_transfer * 60_000_000, max_gap * 60_000_000
-    pairs = (a.join(b, ["station", "slot"]).where((F.col("a_ride") != F.col("b_ride")) & gap.between(lo, hi)))
     broken = (F.col("a_canc") | F.col("b_canc")
               | ((gap + (F.col("b_delay") - F.col("a_delay")) * 60_000_000) < lo))
-    agg = pairs.groupBy("station", F.col("a_time").cast("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("connections"), F.count_if(broken).alias("broken"))
+
+    def connections(a: DataFrame, b: DataFrame, keys: list[str], sign: int) -> DataFrame:
+        n = F.col("a_n") * F.col("b_n") * sign
+        both_slots = a.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+        return (both_slots.join(b, keys).where(gap.between(lo, hi))
+                .groupBy("station", F.col("a_time").cast("date").alias("day"))
+                .agg(F.sum(n).alias("connections"), F.sum(F.when(broken, n).otherwise(0)).alias("broken")))
+
+    def any_ride(rows: DataFrame, name: str) -> DataFrame:
+        return (rows.groupBy("station", f"{name}_time", f"{name}_delay", f"{name}_canc", "slot")
+                .agg(F.sum(f"{name}_n").alias(f"{name}_n")))
+
+    agg = (connections(any_ride(a, "a"), any_ride(b, "b"), ["station", "slot"], 1)
+           .union(connections(a, b, ["station", "ride", "slot"], -1))
+           .groupBy("station", "day").agg(F.sum("connections").alias("connections"), F.sum("broken").alias("broken"))
+           .where("connections > 0"))
     return agg.withColumn("broken_pct", F.col("broken") / F.col("connections") * F.lit(100.0))
 
 
@@ -285,7 +310,7 @@ def hub_travel_times(spark: SparkSession, tables_dir: str, config: RunConfig = R
     ties on time go to fewer hops.  The edge and path tables hold at most
     one row per hub pair.
     """
-    stops = run_ops.with_run_id(_hub_snapshot(spark, tables_dir, config))
+    stops = run_ops.with_run_id(hub_snapshot(spark, tables_dir, config))
     a = stops.where(F.col("departure_planned_time").isNotNull()).select(
         "run_id", F.col("station_name").alias("origin"), F.col("train_line_station_num").alias("pa"),
         F.col("departure_planned_time").alias("t0"))

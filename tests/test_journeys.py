@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from punctus.plans import handover, journeys
+from punctus.plans import handover, journeys, runs
 from punctus.plans.runs import snapshot_of
 from punctus.sources.tables import apply_aliases, hub_names
 from tests.compare import assert_same
@@ -70,3 +70,18 @@ def test_stop_before_is_carried_over_days_and_past_the_same_run(spark):
                                   "station_name string, at timestamp_ntz, id string, run string, delay long")
     found = handover.with_stop_before(stops.select("station_name", F.struct("at", "id", "run", "delay").alias("stop")))
     assert {r.stop.id: r.before and r.before.id for r in found.collect()} == {f"{s}-{d}-{h}": b for s, d, h, _, b in rows}
+
+
+def test_busy_minutes_are_counted_without_pairing_trains(spark, tmp_path):
+    # Made-up trains: all arrive at 10:00 and leave at 10:10, so each connects with all others.
+    n = 50_000
+    at = {"arrival": "TIMESTAMP_NTZ'2026-01-01 10:00:00'", "departure": "TIMESTAMP_NTZ'2026-01-01 10:10:00'"}
+    spark.range(n).selectExpr(
+        "concat(id, '-1-1') id", "id source_order", "'2026-01' month", "'A' station_name", "'IC' train_type", "'1' train_number",
+        "cast(id as string) train_line_ride_id", "1 train_line_station_num",
+        *[f"{t} {side}_{kind}_time" for side, t in at.items() for kind in ("planned", "change")],
+        "false arrival_is_canceled", "false departure_is_canceled").write.parquet(f"{tmp_path}/stop_events.parquet")
+    spark.sql("SELECT 'A' hub_name").write.parquet(f"{tmp_path}/hub_stations.parquet")
+    spark.sql("SELECT 'a' alias, 'A' canonical_name").write.parquet(f"{tmp_path}/station_aliases.parquet")
+    row = runs.hub_transfer_misses(spark, str(tmp_path)).first()
+    assert (row.connections, row.broken) == (n * (n - 1), 0)
