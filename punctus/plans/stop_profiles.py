@@ -8,7 +8,7 @@ reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctus.config import NEEDED_COLUMNS, RunConfig
@@ -336,29 +336,31 @@ CONTENT_COLUMNS = (
 )
 
 
+def content_digest() -> Column:
+    """SHA-256 of all content columns, 32 bytes in place of a whole row.  Nulls differ from every value."""
+    parts = [F.coalesce(F.concat(F.char_length(F.col(c).cast("string")).cast("string"), F.lit(":"), F.col(c).cast("string")),
+                        F.lit("-")) for c in CONTENT_COLUMNS]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def duplicate_stop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per monthly file: rows, distinct ids, ids reported more than once, exact copies.
 
     A row is an exact copy when an earlier-delivered row has the same
-    content (all columns but position and month, nulls equal).  Both
-    measures are two-level aggregations, never a per-row self-join.
+    content (all columns but position and month, nulls equal).  Copies share
+    their id, so one scan and one layout by id give all figures, and tasks hold
+    digests instead of whole rows.
     """
-    events = _events(spark, tables_dir)
-    per_id = (events.groupBy("month", "id").agg(F.count(F.lit(1)).alias("n"))
-                    .withColumn("total", F.sum("n").over(Window.partitionBy("id"))))
-    ids = per_id.groupBy("month").agg(
+    per_content = (_events(spark, tables_dir).select("id", "month", "source_order", content_digest().alias("content"))
+                   .groupBy("id", "content", "month").agg(F.count(F.lit(1)).alias("n"), F.min("source_order").alias("first_so"))
+                   .withColumn("global_first", F.min("first_so").over(Window.partitionBy("id", "content")))
+                   .withColumn("total", F.sum("n").over(Window.partitionBy("id"))))
+    copies = F.col("n") - F.when(F.col("first_so") == F.col("global_first"), 1).otherwise(0)
+    per_id = per_content.groupBy("id", "month").agg(
+        F.sum("n").alias("n"), F.max("total").alias("total"), F.sum(copies).alias("copies"))
+    return per_id.groupBy("month").agg(
         F.sum("n").alias("stop_rows"), F.count(F.lit(1)).alias("distinct_ids"),
-        F.count_if(F.col("total") > 1).alias("repeated_ids"))
-    content = F.struct(*CONTENT_COLUMNS).alias("content")
-    per_content = (events.groupBy(content, "month")
-                         .agg(F.count(F.lit(1)).alias("n"), F.min("source_order").alias("first_so"))
-                         .withColumn("global_first", F.min("first_so").over(Window.partitionBy("content"))))
-    copies = per_content.groupBy("month").agg(
-        F.sum(F.col("n") - F.when(F.col("first_so") == F.col("global_first"), 1).otherwise(0))
-         .alias("exact_copies"))
-    return (ids.join(copies, "month", "left")
-               .select("month", "stop_rows", "distinct_ids", "repeated_ids",
-                       F.coalesce("exact_copies", F.lit(0)).cast("long").alias("exact_copies")))
+        F.count_if(F.col("total") > 1).alias("repeated_ids"), F.sum("copies").alias("exact_copies"))
 
 
 DUPLICATE_STOP_REPORT_SQL = f"""
