@@ -384,18 +384,22 @@ FROM ids i LEFT JOIN copies c USING (month)"""
 
 def report_revisions(spark: SparkSession, tables_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
     """How re-reports of a stop change its delay and cancel state, per id reported twice or more."""
-    rows = with_delays(_events(spark, tables_dir), config)
-    state = F.struct(F.col("arrival_delay_min").alias("delay"), F.col("is_canceled").alias("canc"))
+    rows = with_delays(_events(spark, tables_dir), config).select(
+        "id", "source_order", "arrival_delay_min", "is_canceled", content_digest().alias("content"),
+        F.when(F.col("month").isNotNull(), F.xxhash64("month")).alias("month"))
+    # Single numbers and flags as results let Spark aggregate by hash instead of sorting whole rows.
     agg = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("reports"),
-        F.min_by(state, "source_order").alias("_first"), F.max_by(state, "source_order").alias("_last"),
-        F.countDistinct(F.struct(*CONTENT_COLUMNS)).alias("_distinct"),
+        F.min_by("arrival_delay_min", "source_order").alias("first_delay"),
+        F.max_by("arrival_delay_min", "source_order").alias("last_delay"),
+        F.min_by("is_canceled", "source_order").alias("_first_canc"),
+        F.max_by("is_canceled", "source_order").alias("_last_canc"),
+        F.countDistinct("content").alias("_distinct"),
         F.min("month").alias("_low"), F.max("month").alias("_high"))
     return (agg.where(F.col("reports") >= 2)
-               .select("id", "reports", F.col("_first.delay").alias("first_delay"),
-                       F.col("_last.delay").alias("last_delay"),
-                       (F.col("_last.delay") - F.col("_first.delay")).alias("delay_change"),
-                       (F.col("_first.canc") != F.col("_last.canc")).alias("cancel_flipped"),
+               .select("id", "reports", "first_delay", "last_delay",
+                       (F.col("last_delay") - F.col("first_delay")).alias("delay_change"),
+                       (F.col("_first_canc") != F.col("_last_canc")).alias("cancel_flipped"),
                        (F.col("reports") - F.col("_distinct")).alias("exact_copies"),
                        F.coalesce(F.col("_low") < F.col("_high"), F.lit(False)).alias("cross_month")))
 
