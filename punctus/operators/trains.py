@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from punctus.config import RunConfig
 from punctus.functions.delays import round1
+from punctus.functions.text import in_list
 
 TRAIN = ("train_type", "train_number")
 
@@ -32,6 +33,17 @@ def train_stats(stops: DataFrame, min_samples: int, keys: tuple[str, ...] = TRAI
                        round1("_delay_sum / samples").alias("avg_delay")))
 
 
+def month_samples(stops: DataFrame) -> DataFrame:
+    """Stop rows per train and monthly file, from which :func:`kept_trains` serves runs over any months."""
+    return stops.where(F.col("train_number").isNotNull()).groupBy(*TRAIN, "month").agg(F.count(F.lit(1)).alias("n"))
+
+
+def kept_trains(samples: DataFrame, months: list[str], min_samples: int) -> DataFrame:
+    """The trains that :func:`train_stats` keeps for the stops of ``months``."""
+    return (samples.where(in_list("month", months)).groupBy(*TRAIN).agg(F.sum("n").alias("samples"))
+                   .where(F.col("samples") >= F.lit(min_samples)))
+
+
 def train_key() -> F.Column:
     """Report key: train type, one blank, train number, both as stored."""
     return F.concat_ws(" ", F.col("train_type"), F.col("train_number"))

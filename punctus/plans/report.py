@@ -52,14 +52,18 @@ def _one_row(*parts: DataFrame) -> DataFrame:
     return union.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
-def gate_frame(run: PunctualityRun) -> DataFrame:
-    """One row: months loaded, kept route groups, kept trains and the publish verdict."""
+def gate_frame(run: PunctualityRun, month_samples: DataFrame | None = None) -> DataFrame:
+    """One row: months loaded, kept route groups, kept trains and the publish verdict.
+
+    ``month_samples`` (see :func:`trains.month_samples`) spares runs over the same months a scan of all stops each.
+    """
     cfg = run.config
     months = requested_months_df(run.spark, run.tables_dir, run.as_of, cfg).agg(
         F.count_if("present").alias("months_loaded"))
     groups = run.route_stats().agg(F.count(F.lit(1)).alias("route_groups"))
-    trains = train_ops.train_stats(run.long_distance(), cfg.min_train_samples).agg(
-        F.count(F.lit(1)).alias("trains"))
+    kept = (train_ops.train_stats(run.long_distance(), cfg.min_train_samples) if month_samples is None else
+            train_ops.kept_trains(month_samples, run.months, cfg.min_train_samples))
+    trains = kept.agg(F.count(F.lit(1)).alias("trains"))
     return _with_verdict(_one_row(months, groups, trains), cfg)
 
 
