@@ -167,7 +167,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
     """``docs`` with the token ids of ``text`` in column ``ids`` (an array), which replaces one of that name."""
     spark = docs.sparkSession
     merges = Merges(spark, read_ranks(ranks_path))
-    frequent = frequent_words(written(word_counts(docs, text)), most_words)
+    frequent = frequent_words(written(word_counts(docs, text, least=1)), most_words)
     shared = spark.sparkContext.broadcast(word_table(frequent.withColumn("signs", merges.fold(F.col("word")))))
 
     def start() -> Callable[[pa.Array], Added]:

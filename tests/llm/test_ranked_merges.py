@@ -28,6 +28,14 @@ def test_ids_and_bytes_equal_the_library(spark, most_words):
         assert bytes(r.decoded) == (TEXTS[r.doc_id] or "").encode()
 
 
+def test_words_used_once_in_a_text_are_merged_once_for_all(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    original, held = ranked_merges.word_table, []
+    monkeypatch.setattr(ranked_merges, "word_table", lambda words: held.append(words.count()) or original(words))
+    ranked_merges.encode(documents(spark, ["every word differs here"]), path)
+    assert held == [4]
+
+
 def test_report_and_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     row = ranked_merges.encoding_report(documents(spark, [None]), path).first()
