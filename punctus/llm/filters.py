@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from punctus.llm.storage import short_lived_shuffles
 
 # 16 MB, whatever the number of keys.  Keys that share a bit with a wanted one pass too; users check or tolerate them.
 FILTER_BITS = 1 << 27
+BITS_PER_KEY = 512  # a filter of few keys is cut down to this: one in 512 other keys passes it
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
@@ -28,6 +31,27 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     return out.reshape(-1)
 
 
+def smallest(bits: np.ndarray) -> np.ndarray:
+    """The filter ``bits`` folded in half as often as its keys allow."""
+    keys = int(np.bitwise_count(bits).sum(dtype=np.int64))
+    while len(bits) > 4096 and BITS_PER_KEY * keys <= 4 * len(bits):
+        bits = bits[:len(bits) // 2] | bits[len(bits) // 2:]
+    return bits
+
+
+@contextmanager
+def shared_filter(keys: DataFrame) -> Iterator[Broadcast[np.ndarray]]:
+    """The filter of ``keys``, a table of one column of hashes, for queries that run within.
+
+    Every machine keeps a copy of what tasks share on its disk; these are removed at the end.
+    """
+    shared = keys.sparkSession.sparkContext.broadcast(smallest(key_filter(keys)))
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def may_occur(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Whether each key passes the filter."""
     bit = keys.view(np.uint64) & np.uint64(8 * len(bits) - 1)

@@ -23,16 +23,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctus.llm.codepoints import pieces, ranges, shingles
 from punctus.llm.columns import Added, binary, map_arrow, with_arrow_columns
 from punctus.llm.components import connected_components
-from punctus.llm.filters import key_filter, may_occur
+from punctus.llm.filters import may_occur, shared_filter
 from punctus.llm.storage import discard, written
 
-# Shingles are counted by bucket of their hash; the counts are one 4 MB array, whatever the corpus.
+# Shingles are counted by bucket of their hash; their levels are one 1 MB array, whatever the corpus.
 BUCKETS = 1 << 20
 BITMAP_WORDS = 32  # with a few hundred shingles few share a bit, so the bound is close to the true overlap
 TILE = 1 << 18
@@ -52,14 +53,14 @@ def bucket_counts(docs: DataFrame, k: int, text: str) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], names=["bucket", "n"])
 
     counts = map_arrow(docs.select(text), count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(BUCKETS, np.uint64)
+    out = np.zeros(BUCKETS, np.uint8)
     out[counts["bucket"].to_numpy()] = np.minimum(255, 8 * np.log2(1 + counts["n"].to_numpy()))
     return out
 
 
 def ordered_set(found: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The distinct shingles, rare ones first: the level of frequency stands in their highest bits."""
-    return np.unique(levels[found & np.uint64(BUCKETS - 1)] << np.uint64(56) | found >> np.uint64(8))
+    return np.unique(levels[found & np.uint64(BUCKETS - 1)].astype(np.uint64) << np.uint64(56) | found >> np.uint64(8))
 
 
 def bitmap(elements: np.ndarray) -> np.ndarray:
@@ -111,21 +112,19 @@ def _by_key(rows: DataFrame) -> DataFrame:
     return rows.select("key", *[c for c in rows.columns if c != "key"]).repartition("key").sortWithinPartitions("key", "n", "doc")
 
 
-def _first_copies(sketches: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(key, place, n, doc) for every key of the documents ``firsts``.
+def _first_copies(sketches: DataFrame, firsts: Broadcast[np.ndarray]) -> DataFrame:
+    """(key, place, n, doc) for every key of the documents that pass the filter ``firsts``.
 
     A few others may pass; they are copies and link with their first copy.
     """
-    wanted = sketches.sparkSession.sparkContext.broadcast(key_filter(firsts))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(may_occur(batch.column(0).to_numpy(), wanted.value)))
+            batch = batch.filter(pa.array(may_occur(batch.column(3).to_numpy(), firsts.value)))
             counts = pc.list_value_length(batch.column(2)).to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(2).flatten(), pa.array(ranges(np.zeros(len(counts), np.int64), counts).astype(np.int32)),
                  *(pa.array(np.repeat(batch.column(i).to_numpy(), counts)) for i in (1, 0))], names=["key", "place", "n", "doc"])
-    return map_arrow(sketches.select("doc", "n", "keys"), run, "key long, place int, n long, doc long")
+    return map_arrow(sketches.select("doc", "n", "keys", F.xxhash64("doc")), run, "key long, place int, n long, doc long")
 
 
 def _shared_keys(keys: DataFrame, percent: int) -> DataFrame:
@@ -146,24 +145,23 @@ def _shared_keys(keys: DataFrame, percent: int) -> DataFrame:
 
 def _with_keys(shared: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``shared`` with one of ``keys``, found without a shuffle; a few others may pass."""
-    wanted = shared.sparkSession.sparkContext.broadcast(key_filter(keys))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(may_occur(batch.column(0).to_numpy(), wanted.value)))
-    return map_arrow(shared, run, shared.schema)
+
+    with shared_filter(keys) as wanted:
+        return written(map_arrow(shared, run, shared.schema))
 
 
 def _undecided_keys(shared: DataFrame, apart: DataFrame) -> DataFrame:
     """Keys with neighbours among the pairs ``apart`` (a, b).  In all others every document is in one class."""
-    wanted = shared.sparkSession.sparkContext.broadcast(key_filter(apart.select(F.xxhash64("a", "b"))))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = batch.column(0).filter(pa.array(may_occur(batch.column(1).to_numpy(), wanted.value)))
             yield pa.RecordBatch.from_arrays([found.unique()], names=["key"])
     pair = F.xxhash64(F.least("doc", "next"), F.greatest("doc", "next"))
-    return map_arrow(shared.where("next is not null").select("key", pair.alias("pair")), run, "key long")
+    with shared_filter(apart.select(F.xxhash64("a", "b"))) as wanted:
+        return written(map_arrow(shared.where("next is not null").select("key", pair.alias("pair")), run, "key long"))
 
 
 def _shortcuts(shared: DataFrame, neighbours: DataFrame, links: DataFrame) -> DataFrame:
@@ -174,7 +172,6 @@ def _shortcuts(shared: DataFrame, neighbours: DataFrame, links: DataFrame) -> Da
     any member to any other.  A chain may be cut in parts, as its own links stay.
     """
     failed = neighbours.join(links, ["a", "b"], "left_anti")
-    unlinked = shared.sparkSession.sparkContext.broadcast(key_filter(failed.select(F.xxhash64("a", "b"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +187,8 @@ def _shortcuts(shared: DataFrame, neighbours: DataFrame, links: DataFrame) -> Da
     pair = F.xxhash64(F.least("doc", "next"), F.greatest("doc", "next"))
     # Without a next document the own one stands there; it never follows in the same key but as a repeated row.
     rows = shared.select("key", "doc", F.coalesce("next", "doc").alias("next"), pair.alias("pair"))
-    return map_arrow(rows, run, "a long, b long").where("a <> b").distinct()
+    with shared_filter(failed.select(F.xxhash64("a", "b"))) as unlinked:
+        return written(map_arrow(rows, run, "a long, b long").where("a <> b").distinct())
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -291,18 +289,18 @@ def _other_pairs(keys: DataFrame, percent: int, every: bool) -> DataFrame:
 def _linked(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (a, b) that reach the similarity, by exact intersection of their sets."""
     pairs = written(pairs)
-    wanted = docs.sparkSession.sparkContext.broadcast(key_filter(pairs.select("a").union(pairs.select("b"))))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(may_occur(batch.column(0).to_numpy(), wanted.value)))
+            batch = batch.filter(pa.array(may_occur(batch.column(2).to_numpy(), wanted.value)))
             for piece in pieces(batch.column(1)):
                 found, row_at = shingles(piece, k, True)
                 sets = [np.unique(found[a:b]) for a, b in zip(row_at[:-1], row_at[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first_row, len(sets)), _packed(sets)],
                                                  names=["doc", "elements"])
 
-    sets = written(map_arrow(docs, collect, "doc long, elements binary"))
+    with shared_filter(pairs.select(F.xxhash64("a")).union(pairs.select(F.xxhash64("b")))) as wanted:
+        sets = written(map_arrow(docs.select("doc", "text", F.xxhash64("doc")), collect, "doc long, elements binary"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -345,17 +343,19 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, text:
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)))]
 
     sketches = written(shingle_sets(docs, k, "text", "n long, digest long, bits binary, keys array<long>", sketch))
+    levels.destroy()
     classes = written(sketches.where("n > 0").groupBy("n", "digest").agg(F.min("doc").alias("class")))
-    shared = written(_shared_keys(_first_copies(sketches, classes.select("class")), percent))
+    with shared_filter(classes.select(F.xxhash64("class"))) as firsts:
+        shared = written(_shared_keys(_first_copies(sketches, firsts), percent))
     neighbours = written(shared.where("next is not null").select(F.least("doc", "next").alias("a"), F.greatest("doc", "next").alias("b"))
                          .where("a <> b").distinct())
     bits = sketches.select("doc", "n", "bits").dropDuplicates(["doc"])
     links = _linked(_promising(neighbours, bits, percent), docs, k, percent)
-    groups = connected_components(links.union(_shortcuts(shared, neighbours, links)))
-
-    rows = _with_keys(shared.drop("next"), _undecided_keys(shared, _apart(neighbours, groups)))
+    shortcuts = _shortcuts(shared, neighbours, links)
+    groups = connected_components(links.union(shortcuts))
+    undecided = _undecided_keys(shared, _apart(neighbours, groups))
+    rows = _with_keys(shared.drop("next"), undecided)
     for every in [False] * MERGES + [True]:
-        rows = written(rows)
         mixed = rows.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("class", F.coalesce("component", "doc"))
         several = mixed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         mixed = mixed.drop("component").join(several.select("key"), "key", "left_semi").join(bits.select("doc", "bits"), "doc")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 
@@ -51,3 +52,14 @@ def test_groups_equal_all_pairs(spark, k, percent):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_few_documents_take_little_disk(spark):
+    """What tasks share lies on the disk of every machine, so it must be small for few texts, and go in the end."""
+    def kept():
+        return sum(f.stat().st_size for f in Path(spark.sparkContext._temp_dir).rglob("*") if f.is_file())
+
+    before = kept()
+    found = near_duplicate_groups(documents(spark, ["one two three four five six", "one two three four five seven"]), 4, 50)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert kept() - before < 1 << 20
