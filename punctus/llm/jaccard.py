@@ -355,6 +355,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, text:
     groups = connected_components(links.union(shortcuts))
     undecided = _undecided_keys(shared, _apart(neighbours, groups))
     rows = _with_keys(shared.drop("next"), undecided)
+    discard(links, shortcuts, neighbours, undecided, shared)
     for every in [False] * MERGES + [True]:
         mixed = rows.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("class", F.coalesce("component", "doc"))
         several = mixed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
@@ -362,13 +363,15 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, text:
         tried = written(_other_pairs(_by_key(mixed), percent, every))
         links = _linked(tried.select("a", "b").distinct(), docs, k, percent)
         groups = connected_components(groups.toDF("a", "b").union(links))
+        discard(links)
         if every:
             break
         # Where all pairs tried are in one class now, no other pair of the key can join two.
         apart = written(_apart(tried, groups).select("key"))
         if apart.isEmpty():
             break
-        rows = _with_keys(rows, apart)
+        former, rows = rows, _with_keys(rows, apart)
+        discard(former, tried, apart)
     return (sketches.join(classes, ["n", "digest"], "left")
             .join(groups.withColumnRenamed("node", "class"), "class", "left")
             .select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"),
