@@ -23,7 +23,9 @@ def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[
 
     def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
-        pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks
+        # Spark keeps the process for later tasks.  The system's pool also gives back what numpy has freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return df.mapInArrow(run_and_release, schema)
 

@@ -58,25 +58,27 @@ def may_occur(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def texts_of(docs: DataFrame, wanted: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+             schema: str | None = None) -> DataFrame:
     """The rows of ``docs`` (doc_id, text) whose doc_id is in ``wanted``, found without shuffling all texts.
 
     Only ids are shuffled, to mark the bits of wanted and of other documents.
-    Texts are joined just where a bit stands for both kinds.
+    Texts are joined just where a bit stands for both kinds.  With ``run``
+    and its ``schema``, the result is what it makes of these rows, in the same
+    Python process: a step of its own would take a second one for every task.
     """
     docs, wanted = docs.select("doc_id", "text").where("doc_id is not null"), wanted.select("doc_id").where("doc_id is not null")
     inside = key_filter(wanted)
     outside = key_filter(docs.select("doc_id").join(wanted, "doc_id", "left_anti"))
     shared = docs.sparkSession.sparkContext.broadcast((inside, outside))
 
-    def chosen(doubtful: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids = batch.column(0).to_numpy().astype(np.int64)
-                yield batch.filter(pa.array(may_occur(ids, shared.value[0]) & (may_occur(ids, shared.value[1]) == doubtful)))
-        return run
+    def chosen(batches: Iterator[pa.RecordBatch], doubtful: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy().astype(np.int64)
+            yield batch.filter(pa.array(may_occur(ids, shared.value[0]) & (may_occur(ids, shared.value[1]) == doubtful)))
 
-    sure = map_arrow(docs, chosen(False), docs.schema)
+    sure = map_arrow(docs, lambda batches: run(chosen(batches, False)), schema or docs.schema)
     if not (inside & outside).any():
         return sure
-    return sure.union(map_arrow(docs, chosen(True), docs.schema).join(wanted, "doc_id", "left_semi"))
+    doubtful = map_arrow(docs, lambda batches: chosen(batches, True), docs.schema).join(wanted, "doc_id", "left_semi")
+    return sure.union(map_arrow(doubtful, run, schema or docs.schema))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from punctus.llm.characters import ORDER, marked, whole_grams
 from punctus.llm.codepoints import Piece, mix, pieces
 from punctus.llm.columns import map_arrow
+from punctus.llm.filters import texts_of
 
 # Code points that no text uses: before the first character, and for repeated words.
 START, TWICE, REPEAT = 0x10FFFD, 0x10FFFE, 0x10FFFF
@@ -53,16 +54,21 @@ def gram_lines(texts: pa.ChunkedArray) -> np.ndarray:
     return np.array(texts.to_pylist(), f"U{ORDER}").view(np.uint32).reshape(-1, ORDER)
 
 
-def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(gram, n): how often each gram occurs in all documents.  Tasks count first; the sums are formed by gram."""
+def count_grams(docs: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """(gram, n): how often each gram occurs in all documents, or in those whose doc_id is in ``wanted``.
+
+    Tasks count first; the sums are formed by gram.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch.column(0)):
+            for piece in pieces(batch.column("text")):
                 lines, _ = grams(piece)
                 _, first, n = np.unique(gram_hashes(lines), return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([gram_texts(lines[first]), pa.array(n.astype(np.int64))], names=["gram", "n"])
 
-    return map_arrow(docs.select(text), count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    schema = "gram string, n long"
+    counted = map_arrow(docs.select("text"), count, schema) if wanted is None else texts_of(docs, wanted, count, schema)
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _discounts(orders: list[DataFrame]) -> list[tuple[int, Column]]:

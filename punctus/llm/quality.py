@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from punctus.llm.codepoints import pieces
 from punctus.llm.columns import map_arrow
-from punctus.llm.filters import texts_of
 from punctus.llm.gram_tables import count_grams, gram_hashes, gram_lines, gram_texts, grams, kneser_ney
 from punctus.llm.storage import written
 
@@ -87,7 +86,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     empty texts.
     """
     trusted = trusted.select("doc_id").distinct()
-    counts, asked = written(count_grams(texts_of(docs, trusted))), written(count_grams(docs))
+    counts, asked = written(count_grams(docs, trusted)), written(count_grams(docs))
     costs = written(asked.join(kneser_ney(counts, asked), "gram"))
     usual = counts.join(costs.drop("n"), "gram").agg(F.sum(F.col("n") * F.col("bits")) / F.sum("n")).first()[0] or 0.0
     scored = with_perplexity(docs.drop("most", "accepted"), costs, usual)

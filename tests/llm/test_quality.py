@@ -54,6 +54,13 @@ def test_texts_are_selected_exactly_though_ids_share_bits(spark, monkeypatch):
     assert sorted(r.text for r in filters.texts_of(docs, wanted).collect()) == ["0 0", "1 0", "1 32768"]
 
 
+def test_trusted_grams_are_counted_in_one_process_for_each_task(spark):
+    docs = documents(spark, sentences(8))
+    counts = gram_tables.count_grams(docs, docs.where("doc_id < 3").select("doc_id"))
+    assert sorted(counts.collect()) == sorted(gram_tables.count_grams(docs.where("doc_id < 3")).collect())
+    assert counts._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
+
+
 def plain_costs(counts, asked):
     """Interpolated modified Kneser-Ney costs, gram by gram, as in the textbook."""
     orders = [Counter(counts)]
