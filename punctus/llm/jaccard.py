@@ -287,35 +287,36 @@ def _other_pairs(keys: DataFrame, percent: int, every: bool) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that reach the similarity, by exact intersection of their sets."""
+    """The pairs (a, b) that reach the similarity, by exact intersection of their sets.
+
+    Texts are joined and their sets formed after that: a set takes more than twice the room of its compressed text.
+    """
     pairs = written(pairs)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(may_occur(batch.column(2).to_numpy(), wanted.value)))
-            for piece in pieces(batch.column(1)):
-                found, row_at = shingles(piece, k, True)
-                sets = [np.unique(found[a:b]) for a, b in zip(row_at[:-1], row_at[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(piece.first_row, len(sets)), _packed(sets)],
-                                                 names=["doc", "elements"])
+            yield batch.select(["doc", "text"]).filter(pa.array(may_occur(batch.column(2).to_numpy(), wanted.value)))
 
     with shared_filter(pairs.select(F.xxhash64("a")).union(pairs.select(F.xxhash64("b")))) as wanted:
-        sets = written(map_arrow(docs.select("doc", "text", F.xxhash64("doc")), collect, "doc long, elements binary"))
+        texts = written(map_arrow(docs.select("doc", "text", F.xxhash64("doc")), collect, "doc long, text string"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
+            distinct = pa.concat_arrays([batch.column(2), batch.column(3)]).dictionary_encode()
+            sets, good = [], []
+            for piece in pieces(distinct.dictionary):
+                found, row_at = shingles(piece, k, True)
+                sets += [np.unique(found[a:b]) for a, b in zip(row_at[:-1], row_at[1:])]
+            for x, y in distinct.indices.to_numpy().reshape(2, -1).T:
+                both = np.sort(np.concatenate([sets[x], sets[y]]), kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 good.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    joined = (pairs.join(sets.select(F.col("doc").alias("b"), F.col("elements").alias("y")), "b")
-              .join(sets.select(F.col("doc").alias("a"), F.col("elements").alias("x")), "a"))
+    joined = (pairs.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("y")), "b")
+              .join(texts.select(F.col("doc").alias("a"), F.col("text").alias("x")), "a"))
     linked = written(map_arrow(joined.select("a", "b", "x", "y"), run, "a long, b long"))
-    discard(pairs, sets)
+    discard(pairs, texts)
     return linked
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from punctus.llm import jaccard
 from punctus.llm.jaccard import near_duplicate_groups
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -63,3 +64,18 @@ def test_few_documents_take_little_disk(spark):
     found = near_duplicate_groups(documents(spark, ["one two three four five six", "one two three four five seven"]), 4, 50)
     assert {r.component_id for r in found.collect()} == {0}
     assert kept() - before < 1 << 20
+
+
+def test_compared_texts_take_less_room_than_their_shingles(spark, monkeypatch):
+    draw = random.Random(7)
+    words = [f"{draw.choice(['river', 'stone', 'cloud'])}{i % 40}" for i in draw.sample(range(20_000), 20_000)]
+    sizes = []
+
+    def measured(*tables):
+        sizes.extend(sum(Path(f.removeprefix("file://")).stat().st_size for f in t.inputFiles()) for t in tables)
+
+    monkeypatch.setattr(jaccard, "discard", measured)
+    docs = documents(spark, [" ".join(words), " ".join([*words, "more"])]).withColumnRenamed("doc_id", "doc")
+    pairs = spark.createDataFrame([(0, 1)], "a long, b long")
+    assert [tuple(r) for r in jaccard._linked(pairs, docs, 4, 85).collect()] == [(0, 1)]
+    assert max(sizes) < 2 * 8 * len(words) / 2
