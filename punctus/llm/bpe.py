@@ -100,6 +100,12 @@ class WordTable:
         keys[slot], begins[slot], sizes[slot] = hashed, np.cumsum(counts) - counts, counts
         return WordTable(keys, begins, sizes, ids)
 
+    def __reduce__(self) -> tuple[Callable[..., WordTable], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Tasks are sent the words only, not the empty slots: every machine keeps a copy on its disk."""
+        used = np.flatnonzero(self.counts)
+        counts = self.counts[used]
+        return WordTable.of, (self.keys[used], counts, self.ids[ranges(self.begins[used], counts)])
+
 
 class WordEncoder:
     """Encodes text columns in a task: table lookups by word hash, the tokenizer for the rest."""

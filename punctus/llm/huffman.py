@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from punctus.llm.bpe import WordEncoder, WordTable, build_word_table, tokenizer_text, word_counts
 from punctus.llm.columns import binary, map_arrow
-from punctus.llm.storage import written
+from punctus.llm.storage import discard, short_lived_shuffles, written
 
 BLOCK = 256
 LONGEST_CODE = 16
@@ -132,6 +132,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = np.array(sorted(set(docs.stat.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts))))
     shared = spark.sparkContext.broadcast((tokenizer_json, build_word_table(words, tokenizer_json), lengths, bounds))
+    discard(words)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, codes = WordEncoder(*shared.value[:2]), Codebook(shared.value[2])
@@ -163,7 +164,9 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0
     schema = "doc_id long, part int, n_tokens long, codes binary, checkpoints binary"
     rows = (map_arrow(docs.select("doc_id", "text"), encode, schema)
             .repartitionById(len(bounds) + 1, "part").sortWithinPartitions("doc_id"))
-    map_arrow(rows, place, schema + ", start_in_part long").write.parquet(f"{folder}/ids")
+    with short_lived_shuffles(spark):
+        map_arrow(rows, place, schema + ", start_in_part long").write.parquet(f"{folder}/ids")
+    shared.destroy()
     spark.createDataFrame(pa.table({"id": np.arange(len(lengths)), "bits": lengths.astype(np.int32)})) \
         .coalesce(1).write.parquet(f"{folder}/codebook")
     totals = dict(spark.read.parquet(f"{folder}/ids").groupBy("part").agg(F.sum("n_tokens")).collect())

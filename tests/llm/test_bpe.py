@@ -2,8 +2,10 @@
 
 import hashlib
 import os
+import pickle
 import struct
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from punctus.llm import bpe
@@ -35,3 +37,14 @@ def test_extra_columns_and_empty_table(spark):
     assert encoded.columns == ["doc_id", "text", "lang", "source", "n_chars", "other", "ids"]
     assert [len(r.ids) for r in encoded.orderBy("doc_id").collect()] == [4, 0]
     assert bpe.encoding_report(documents(spark, []), path).count() == 0
+
+
+def test_tasks_are_sent_no_empty_slots():
+    hashed = np.array([5, 1 << 60, 3 << 60], np.uint64)
+    table = bpe.WordTable.of(hashed, np.array([1, 2, 1]), np.array([7, 8, 9, 10], np.uint32))
+    sent = pickle.dumps(table)
+    assert len(sent) < 2_000
+    back = pickle.loads(sent)
+    for slot, ids in zip(hashed >> np.uint64(64 - bpe.SLOT_BITS), ([7], [8, 9], [10])):
+        assert back.keys[slot] == table.keys[slot]
+        assert back.ids[back.begins[slot]:][:back.counts[slot]].tolist() == ids
