@@ -19,6 +19,7 @@ from punctus.llm.characters import ORDER, marked, whole_grams
 from punctus.llm.codepoints import Piece, mix, pieces
 from punctus.llm.columns import map_arrow
 from punctus.llm.filters import texts_of
+from punctus.llm.storage import written
 
 # Code points that no text uses: before the first character, and for repeated words.
 START, TWICE, REPEAT = 0x10FFFD, 0x10FFFE, 0x10FFFF
@@ -90,10 +91,13 @@ def kneser_ney(counts: DataFrame, asked: DataFrame) -> DataFrame:
 
     ``counts`` (gram, n) are those of the text to learn from.  All characters
     that it lacks count as one.  Without counts nothing costs anything.
+
+    The tables of every shorter length are written, not derived anew wherever
+    they are used: one plan of all lengths would fill the driver's memory.
     """
     orders = [counts.select("gram", "n")]
     for size in range(ORDER - 1, 0, -1):  # in how many contexts the shorter gram occurs
-        orders.append(orders[-1].groupBy(F.substring("gram", 2, size).alias("gram")).agg(F.count(F.lit(1)).alias("n")))
+        orders.append(written(orders[-1].groupBy(F.substring("gram", 2, size).alias("gram")).agg(F.count(F.lit(1)).alias("n"))))
     discounts = _discounts(orders)
     found = asked.sparkSession.range(1).select(F.lit("").alias("gram"), F.lit(1 / (discounts[-1][0] + 1)).alias("p"))
     for size, (known, (_, cut)) in enumerate(zip(reversed(orders), reversed(discounts)), 1):
@@ -108,4 +112,6 @@ def kneser_ney(counts: DataFrame, asked: DataFrame) -> DataFrame:
                  .select("gram", F.when(F.col("total").isNull(), F.col("lower")).otherwise(
                      (F.coalesce(F.col("n") - F.col("cut"), F.lit(0.0)) + F.col("spare") * F.col("lower")) / F.col("total"))
                      .alias("p")))
+        if size < ORDER:
+            found = written(found)
     return found.select("gram", (-F.log2("p")).alias("bits"))

@@ -9,6 +9,7 @@ import numpy as np
 from punctus.llm.characters import SYMBOLS, count_grams, kneser_ney
 from punctus.llm import filters, gram_tables, quality
 from punctus.llm.quality import judge_quality
+from punctus.llm.storage import written
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -98,6 +99,13 @@ def test_costs_of_all_scripts_match_a_plain_model(spark):
     assert found.keys() == want.keys() and all(abs(found[g] - want[g]) < 1e-9 for g in want)
 
 
+def test_costs_are_planned_from_written_tables_of_shorter_grams(spark):
+    docs = documents(spark, sentences(3))
+    counts = written(gram_tables.count_grams(docs))
+    plan = gram_tables.kneser_ney(counts, counts)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == 4  # the grams asked for, the counts twice, the costs of shorter grams
+
+
 def test_letters_in_random_order_are_told_from_text_in_any_script(spark):
     draw = random.Random(3)
     words = "тихий город лежит между двумя холмами где растёт ячмень и пасутся овцы".split()
