@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     former = None
     while True:
-        links = written(hang(hang(links, False), True))
+        halfway = written(hang(links, False))  # one plan of both steps would derive the first one three times
+        links = written(hang(halfway, True))
+        discard(halfway)
         if former is not None:
             discard(former)
         uses = links.select(F.col("a").alias("node"), F.lit(True).alias("hangs")).union(links.select("b", F.lit(False)))

@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from punctus.llm import jaccard
+from punctus.llm import components, jaccard
 from punctus.llm.jaccard import near_duplicate_groups
+from punctus.llm.storage import written
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -79,3 +80,16 @@ def test_compared_texts_take_less_room_than_their_shingles(spark, monkeypatch):
     pairs = spark.createDataFrame([(0, 1)], "a long, b long")
     assert [tuple(r) for r in jaccard._linked(pairs, docs, 4, 85).collect()] == [(0, 1)]
     assert max(sizes) < 2 * 8 * len(words) / 2
+
+
+def test_components_are_planned_from_written_links(spark, monkeypatch):
+    scans = []
+
+    def recorded(table):
+        scans.append(table._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet"))
+        return written(table)
+    monkeypatch.setattr(components, "written", recorded)
+    edges = written(spark.createDataFrame([(1, 2), (2, 3), (3, 4), (8, 9)], "a long, b long"))
+    found = sorted(map(tuple, components.connected_components(edges).collect()))
+    assert found == [(1, 1), (2, 1), (3, 1), (4, 1), (8, 8), (9, 8)]
+    assert max(scans) == 6  # both directions of the links, thrice
