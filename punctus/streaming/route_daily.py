@@ -1,22 +1,21 @@
 """Daily delay points of route groups, maintained as stop events stream in.
 
-The stream reduces arriving rows at main stations to *calls*, keyed by
-side, ride, station and day: the origin side keeps the first departure
-(lowest ``source_order``) and the destination side the last report.  Both
-sides come from one pass over each row (an array of the two candidate
-calls, exploded), so a single streaming aggregation keeps them in the
-state store, which the checkpoint persists across restarts.
-
-In update mode every micro-batch hands over only the calls whose value
-changed.  The batch writer stores them in a day-partitioned table, tagged
-with the batch id, and recomputes the daily points of exactly the days it
-touched from the current calls of those days.  A late report therefore
-corrects a day already emitted: the day's points are rebuilt and the new
-version supersedes the old one.  Replaying a batch after a failure
-rewrites the same partitions with the same rows.
+The stream turns arriving rows at main stations into reports of *calls*,
+keyed by side, ride, station and day.  Both sides come from one pass over
+each row (an array of the two candidate calls, exploded).  Every micro-batch
+adds its reports, tagged with the batch id, to a table partitioned by side
+and day.  That table is the only state of the stream: it outlives restarts,
+and no executor holds it in memory.
+
+The batch writer then recomputes the daily points of exactly the days it
+touched from the current calls of those days: the origin side counts the
+first report (lowest ``source_order``), the destination side the last one.
+A late report therefore corrects a day already emitted: the day's points are
+rebuilt and the new version supersedes the old one.  Replaying a batch after
+a failure rewrites the same partitions with the same rows.
 
 The work per batch is bounded by the days it touches, not by the history
-of the stream: the stored calls are read with partition pruning on day.
+of the stream: the stored reports are read with partition pruning on day.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctus.config import RunConfig
-from punctus.functions.dates import clock_text, planned_day
+from punctus.functions.dates import planned_day
 from punctus.functions.delays import arrival_delay, is_cancelled
 from punctus.operators import legs as leg_ops
 from punctus.operators.routes import GROUP
@@ -35,8 +34,8 @@ from punctus.streaming.jobs import _run_available, stop_event_stream
 
 CALL_KEY = ("side", "ride_id", "station", "day")
 
-CALL_TYPE = ("struct<source_order:bigint,num:int,hour:int,departure_time:string,"
-             "delay:bigint,cancelled:boolean>")
+CALL_FIELDS = ("source_order", "num", "hour", "delay", "cancelled")
+CALL_TYPE = "struct<source_order:bigint,num:int,hour:int,delay:bigint,cancelled:boolean>"
 
 
 def _candidate_calls(hub_rows: DataFrame) -> DataFrame:
@@ -45,13 +44,13 @@ def _candidate_calls(hub_rows: DataFrame) -> DataFrame:
     dep = F.when(dpt.isNotNull(), F.struct(
         F.lit("d").alias("side"), dpt.cast("date").alias("day"),
         F.struct(F.col("source_order"), F.col("train_line_station_num").alias("num"), F.hour(dpt).alias("hour"),
-                 clock_text(dpt).alias("departure_time"), F.lit(None).cast("bigint").alias("delay"),
+                 F.lit(None).cast("bigint").alias("delay"),
                  F.lit(None).cast("boolean").alias("cancelled")).cast(CALL_TYPE).alias("call")))
     arr = F.struct(
         F.lit("a").alias("side"), planned_day().alias("day"),
         F.struct(F.col("source_order"), F.col("train_line_station_num").alias("num"),
-                 F.lit(None).cast("int").alias("hour"), F.lit(None).cast("string").alias("departure_time"),
-                 arrival_delay().alias("delay"), is_cancelled().alias("cancelled")).cast(CALL_TYPE).alias("call"))
+                 F.lit(None).cast("int").alias("hour"), arrival_delay().alias("delay"),
+                 is_cancelled().alias("cancelled")).cast(CALL_TYPE).alias("call"))
     return (hub_rows.select(F.col("train_line_ride_id").alias("ride_id"), F.col("station_name").alias("station"),
                             F.explode(F.array(dep, arr)).alias("c"))
                     .where(F.col("c").isNotNull())
@@ -59,6 +58,17 @@ def _candidate_calls(hub_rows: DataFrame) -> DataFrame:
                             F.col("c.call").alias("call")))
 
 
+def current_calls(reports: DataFrame) -> DataFrame:
+    """The current call of every ``CALL_KEY``: of departures the first report, of arrivals the last one.
+
+    Each field is picked by itself, as Spark aggregates plain numbers and flags by hashing but sorts rows for structs.
+    """
+    flat = reports.select(*CALL_KEY, "call.*")
+    # The complement of a number falls as the number rises, so the greatest one belongs to the first report.
+    order = F.when(F.col("side") == "d", F.bitwise_not("source_order")).otherwise(F.col("source_order"))
+    return flat.groupBy(*CALL_KEY).agg(*[F.max_by(c, order).alias(c) for c in CALL_FIELDS])
+
+
 def route_daily_stream(spark: SparkSession, landing_dir: str, tables_dir: str, out_dir: str, checkpoint_dir: str,
                        config: RunConfig = RunConfig(), file_glob: str = "*.parquet") -> None:
     """Process what has landed since the last start, then stop.
@@ -66,43 +76,37 @@ def route_daily_stream(spark: SparkSession, landing_dir: str, tables_dir: str, o
     ``tables_dir`` supplies the main stations and aliases.
     """
     rows = keep_categories(stop_event_stream(spark, landing_dir, file_glob), config)
-    calls = (_candidate_calls(at_hubs(rows, spark, tables_dir)).groupBy(*CALL_KEY)
-             .agg(F.min_by("call", "call.source_order").alias("first"),
-                  F.max_by("call", "call.source_order").alias("last")))
-    current = calls.select(*CALL_KEY, F.when(F.col("side") == "d", F.col("first"))
-                           .otherwise(F.col("last")).alias("call"))
-    calls_dir, points_dir, touched_dir = f"{out_dir}/calls", f"{out_dir}/points", f"{out_dir}/touched"
-    stored_schema = current.withColumn("batch_id", F.lit(0).cast("long")).schema
+    reports = _candidate_calls(at_hubs(rows, spark, tables_dir))
+    reports_dir, points_dir, touched_dir = f"{out_dir}/reports", f"{out_dir}/points", f"{out_dir}/touched"
+    stored_schema = reports.withColumn("batch_id", F.lit(0).cast("long")).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         s.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-              .write.mode("overwrite").partitionBy("day", "batch_id").parquet(calls_dir))
-        stored = s.read.schema(stored_schema).parquet(calls_dir)
+              .write.mode("overwrite").partitionBy("side", "day", "batch_id").parquet(reports_dir))
+        stored = s.read.schema(stored_schema).parquet(reports_dir)
         # Days are calendar days of one batch: a bounded list, inlined so the read prunes partitions.
         days = [r.day for r in stored.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
         if not days:
             return
         mine = stored.where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
-        latest = (mine.groupBy(*CALL_KEY).agg(F.max_by("call", "batch_id").alias("call"))
-                      .select(*CALL_KEY, "call.*"))
-        points = points_of_calls(latest, config)
+        points = points_of_calls(current_calls(mine), config)
         (points.withColumn("batch_id", F.lit(batch_id).cast("long"))
                .write.mode("overwrite").partitionBy("batch_id").parquet(points_dir))
         (s.createDataFrame([(d,) for d in days], "day date").withColumn("batch_id", F.lit(batch_id).cast("long"))
           .write.mode("overwrite").partitionBy("batch_id").parquet(touched_dir))
 
-    query = (current.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-                    .foreachBatch(process).trigger(availableNow=True).start())
+    query = (reports.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
+                    .trigger(availableNow=True).start())
     _run_available(query)
 
 
 def points_of_calls(calls: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
-    """Daily points of the legs between current calls, which have the columns of ``CALL_KEY`` and ``CALL_TYPE``."""
+    """Daily points of the legs between current calls, which have the columns of ``CALL_KEY`` and ``CALL_FIELDS``."""
     deps = calls.where(F.col("side") == "d").select(
         "ride_id", F.col("station").alias("origin"), F.col("num").alias("origin_num"), "day", "hour",
-        "departure_time", F.lit(None).cast("bigint").alias("origin_delay"),
+        F.lit(None).cast("string").alias("departure_time"), F.lit(None).cast("bigint").alias("origin_delay"),
         F.lit(None).cast("string").alias("origin_train_number"))
     arrs = calls.where(F.col("side") == "a").select(
         "ride_id", F.col("station").alias("destination"), F.col("num").alias("dest_num"), "day", "delay",
