route_daily_streaming_retention: read a batch once for all its deliveries

Symptom: on 2.65 million stop events the stream read 13.9 million rows.
Evidence: a batch was scanned once to list its months and then once more for each month, with the joins to main stations repeated; merged calls were sorted twice and kept in executors.
Fix: the calls of a batch are found once, kept until its last delivery is done, and picked by month and day from there. Current calls are found by hashing, with only the columns that points need; those of the last days are merged a second time for the state. Stored tables stay readable, so running streams resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1238 -> 633 s, shuffle 1.74 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 11.36 -> 11.87 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 151 -> 168 MB; at 6 GB of input CPU 3731 -> 2015 s, shuffle 9.21 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 68.31 -> 71.59 GB, longest task 13 -> 19 s, peak JVM execution memory of a task 336 -> 304 MB; with hot keys, at 1 GB of input CPU 1170 -> 648 s, shuffle 1.48 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 10.02 -> 10.01 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 151 -> 117 MB.

@@ -38,8 +38,8 @@ CALL_FIELDS = ("source_order", "num", "hour", "delay", "cancelled")
 CALL_TYPE = "struct<source_order:bigint,num:int,hour:int,delay:bigint,cancelled:boolean>"
 
 
-def _candidate_calls(hub_rows: DataFrame) -> DataFrame:
-    """Each main-station row as a departure call (if it departs) and an arrival call."""
+def _candidate_calls(hub_rows: DataFrame, *also: str) -> DataFrame:
+    """Each main-station row as a departure call (if it departs) and an arrival call, with the columns ``also``."""
     dpt = F.col("departure_planned_time")
     dep = F.when(dpt.isNotNull(), F.struct(
         F.lit("d").alias("side"), dpt.cast("date").alias("day"),
@@ -51,11 +51,11 @@ def _candidate_calls(hub_rows: DataFrame) -> DataFrame:
         F.struct(F.col("source_order"), F.col("train_line_station_num").alias("num"),
                  F.lit(None).cast("int").alias("hour"), arrival_delay().alias("delay"),
                  is_cancelled().alias("cancelled")).cast(CALL_TYPE).alias("call"))
-    return (hub_rows.select(F.col("train_line_ride_id").alias("ride_id"), F.col("station_name").alias("station"),
+    return (hub_rows.select(F.col("train_line_ride_id").alias("ride_id"), F.col("station_name").alias("station"), *also,
                             F.explode(F.array(dep, arr)).alias("c"))
                     .where(F.col("c").isNotNull())
                     .select(F.col("c.side").alias("side"), "ride_id", "station", F.col("c.day").alias("day"),
-                            F.col("c.call").alias("call")))
+                            F.col("c.call").alias("call"), *also))
 
 
 def current_calls(reports: DataFrame) -> DataFrame:

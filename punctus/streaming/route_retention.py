@@ -5,6 +5,7 @@ The state is a table of the current calls at main stations (see
 delivery is merged into it: calls of days too long past are refused, the
 points of all days it touches are computed anew, and calls that no later
 delivery may correct leave the state.  Points already given out stay.
+However many deliveries a batch holds, its rows are read once.
 
 A batch of the stream reads the state its predecessor left and writes its
 own beside it, in one of two places that take turns.  A batch repeated after
@@ -23,7 +24,8 @@ from punctus.config import RunConfig
 from punctus.operators.stops import keep_categories
 from punctus.sources.tables import at_hubs
 from punctus.streaming.jobs import _run_available, stop_event_stream
-from punctus.streaming.route_daily import CALL_KEY, CALL_TYPE, _candidate_calls, points_of_calls
+from punctus.streaming.route_daily import (CALL_FIELDS, CALL_KEY, CALL_TYPE, _candidate_calls, current_calls,
+                                           points_of_calls)
 
 STATE_SCHEMA = f"side string, ride_id string, station string, day date, call {CALL_TYPE}"
 PROGRESS_SCHEMA = "batch_id bigint, deliveries int, last_day date"
@@ -34,9 +36,7 @@ DELIVERIES = 1 << 16
 
 def merge_calls(state: DataFrame, arrived: DataFrame) -> DataFrame:
     """The current calls: of departures the first report, of arrivals the last one."""
-    merged = state.unionByName(arrived).groupBy(*CALL_KEY).agg(
-        F.min_by("call", "call.source_order").alias("first"), F.max_by("call", "call.source_order").alias("last"))
-    return merged.select(*CALL_KEY, F.when(F.col("side") == "d", F.col("first")).otherwise(F.col("last")).alias("call"))
+    return current_calls(state.unionByName(arrived))
 
 
 def state_after(spark: SparkSession, out_dir: str, batch_id: int) -> tuple[DataFrame, dt.date | None]:
@@ -61,29 +61,31 @@ def route_daily_retention_stream(spark: SparkSession, landing_dir: str, tables_d
         s = batch.sparkSession
         s.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         state, last_day = state_after(s, out_dir, batch_id - 1) if batch_id else (s.createDataFrame([], STATE_SCHEMA), None)
-        # A batch without rows counts as an empty delivery, which hands the state on.
-        months = [r.month for r in batch.select("month").distinct().orderBy("month").collect()] or [None]
-        for i, month in enumerate(months):
-            delivered = keep_categories(batch.where(F.col("month").eqNullSafe(month)), config)
-            calls = _candidate_calls(at_hubs(delivered, s, tables_dir)).where("day IS NOT NULL").persist()
+        hub_rows = at_hubs(keep_categories(batch, config), s, tables_dir)
+        calls = _candidate_calls(hub_rows, "month").where("day IS NOT NULL").persist()
+        # Calendar days of each delivery: a short list.
+        delivered: dict[str | None, list[dt.date]] = {}
+        for r in calls.select("month", "day").distinct().orderBy("month").collect():
+            delivered.setdefault(r.month, []).append(r.day)
+        # A batch without calls counts as an empty delivery, which hands the state on.
+        deliveries = delivered or {None: []}
+        for i, (month, found) in enumerate(deliveries.items()):
             bound = None if last_day is None else last_day - dt.timedelta(days=lateness_days)
-            in_time = calls if bound is None else calls.where(F.col("day") >= F.lit(bound))
-            # Calendar days of one delivery: a short list.
-            days = [r.day for r in in_time.select("day").distinct().collect()]
-            last_day = max([d for d in (last_day, calls.agg(F.max("day")).first()[0]) if d], default=None)
-            merged = merge_calls(state, in_time).persist()
+            days = [d for d in found if bound is None or d >= bound]
+            last_day = max([d for d in (last_day, *found) if d], default=None)
+            in_time = calls.where(F.col("month").eqNullSafe(month) & F.col("day").isin(days)).select(*CALL_KEY, "call")
+            # Not kept: points need few columns of all touched days, the state all columns of the last days.
+            merged = merge_calls(state, in_time)
             step = batch_id * DELIVERIES + i
-            touched = merged.where(F.col("day").isin(days)).select(*CALL_KEY, "call.*")
-            _write_step(points_of_calls(touched, config), f"{out_dir}/points", step)
+            _write_step(points_of_calls(merged.where(F.col("day").isin(days)), config), f"{out_dir}/points", step)
             _write_step(s.createDataFrame([(d,) for d in days], "day date"), f"{out_dir}/touched", step)
             place = f"{out_dir}/state/{batch_id % 2}/{i}"
             keep = merged if last_day is None else merged.where(
                 F.col("day") >= F.lit(last_day - dt.timedelta(days=lateness_days)))
-            keep.write.mode("overwrite").parquet(place)
+            keep.select(*CALL_KEY, F.struct(*CALL_FIELDS).alias("call")).write.mode("overwrite").parquet(place)
             state = s.read.schema(STATE_SCHEMA).parquet(place)
-            merged.unpersist()
-            calls.unpersist()
-        (s.createDataFrame([(batch_id, len(months), last_day)], PROGRESS_SCHEMA)
+        calls.unpersist()
+        (s.createDataFrame([(batch_id, len(deliveries), last_day)], PROGRESS_SCHEMA)
           .write.mode("overwrite").partitionBy("batch_id").parquet(f"{out_dir}/progress"))
 
     query = (rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)

@@ -11,6 +11,7 @@ from punctus.streaming.jobs import STOP_EVENT_SCHEMA
 from punctus.streaming.route_daily import CALL_TYPE, current_calls, route_daily_from_parts, route_daily_stream
 from tests.compare import assert_same
 from tests.conftest import duck_for
+from tests.stop_rows import stop
 
 
 @pytest.mark.parametrize("where", ["sf_small", "odd_dir"])
@@ -45,29 +46,19 @@ def test_late_reports_correct_emitted_days_after_restart(spark, sf_small, tmp_pa
     assert seen[0] - seen[1]
 
 
-def _stop(order, station, ride, num, arrives=None, departs=None, late=0, **more):
-    """A made-up report of an ICE call; times are hours of one day."""
-    at = lambda hour, minutes=0: None if hour is None else dt.datetime(2025, 11, 3, hour, minutes)
-    row = dict.fromkeys(STOP_EVENT_SCHEMA.names) | {
-        "source_order": order, "month": "2025-11", "id": f"stop-{order}", "station_name": station, "train_type": "ICE",
-        "train_line_ride_id": ride, "train_line_station_num": num, "arrival_planned_time": at(arrives),
-        "arrival_change_time": at(arrives, late), "departure_planned_time": at(departs)}
-    return tuple((row | more).values())
-
-
 def test_odd_rows_and_a_stream_without_a_state_store(spark, sf_tiny, tmp_path):
     landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
     a, b, c = (r.hub_name for r in spark.read.parquet(f"{sf_tiny}/hub_stations.parquet").orderBy("hub_name").take(3))
     con = duck_for(sf_tiny)
     sql = tables.ROUTE_DAILY_STREAMING_SQL.replace("FROM stop_events e", "FROM delivered e")
     first = [
-        _stop(1, a, "r1", 1, departs=8), _stop(2, b, "r1", 2, 9, 9, late=4), _stop(3, c, "r1", 3, 10, late=7),
-        _stop(4, a, "r1", 1, departs=11),  # reported again: the first departure stays
-        _stop(5, b, "r1", 2, 9, 9, late=30),  # reported again: the last arrival counts
-        _stop(6, a, None, 1, departs=8), _stop(7, b, None, 2, 9, late=2),  # calls without a ride belong together
-        _stop(8, c, "r2", None, 9, 9), _stop(9, None, "r2", 2, 9, 9), _stop(10, b, "r2", 3),  # no position, station, time
+        stop(1, a, "r1", 1, departs=8), stop(2, b, "r1", 2, 9, 9, late=4), stop(3, c, "r1", 3, 10, late=7),
+        stop(4, a, "r1", 1, departs=11),  # reported again: the first departure stays
+        stop(5, b, "r1", 2, 9, 9, late=30),  # reported again: the last arrival counts
+        stop(6, a, None, 1, departs=8), stop(7, b, None, 2, 9, late=2),  # calls without a ride belong together
+        stop(8, c, "r2", None, 9, 9), stop(9, None, "r2", 2, 9, 9), stop(10, b, "r2", 3),  # no position, station, time
     ]
-    second = [_stop(11, c, "r1", 3, 10, late=21), _stop(12, b, None, 2, 9, arrival_is_canceled=True)]
+    second = [stop(11, c, "r1", 3, 10, late=21), stop(12, b, None, 2, 9, arrival_is_canceled=True)]
     for rows in (first, second):
         spark.createDataFrame(rows, STOP_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         con.execute(f"CREATE OR REPLACE VIEW delivered AS SELECT * FROM read_parquet('{landing}/*.parquet')")
