report_history_append: share the calls of a month between runs

Symptom: on 2.65 million stop events the query shuffled 444 MB, several times what it reads.
Evidence: each run covers three months and each month belongs to up to three runs, but every run found the first and last calls of its months anew and moved them twice, by station and then by ride. The rows kept between the gate and the write also held days and cancellations that the history doesn't use.
Fix: the calls of a month are found once, laid out by ride and day, and stay on the executors' disks until the last run that needs them. Runs merge and pair them where they are. Only the route figures are kept between the gate and the write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1355 -> 1235 s, shuffle 4.60 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.62 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 185 -> 134 MB; at 6 GB of input CPU 4529 -> 3334 s, shuffle 25.25 -> 13.82 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 10.94 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 1231 -> 1073 s, shuffle 3.68 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.47 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 151 -> 109 MB.

@@ -28,6 +28,8 @@ read once and shuffled twice instead of read twice and shuffled four times.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,6 +148,23 @@ def hub_calls(hub_stops: DataFrame) -> DataFrame:
                      F.count_if("call_role").alias("calls"), F.count_if("dep_role").alias("departures")))
 
 
+def calls_by_ride(hub_stops: DataFrame, partitions: int) -> DataFrame:
+    """:func:`hub_calls` of one monthly file, laid out by ride and day.
+
+    Files with the same number of partitions can be merged and paired without moving their calls again.
+    """
+    return (hub_calls(hub_stops).where(F.col("day").isNotNull()).select("ride_id", "station", "day", "dep", "arr")
+                                .repartition(partitions, "ride_id", "day"))
+
+
+def merged_calls(files: list[DataFrame]) -> DataFrame:
+    """Both sides of every (ride, station, day) over monthly files in request order, each from :func:`calls_by_ride`."""
+    rows = reduce(DataFrame.unionByName, [calls.withColumn("pos", F.lit(i)) for i, calls in enumerate(files)])
+    return rows.groupBy("ride_id", "station", "day").agg(
+        F.min_by("dep", F.when(F.col("dep").isNotNull(), F.col("pos"))).alias("dep"),
+        F.max_by("arr", F.when(F.col("arr").isNotNull(), F.col("pos"))).alias("arr"))
+
+
 # Pairs within one (ride, day): every departure with every later call.
 PAIRS_SQL = """flatten(transform(filter(calls, d -> d.dep IS NOT NULL), d ->
   transform(filter(calls, a -> a.arr.dest_num > d.dep.origin_num), a ->
@@ -155,15 +174,16 @@ PAIRS_SQL = """flatten(transform(filter(calls, d -> d.dep IS NOT NULL), d ->
            d.dep.origin_train_number AS origin_train_number))))"""
 
 
-def one_pass_legs(hub_stops: DataFrame, config: RunConfig = RunConfig()) -> DataFrame:
+def one_pass_legs(hub_stops: DataFrame, config: RunConfig = RunConfig(), found: DataFrame | None = None) -> DataFrame:
     """The legs of :func:`pair_legs` from one scan of main-station rows.
 
     After :func:`hub_calls` a (ride, day) key holds at most one row per
     main station, also for the ride-less key, so gathering a key's calls
     into one list is bounded by the number of main stations; the legs are
     the pairs of that list whose destination lies later along the ride.
+    ``found`` are the calls of these rows, if they are known already.
     """
-    calls = (hub_calls(hub_stops).where(F.col("day").isNotNull())
+    calls = ((hub_calls(hub_stops) if found is None else found).where(F.col("day").isNotNull())
              .groupBy("ride_id", "day").agg(F.collect_list(F.struct("station", "dep", "arr")).alias("calls")))
     legs = calls.select("ride_id", "day", F.inline(F.expr(PAIRS_SQL)))
     return legs.select("*", is_problem("cancelled", "delay", config.late_minutes).alias("problem"))

@@ -27,7 +27,9 @@ class PunctualityRun:
     """Inputs and intermediate plans of a run for one ``as_of`` date."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None,
-                 config: RunConfig = RunConfig()):
+                 config: RunConfig = RunConfig(), month_calls: dict[str, DataFrame] | None = None):
+        """``month_calls``: calls of the requested months (see :func:`legs.calls_by_ride`) that several runs share."""
+        self.month_calls = month_calls
         self.spark = spark
         self.tables_dir = tables_dir
         self.config = config
@@ -68,7 +70,8 @@ class PunctualityRun:
         return leg_ops.hub_arrivals(self.hub_stops())
 
     def legs(self) -> DataFrame:
-        return leg_ops.one_pass_legs(self.hub_stops(), self.config)
+        found = None if self.month_calls is None else leg_ops.merged_calls([self.month_calls[m] for m in self.months])
+        return leg_ops.one_pass_legs(self.hub_stops(), self.config, found)
 
     # -- route groups ----------------------------------------------------
     def partials(self) -> DataFrame:

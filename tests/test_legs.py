@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from punctus.operators import legs as leg_ops
+from punctus.streaming.jobs import STOP_EVENT_SCHEMA
 from tests.compare import spark_rows
+from tests.stop_rows import stop
 
 SCHEMA = ("request_pos int, source_order bigint, station_name string, train_number string, "
           "train_line_ride_id string, train_line_station_num int, departure_planned_time timestamp_ntz, "
@@ -41,3 +45,31 @@ def test_one_pass_legs_equal_joined_legs(spark):
     got = {(r.ride_id, r.day.isoformat(), r.origin, r.destination) for r in one_pass.collect()}
     assert ("r2", "2026-01-06", "B", "C") in got and ("r2", "2026-01-05", "A", "B") in got
     assert (None, "2026-01-07", "A", "C") in got
+
+
+def _operators(plan) -> list[str]:
+    """Names of a physical plan's operators, without those that once filled kept tables."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _operators(plan.executedPlan())
+    children = plan.children()
+    return [plan.nodeName(), *(name for i in range(children.size()) for name in _operators(children.apply(i)))]
+
+
+def test_shared_month_calls_give_the_same_legs_without_moving_them(spark):
+    rows = [
+        stop(1, "A", "r1", 1, departs=8), stop(2, "B", "r1", 2, 9, 9, late=3), stop(3, "C", "r1", 3, 10, late=5),
+        stop(4, "A", None, 1, departs=8), stop(5, "B", None, 2, 9, late=1), stop(6, "C", "r2", None, 9, 9),
+        stop(7, "B", "r3", 1), stop(8, "A", "r4", 1, departs=7),
+        # The next file reports some of these calls again, and completes a ride.
+        stop(1, "A", "r1", 1, departs=11, month="2025-12"), stop(2, "C", "r1", 3, 10, late=25, month="2025-12"),
+        stop(3, "B", None, 2, 9, late=8, month="2025-12"), stop(4, "C", "r4", 2, 9, month="2025-12")]
+    hub = spark.createDataFrame(rows, STOP_EVENT_SCHEMA).withColumn(
+        "request_pos", F.when(F.col("month") == "2025-12", 1).otherwise(2))
+    files = [leg_ops.calls_by_ride(hub.where(F.col("request_pos") == pos), 4).persist() for pos in (1, 2)]
+    assert all(calls.count() for calls in files)
+    legs = leg_ops.one_pass_legs(hub, found=leg_ops.merged_calls(files))
+    found = spark_rows(legs)
+    assert found and found == spark_rows(leg_ops.one_pass_legs(hub))
+    assert not [name for name in _operators(legs._jdf.queryExecution().executedPlan()) if "Exchange" in name]
+    for calls in files:
+        calls.unpersist()
